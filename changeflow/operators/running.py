@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 _P = "_run_"
 
+# name -> (aggregate over rows, aggregate over bucket totals, combine(prefix, running))
 _AGGS = {
-    "sum": (F.sum, lambda before, run: F.coalesce(before, F.lit(0)) + run),
-    "count": (F.count, lambda before, run: F.coalesce(before, F.lit(0)) + run),
-    "max": (F.max, lambda before, run: F.greatest(before, run)),
-    "min": (F.min, lambda before, run: F.least(before, run)),
+    "sum": (F.sum, F.sum, lambda before, run: F.coalesce(before, F.lit(0)) + run),
+    "count": (F.count, F.sum, lambda before, run: F.coalesce(before, F.lit(0)) + run),
+    "max": (F.max, F.max, lambda before, run: F.greatest(before, run)),
+    "min": (F.min, F.min, lambda before, run: F.least(before, run)),
 }
 
 
@@ -58,7 +59,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     rows before it and itself.
     """
     keys = list(keys)
-    fn, combine = _AGGS[agg]
+    fn, merge, combine = _AGGS[agg]
     val = F.col(value) if isinstance(value, str) else value
     b = df.withColumn(_P + "b", bucket if bucket is not None else hour_bucket()).withColumn(_P + "x", val)
     inner = Window.partitionBy(*keys, _P + "b").orderBy(*order)
@@ -68,12 +69,12 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
 
     totals = b.groupBy(*keys, _P + "b").agg(fn(F.col(_P + "x")).alias(_P + "t"))
     prior = Window.partitionBy(*keys).orderBy(_P + "b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, _P + "b", fn(F.col(_P + "t")).over(prior).alias(_P + "p"))
+    totals = totals.select(*keys, _P + "b", merge(F.col(_P + "t")).over(prior).alias(_P + "p"))
 
     joined = b.join(totals, on=keys + [_P + "b"], how="left")
     result = combine(F.col(_P + "p"), F.col(_P + "r"))
-    if agg in ("sum", "count"):
-        result = result.cast("long") if agg == "count" else result
+    if agg == "count":
+        result = result.cast("long")
     return joined.withColumn(out, result).drop(_P + "b", _P + "x", _P + "r", _P + "p")
 
 
