@@ -160,7 +160,7 @@ def word_window_fetch(spark: SparkSession, base_dir: str, word: str = FETCH_WORD
 
 
 WORD_WINDOW_FETCH_SQL = """
-SELECT word || '@' || CAST(epoch_ms(window_start) AS VARCHAR) AS label, window_start, count
+SELECT word || '@' || CAST(epoch_us(window_start) // 1000 AS VARCHAR) AS label, window_start, count
 FROM ({windowed}) WHERE word = lower('qui')
   AND window_start BETWEEN TIMESTAMPTZ '2026-03-02 00:00:00+00' AND TIMESTAMPTZ '2026-03-04 12:00:00+00'
 """.format(windowed=WORD_COUNT_WINDOWED_SQL)
