@@ -14,10 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+# Step functions live in this package. Pickling the package's functions by
+# value lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
 Step = Callable[[object, dict], tuple[object, list[dict]]]
 
 
