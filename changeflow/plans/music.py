@@ -268,3 +268,16 @@ def play_session_changes(spark: SparkSession, base_dir: str, gap_seconds: int =
     gap = pd.Timedelta(seconds=gap_seconds)
     return ordered_fold(plays, ["user_name"], ["offset"], lambda: ([], [], []),
                         _session_change_step(gap), SESSION_CHANGE_SCHEMA)
+
+
+def load_song_catalog_from(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read the song catalog from headerless comma-separated text with the fixed song schema.
+
+    Returns ``(songs, rejects)``: lines that do not parse, or have no song id,
+    go to the rejects with their raw text. Empty albums stay empty strings.
+    """
+    from ..sources.files import read_delimited
+    from ..sources.schemas import SONGS
+
+    songs, rejects = read_delimited(spark, path, SONGS, sep=",", required=("song_id",))
+    return songs.select(*SONGS.fieldNames()), rejects

@@ -494,3 +494,86 @@ SELECT e."offset", e.order_id,
        e.quantity, e.price
 FROM e JOIN products p ON e.product = p.product
 """
+
+# Inventory in SQL needs recursion: each product's orders are visited in
+# (ts, offset) order carrying the reserved quantity.
+INVENTORY_VERDICTS_SQL = """
+WITH RECURSIVE o0 AS (SELECT DISTINCT "offset", ts, order_id, product, quantity FROM shop_orders
+                      WHERE state = 'CREATED' AND product IS NOT NULL),
+m AS (SELECT o0.*, s.stock,
+             row_number() OVER (PARTITION BY o0."offset" ORDER BY s.ts DESC, s."offset" DESC) AS rn
+      FROM o0 JOIN stock_updates s ON s.product = o0.product AND s.ts <= o0.ts),
+o AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY ts, "offset") AS i FROM m WHERE rn = 1),
+r AS (
+  SELECT product, i, "offset", order_id, stock, quantity, 0::BIGINT AS reserved_before,
+         CASE WHEN stock - quantity >= 0 THEN 'PASS' ELSE 'FAIL' END AS result,
+         CASE WHEN stock - quantity >= 0 THEN quantity ELSE 0 END::BIGINT AS reserved_after
+  FROM o WHERE i = 1
+  UNION ALL
+  SELECT o.product, o.i, o."offset", o.order_id, o.stock, o.quantity, r.reserved_after,
+         CASE WHEN o.stock - r.reserved_after - o.quantity >= 0 THEN 'PASS' ELSE 'FAIL' END,
+         (r.reserved_after + CASE WHEN o.stock - r.reserved_after - o.quantity >= 0 THEN o.quantity ELSE 0 END)::BIGINT
+  FROM r JOIN o ON o.product = r.product AND o.i = r.i + 1)
+SELECT * FROM r
+"""
+
+INVENTORY_CHECK_SQL = f"""
+SELECT "offset", order_id, product, stock, reserved_before, 'INVENTORY_CHECK' AS check_type, result
+FROM ({INVENTORY_VERDICTS_SQL})
+"""
+
+INVENTORY_RESERVATIONS_SQL = f"""
+SELECT product, coalesce(sum(CASE WHEN result = 'PASS' THEN quantity END), 0)::BIGINT AS reserved,
+       count(*) FILTER (WHERE result = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE result = 'FAIL')::BIGINT AS failed
+FROM ({INVENTORY_VERDICTS_SQL}) GROUP BY product
+"""
+
+_DECIDED_SQL = f"""
+WITH v AS (
+  SELECT order_id, result FROM ({ORDER_DETAILS_CHECK_SQL})
+  UNION ALL SELECT order_id, result FROM ({FRAUD_CHECK_SQL})
+  UNION ALL SELECT order_id, result FROM ({INVENTORY_CHECK_SQL})),
+vt AS (SELECT v.order_id, v.result, c.ts FROM v JOIN (SELECT DISTINCT order_id, ts FROM shop_orders
+                                                      WHERE state = 'CREATED') c ON c.order_id = v.order_id),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY order_id ORDER BY ts) AS pts FROM vt),
+s AS (SELECT *, sum(CASE WHEN pts IS NULL OR ts - pts > INTERVAL 5 minute THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY order_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g),
+ps AS (SELECT order_id, sid, count(*) FILTER (WHERE result = 'PASS') AS passes,
+              count(*) FILTER (WHERE result = 'FAIL') AS fails FROM s GROUP BY order_id, sid),
+d AS (SELECT order_id, CASE WHEN sum(fails) > 0 THEN 'FAILED' WHEN max(passes) >= 3 THEN 'VALIDATED' END AS state
+      FROM ps GROUP BY order_id),
+f AS (SELECT order_id, customer_id, product, quantity, price FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts, "offset") AS rn
+  FROM shop_orders WHERE state = 'CREATED') WHERE rn = 1)
+"""
+
+ORDER_VERDICT_SQL = _DECIDED_SQL + """
+SELECT d.order_id, d.state, f.customer_id, f.product, f.quantity, f.price
+FROM d JOIN f ON d.order_id = f.order_id WHERE d.state IS NOT NULL
+"""
+
+ORDER_WORKFLOW_SQL = _DECIDED_SQL + """
+SELECT f.order_id, coalesce(d.state, 'CREATED') AS state, f.customer_id, f.product, f.quantity, f.price
+FROM f LEFT JOIN d ON d.order_id = f.order_id
+"""
+
+ORDERS_WAIT_FOR_CUSTOMER_SQL = """
+WITH o AS (SELECT DISTINCT "offset", ts, order_id, customer_id FROM shop_orders WHERE state = 'CREATED'),
+now AS (SELECT "offset", email, deleted FROM (
+  SELECT o."offset", c.email, c.deleted,
+         row_number() OVER (PARTITION BY o."offset" ORDER BY c.ts DESC, c."offset" DESC) AS rn
+  FROM o JOIN shop_customers c ON c.customer_id = o.customer_id AND c.ts <= o.ts) WHERE rn = 1),
+nxt AS (SELECT "offset", email AS next_email, cts FROM (
+  SELECT o."offset", c.email, c.ts AS cts,
+         row_number() OVER (PARTITION BY o."offset" ORDER BY c.ts, c."offset") AS rn
+  FROM o JOIN shop_customers c ON c.customer_id = o.customer_id AND c.ts > o.ts AND NOT c.deleted) WHERE rn = 1),
+nord AS (SELECT "offset", lead(ts) OVER (PARTITION BY customer_id ORDER BY ts, "offset") AS next_order_ts
+         FROM o WHERE customer_id IS NOT NULL)
+SELECT o."offset", o.order_id, o.customer_id,
+       CASE WHEN now.deleted = false THEN now.email
+            WHEN nxt.cts IS NOT NULL AND nxt.cts <= o.ts + INTERVAL 5 second
+                 AND (nord.next_order_ts IS NULL OR nxt.cts <= nord.next_order_ts) THEN nxt.next_email END AS email
+FROM o LEFT JOIN now ON now."offset" = o."offset" LEFT JOIN nxt ON nxt."offset" = o."offset"
+       LEFT JOIN nord ON nord."offset" = o."offset"
+"""

@@ -83,6 +83,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     raw = (spark.read.schema(full).option("header", "false").option("sep", sep)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
            .option("emptyValue", "").option("enforceSchema", "true")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .csv(path))
     ok = F.col(corrupt).isNull()
     for name in required:
@@ -97,4 +98,5 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write headerless delimited text, quoting fields that hold the separator or a quote."""
     (df.write.mode(mode).option("header", "false").option("sep", sep).option("quoteAll", "false")
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
