@@ -38,6 +38,18 @@ _AGGS = {
 }
 
 
+def _join_back(rows: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join per-(key, bucket) totals back onto the rows; null keys match each other."""
+    cols = keys + [_P + "b"]
+    renamed = totals.select(*[F.col(k).alias(_P + "k_" + k) for k in cols],
+                            *[F.col(c) for c in totals.columns if c not in cols])
+    cond = None
+    for k in cols:
+        c = F.col(k).eqNullSafe(F.col(_P + "k_" + k))
+        cond = c if cond is None else cond & c
+    return rows.join(renamed, on=cond, how="left").drop(*[_P + "k_" + k for k in cols])
+
+
 def hour_bucket(ts: str = "ts", seconds: int = 3600) -> Column:
     """Bucket rising with event time: whole ``seconds`` since the epoch."""
     return F.floor(F.unix_micros(F.col(ts)) / (seconds * 1_000_000))
@@ -71,7 +83,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     prior = Window.partitionBy(*keys).orderBy(_P + "b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*keys, _P + "b", merge(F.col(_P + "t")).over(prior).alias(_P + "p"))
 
-    joined = b.join(totals, on=keys + [_P + "b"], how="left")
+    joined = _join_back(b, totals, keys)
     result = combine(F.col(_P + "p"), F.col(_P + "r"))
     if agg == "count":
         result = result.cast("long")
@@ -95,6 +107,6 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     totals = b.groupBy(*keys, _P + "b").agg(last.alias(_P + "last"))
     prior = Window.partitionBy(*keys).orderBy(_P + "b")
     totals = totals.select(*keys, _P + "b", F.lag(_P + "last").over(prior).alias(_P + "p"))
-    joined = b.join(totals, on=keys + [_P + "b"], how="left")
+    joined = _join_back(b, totals, keys)
     prev = F.when(F.col(_P + "n") == 1, F.col(_P + "p")).otherwise(F.col(_P + "lag"))
     return joined.withColumn(out, prev).drop(_P + "b", _P + "lag", _P + "n", _P + "p")
