@@ -113,9 +113,10 @@ def play_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = SESSION
 
 def _sessions_sql(source: str, key: str, gap: str, count_name: str) -> str:
     return f"""
-WITH o AS (SELECT {key}, ts, lag(ts) OVER (PARTITION BY {key} ORDER BY ts) AS pts FROM {source}),
+WITH r AS (SELECT {key}, ts, row_number() OVER () AS rid FROM {source}),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY {key} ORDER BY ts, rid) AS pts FROM r),
 n AS (SELECT *, sum(CASE WHEN pts IS NULL OR ts - pts > INTERVAL {gap} THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY {key} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o)
+                  OVER (PARTITION BY {key} ORDER BY ts, rid ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o)
 SELECT {key}, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS {count_name}
 FROM n GROUP BY {key}, sid
 """

@@ -205,9 +205,10 @@ SELECT user_name, "offset", ts, page FROM (
 """
 
 PAGE_VIEW_SESSIONS_SQL = """
-WITH o AS (SELECT user_name, ts, lag(ts) OVER (PARTITION BY user_name ORDER BY ts) AS pts FROM page_views),
+WITH o AS (SELECT user_name, ts, lag(ts) OVER (PARTITION BY user_name ORDER BY ts, "offset") AS pts,
+                  "offset" FROM page_views),
 n AS (SELECT *, sum(CASE WHEN pts IS NULL OR ts - pts > INTERVAL 30 minute THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY user_name ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                  OVER (PARTITION BY user_name ORDER BY ts, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
       FROM o)
 SELECT user_name, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS views
 FROM n GROUP BY user_name, sid

@@ -497,7 +497,7 @@ FROM e JOIN products p ON e.product = p.product
 
 # Inventory in SQL needs recursion: each product's orders are visited in
 # (ts, offset) order carrying the reserved quantity.
-INVENTORY_VERDICTS_SQL = """
+_INVENTORY_STEPS_SQL = """
 WITH RECURSIVE o0 AS (SELECT DISTINCT "offset", ts, order_id, product, quantity FROM shop_orders
                       WHERE state = 'CREATED' AND product IS NOT NULL),
 m AS (SELECT o0.*, s.stock,
@@ -519,14 +519,14 @@ SELECT * FROM r
 
 INVENTORY_CHECK_SQL = f"""
 SELECT "offset", order_id, product, stock, reserved_before, 'INVENTORY_CHECK' AS check_type, result
-FROM ({INVENTORY_VERDICTS_SQL})
+FROM ({_INVENTORY_STEPS_SQL})
 """
 
 INVENTORY_RESERVATIONS_SQL = f"""
 SELECT product, coalesce(sum(CASE WHEN result = 'PASS' THEN quantity END), 0)::BIGINT AS reserved,
        count(*) FILTER (WHERE result = 'PASS')::BIGINT AS passed,
        count(*) FILTER (WHERE result = 'FAIL')::BIGINT AS failed
-FROM ({INVENTORY_VERDICTS_SQL}) GROUP BY product
+FROM ({_INVENTORY_STEPS_SQL}) GROUP BY product
 """
 
 _DECIDED_SQL = f"""
@@ -534,11 +534,11 @@ WITH v AS (
   SELECT order_id, result FROM ({ORDER_DETAILS_CHECK_SQL})
   UNION ALL SELECT order_id, result FROM ({FRAUD_CHECK_SQL})
   UNION ALL SELECT order_id, result FROM ({INVENTORY_CHECK_SQL})),
-vt AS (SELECT v.order_id, v.result, c.ts FROM v JOIN (SELECT DISTINCT order_id, ts FROM shop_orders
+vt AS (SELECT v.order_id, v.result, c.ts, row_number() OVER () AS rid FROM v JOIN (SELECT DISTINCT order_id, ts FROM shop_orders
                                                       WHERE state = 'CREATED') c ON c.order_id = v.order_id),
-g AS (SELECT *, lag(ts) OVER (PARTITION BY order_id ORDER BY ts) AS pts FROM vt),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY order_id ORDER BY ts, rid) AS pts FROM vt),
 s AS (SELECT *, sum(CASE WHEN pts IS NULL OR ts - pts > INTERVAL 5 minute THEN 1 ELSE 0 END)
-                 OVER (PARTITION BY order_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g),
+                 OVER (PARTITION BY order_id ORDER BY ts, rid ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g),
 ps AS (SELECT order_id, sid, count(*) FILTER (WHERE result = 'PASS') AS passes,
               count(*) FILTER (WHERE result = 'FAIL') AS fails FROM s GROUP BY order_id, sid),
 d AS (SELECT order_id, CASE WHEN sum(fails) > 0 THEN 'FAILED' WHEN max(passes) >= 3 THEN 'VALIDATED' END AS state
