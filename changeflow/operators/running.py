@@ -38,16 +38,9 @@ _AGGS = {
 }
 
 
-def _join_back(rows: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join per-(key, bucket) totals back onto the rows; null keys match each other."""
-    cols = keys + [_P + "b"]
-    renamed = totals.select(*[F.col(k).alias(_P + "k_" + k) for k in cols],
-                            *[F.col(c) for c in totals.columns if c not in cols])
-    cond = None
-    for k in cols:
-        c = F.col(k).eqNullSafe(F.col(_P + "k_" + k))
-        cond = c if cond is None else cond & c
-    return rows.join(renamed, on=cond, how="left").drop(*[_P + "k_" + k for k in cols])
+def _key_struct(keys: list[str]) -> Column:
+    """All key columns as one struct: a plain equi-join on it still matches null keys."""
+    return F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
 
 
 def hour_bucket(ts: str = "ts", seconds: int = 3600) -> Column:
@@ -62,32 +55,42 @@ def offset_block(offset: str = "offset", bits: int = 16) -> Column:
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                       value: str | Column, out: str, agg: str = "sum",
-                      bucket: Column | None = None, peers: bool = True) -> DataFrame:
+                      bucket: Column | None = None, peers: bool = True,
+                      one_per_peer_group: bool = False) -> DataFrame:
     """Add ``out``: the aggregate of ``value`` over the key's rows up to this one.
 
     ``agg`` is one of sum, count, max or min. ``bucket`` defaults to the hour
     of ``ts``. With ``peers=True`` rows that tie on ``order`` share a value
     that includes all of them; with ``peers=False`` each row counts only the
-    rows before it and itself.
+    rows before it and itself. ``one_per_peer_group`` keeps one row of each
+    group of ties (copies of one record), inside the same window, without
+    another shuffle.
     """
     keys = list(keys)
     fn, merge, combine = _AGGS[agg]
     val = F.col(value) if isinstance(value, str) else value
-    b = df.withColumn(_P + "b", bucket if bucket is not None else hour_bucket()).withColumn(_P + "x", val)
-    inner = Window.partitionBy(*keys, _P + "b").orderBy(*order)
-    if not peers:
-        inner = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn(_P + "r", fn(F.col(_P + "x")).over(inner))
-
-    totals = b.groupBy(*keys, _P + "b").agg(fn(F.col(_P + "x")).alias(_P + "t"))
-    prior = Window.partitionBy(*keys).orderBy(_P + "b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, _P + "b", merge(F.col(_P + "t")).over(prior).alias(_P + "p"))
-
-    joined = _join_back(b, totals, keys)
+    b = (df.withColumn(_P + "k", _key_struct(keys))
+         .withColumn(_P + "b", bucket if bucket is not None else hour_bucket())
+         .withColumn(_P + "x", val))
+    inner = Window.partitionBy(_P + "k", _P + "b").orderBy(*order)
+    frame = inner if peers else inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn(_P + "r", fn(F.col(_P + "x")).over(frame))
+    if one_per_peer_group:
+        order_key = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+        b = b.withColumn(_P + "prev", F.lag(order_key).over(inner))
+        b = b.where(F.col(_P + "prev").isNull() | (F.col(_P + "prev") != order_key)).drop(_P + "prev")
+
+    totals = (df.withColumn(_P + "k", _key_struct(keys))
+              .withColumn(_P + "b", bucket if bucket is not None else hour_bucket())
+              .groupBy(_P + "k", _P + "b").agg(fn(val).alias(_P + "t")))
+    prior = Window.partitionBy(_P + "k").orderBy(_P + "b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(_P + "k", _P + "b", merge(F.col(_P + "t")).over(prior).alias(_P + "p"))
+
+    joined = b.join(totals, on=[_P + "k", _P + "b"], how="left")
     result = combine(F.col(_P + "p"), F.col(_P + "r"))
     if agg == "count":
         result = result.cast("long")
-    return joined.withColumn(out, result).drop(_P + "b", _P + "x", _P + "r", _P + "p")
+    return joined.withColumn(out, result).drop(_P + "k", _P + "b", _P + "x", _P + "r", _P + "p")
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -99,14 +102,15 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     the key's previous non-empty bucket, read from a small per-bucket table.
     """
     keys = list(keys)
-    b = df.withColumn(_P + "b", bucket if bucket is not None else hour_bucket())
-    inner = Window.partitionBy(*keys, _P + "b").orderBy(*order)
+    b = (df.withColumn(_P + "k", _key_struct(keys))
+         .withColumn(_P + "b", bucket if bucket is not None else hour_bucket()))
+    inner = Window.partitionBy(_P + "k", _P + "b").orderBy(*order)
     b = (b.withColumn(_P + "lag", F.lag(value).over(inner))
          .withColumn(_P + "n", F.row_number().over(inner)))
     last = F.max_by(F.col(value), F.struct(*[F.col(c) for c in order]))
-    totals = b.groupBy(*keys, _P + "b").agg(last.alias(_P + "last"))
-    prior = Window.partitionBy(*keys).orderBy(_P + "b")
-    totals = totals.select(*keys, _P + "b", F.lag(_P + "last").over(prior).alias(_P + "p"))
-    joined = _join_back(b, totals, keys)
+    totals = b.groupBy(_P + "k", _P + "b").agg(last.alias(_P + "last"))
+    prior = Window.partitionBy(_P + "k").orderBy(_P + "b")
+    totals = totals.select(_P + "k", _P + "b", F.lag(_P + "last").over(prior).alias(_P + "p"))
+    joined = b.join(totals, on=[_P + "k", _P + "b"], how="left")
     prev = F.when(F.col(_P + "n") == 1, F.col(_P + "p")).otherwise(F.col(_P + "lag"))
-    return joined.withColumn(out, prev).drop(_P + "b", _P + "lag", _P + "n", _P + "p")
+    return joined.withColumn(out, prev).drop(_P + "k", _P + "b", _P + "lag", _P + "n", _P + "p")

@@ -164,8 +164,8 @@ def running_clicks_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     clicks = table(spark, base_dir, "user_clicks").select("offset", "ts", "user_name", "clicks")
     run = running_aggregate(clicks, ["user_name"], ["ts", "offset"], F.coalesce(F.col("clicks"), F.lit(0)),
-                            "total", agg="sum")
-    return run.select("offset", "user_name", F.col("total").cast("long").alias("total")).dropDuplicates(["offset"])
+                            "total", agg="sum", one_per_peer_group=True)
+    return run.select("offset", "user_name", F.col("total").cast("long").alias("total"))
 
 
 RUNNING_CLICKS_PER_USER_SQL = """
