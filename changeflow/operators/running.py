@@ -86,7 +86,10 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     prior = Window.partitionBy(_P + "k").orderBy(_P + "b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(_P + "k", _P + "b", merge(F.col(_P + "t")).over(prior).alias(_P + "p"))
 
-    joined = b.join(totals, on=[_P + "k", _P + "b"], how="left")
+    # The totals grow with keys x buckets, so they are never broadcast: a
+    # sort-merge join on (key, bucket) reuses the window's partitioning and
+    # order, and only the small side moves.
+    joined = b.join(totals.hint("merge"), on=[_P + "k", _P + "b"], how="left")
     result = combine(F.col(_P + "p"), F.col(_P + "r"))
     if agg == "count":
         result = result.cast("long")
@@ -111,6 +114,6 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     totals = b.groupBy(_P + "k", _P + "b").agg(last.alias(_P + "last"))
     prior = Window.partitionBy(_P + "k").orderBy(_P + "b")
     totals = totals.select(_P + "k", _P + "b", F.lag(_P + "last").over(prior).alias(_P + "p"))
-    joined = b.join(totals, on=[_P + "k", _P + "b"], how="left")
+    joined = b.join(totals.hint("merge"), on=[_P + "k", _P + "b"], how="left")
     prev = F.when(F.col(_P + "n") == 1, F.col(_P + "p")).otherwise(F.col(_P + "lag"))
     return joined.withColumn(out, prev).drop(_P + "k", _P + "b", _P + "lag", _P + "n", _P + "p")

@@ -89,22 +89,25 @@ def heavy_hitters(estimates: DataFrame, total: Column, share: float = 0.01,
 
 def running_estimates(df: DataFrame, item: str, order: Sequence[str], shape: SketchShape = SketchShape(),
                       keep: Sequence[str] = (), out: str = "estimate",
-                      bucket: Column | None = None) -> DataFrame:
+                      bucket: Column | None = None, ids: Sequence[str] | None = None) -> DataFrame:
     """For each record, add its item to the sketch and emit the item's estimate.
 
     Records are taken in ``order`` (which must be unique). The count of a cell
     at a record is a running count over that cell's records, computed as a
     two-level scan so a hot cell does not sit in one task; the record's
-    estimate is the minimum over its ``depth`` cells.
+    estimate is the minimum over its ``depth`` cells. Only the order columns
+    and the cell travel through the shuffles; the item and ``keep`` columns
+    are joined back by ``ids`` (default: the order columns).
     """
+    from .running import hour_bucket
+
     order = list(order)
-    keep = [c for c in keep if c not in order]
-    cells = item_cells(df, item, shape, keep=[*order, *keep])
-    if bucket is None:
-        from .running import hour_bucket
-        bucket = hour_bucket(order[0])
+    ids = list(ids or order)
+    keep = [c for c in keep if c not in ids and c != item]
+    cells = item_cells(df.select(*dict.fromkeys(order + ids), item), item, shape,
+                       keep=list(dict.fromkeys(order + ids))).drop("_item")
+    bucket = bucket if bucket is not None else hour_bucket(order[0])
     counted = running_aggregate(cells, ["row", "cell"], order, F.lit(1), "_c", agg="count",
                                 bucket=bucket, peers=False)
-    return (counted.groupBy(*order)
-            .agg(F.first("_item").alias(item), *[F.first(c).alias(c) for c in keep],
-                 F.min("_c").cast("long").alias(out)))
+    est = counted.groupBy(*ids).agg(F.min("_c").cast("long").alias(out))
+    return df.select(*ids, item, *keep).join(est, on=ids, how="inner")

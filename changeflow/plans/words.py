@@ -200,5 +200,6 @@ def running_word_estimates(spark: SparkSession, base_dir: str, eps: float = 0.00
     """Per word occurrence, its Count-Min estimate of the word's occurrences so far."""
     lines = table(spark, base_dir, "text_lines").select("offset", "ts", "line")
     toks = tokens(lines)
-    est = running_estimates(toks, "word", ["ts", "offset", "position"], SketchShape(eps, delta))
+    est = running_estimates(toks, "word", ["ts", "offset", "position"], SketchShape(eps, delta),
+                            ids=["offset", "position"])
     return est.select("offset", F.col("position").cast("int").alias("position"), "word", "estimate")
