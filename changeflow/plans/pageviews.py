@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.time import epoch_millis_text
 from ..operators.changelog import first_per_key, latest_per_key
 from ..operators.intervals import interval_join, interval_outer_join
+from ..operators.joins import interval_outer_join_changes, table_join_changes
 from ..operators.running import previous_value
 from ..operators.sessions import sessions
 from ..operators.sketch import SketchShape, build_sketch, estimate
@@ -47,8 +48,22 @@ WHERE rank <= 100
 """
 
 
-def top_articles_text(ranked: DataFrame) -> DataFrame:
-    """The ranked pages of each industry and window as one text, each page followed by a newline."""
+def top_articles_text(spark: SparkSession, base_dir: str, k: int = TOP_PAGES) -> DataFrame:
+    """Per industry and hour, the top article pages as one text, each page followed by a newline."""
+    return ranked_pages_text(top_articles(spark, base_dir, k))
+
+
+TOP_ARTICLES_TEXT_SQL = f"""
+SELECT industry, window_start, window_end, string_agg(page, chr(10) ORDER BY rank) || chr(10) AS pages
+FROM ({TOP_ARTICLES_SQL}) GROUP BY ALL
+"""
+
+
+def ranked_pages_text(ranked: DataFrame) -> DataFrame:
+    """The ranked pages of each industry and window as one text, each page followed by a newline.
+
+    A group holds at most the chart size, so collecting it is bounded.
+    """
     grouped = ranked.groupBy("industry", "window_start", "window_end").agg(
         F.array_sort(F.collect_list(F.struct("rank", "page"))).alias("_r"))
     text = F.concat(F.array_join(F.transform("_r", lambda x: x["page"]), "\n"), F.lit("\n"))
@@ -134,6 +149,69 @@ SELECT user_name, NULL, "offset", NULL, ts FROM user_clicks c
 """
 
 
+def views_clicks_outer_join_changes(spark: SparkSession, base_dir: str, within_seconds: int = 5) -> DataFrame:
+    """Changes form of the five-second outer join: unmatched views and clicks are emitted on arrival.
+
+    Arrival is (ts, side, offset) with views first at equal times. A record
+    with no partner among earlier arrivals is emitted at once as unmatched;
+    each pair is emitted when its later record arrives.
+    """
+    views, clicks = _views_and_clicks(spark, base_dir)
+    out = interval_outer_join_changes(views, clicks, ["user_name"], "view_ts", "click_ts", within_seconds,
+                                      left_id="view_offset", right_id="click_offset")
+    return out.select("user_name", "view_offset", "click_offset", "view_ts", "click_ts", "kind")
+
+
+VIEWS_CLICKS_OUTER_JOIN_CHANGES_SQL = """
+WITH p AS (
+  SELECT v.user_name, v."offset" AS view_offset, c."offset" AS click_offset, v.ts AS view_ts, c.ts AS click_ts
+  FROM page_views v JOIN user_clicks c ON v.user_name = c.user_name
+   AND c.ts BETWEEN v.ts - INTERVAL 5 second AND v.ts + INTERVAL 5 second)
+SELECT *, 'pair' AS kind FROM p
+UNION ALL
+SELECT user_name, "offset", NULL, ts, NULL, 'left_only' FROM page_views v
+ WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.view_offset = v."offset" AND p.click_ts < p.view_ts)
+UNION ALL
+SELECT user_name, NULL, "offset", NULL, ts, 'right_only' FROM user_clicks c
+ WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.click_offset = c."offset" AND p.view_ts <= p.click_ts)
+"""
+
+
+def profile_login_table_join_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Update stream of the region / last-seen join: re-emitted on a change of either side.
+
+    The last-seen table takes each page view as an update of its user's
+    last-seen time. A change that ends a match (profile deleted) emits a
+    tombstone. Label as in ``profile_login_table_join``.
+    """
+    profiles = table(spark, base_dir, "user_profiles").select("user_name", "ts", "offset", "deleted", "region")
+    seen = (table(spark, base_dir, "page_views")
+            .select("user_name", "ts", "offset", F.lit(False).alias("deleted"), F.col("ts").alias("last_seen")))
+    changes = table_join_changes(profiles, seen, ["user_name"], ["region"], ["last_seen"])
+    label = F.concat(F.col("region"), F.lit("/"), epoch_millis_text("last_seen"))
+    return changes.select("user_name", "ts", "side", "offset", "region", "last_seen", label.alias("label"), "deleted")
+
+
+PROFILE_LOGIN_TABLE_JOIN_CHANGES_SQL = """
+WITH l AS (SELECT user_name, ts, "offset", deleted, region FROM user_profiles),
+r AS (SELECT user_name, ts, "offset" FROM page_views),
+fl AS (SELECT l.user_name, l.ts, 0 AS side, l."offset", l.region, l.deleted,
+              (SELECT max(r.ts) FROM r WHERE r.user_name = l.user_name AND r.ts < l.ts) AS last_seen
+       FROM l),
+fr0 AS (SELECT r.user_name, r.ts, 1 AS side, r."offset", r.ts AS last_seen, x.region, x.deleted AS ldel,
+               row_number() OVER (PARTITION BY r."offset" ORDER BY x.ts DESC NULLS LAST, x."offset" DESC NULLS LAST) AS rn
+        FROM r LEFT JOIN l x ON x.user_name = r.user_name AND x.ts <= r.ts),
+u AS (SELECT user_name, ts, side, "offset", region, last_seen, (NOT deleted AND last_seen IS NOT NULL) AS live FROM fl
+      UNION ALL
+      SELECT user_name, ts, side, "offset", region, last_seen, coalesce(NOT ldel, false) AS live FROM fr0 WHERE rn = 1),
+p AS (SELECT *, lag(live) OVER (PARTITION BY user_name ORDER BY ts, side, "offset") AS pl FROM u)
+SELECT user_name, ts, side, "offset", CASE WHEN live THEN region END AS region,
+       CASE WHEN live THEN last_seen END AS last_seen,
+       CASE WHEN live THEN region || '/' || (epoch_us(last_seen) // 1000) END AS label, NOT live AS deleted
+FROM p WHERE live OR coalesce(pl, false)
+"""
+
+
 def profile_login_table_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current region joined with the last time each user was seen, labelled region/last-seen-millis."""
     profiles = table(spark, base_dir, "user_profiles")

@@ -81,6 +81,36 @@ def favourite_colour(spark: SparkSession, base_dir: str) -> DataFrame:
     return choice.groupBy("colour").agg(F.count(F.lit(1)).alias("users"))
 
 
+def favourite_colour_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Update stream of users per colour as valid votes arrive in (ts, offset) order.
+
+    A vote that changes a user's colour emits the old colour's new count
+    (0 when it empties) and then the new colour's; a vote for the colour the
+    user already has emits nothing, and invalid votes change nothing.
+    """
+    from ..operators.changelog import regroup_count_changes
+
+    votes, _ = rec.decode_colour_votes(_records(spark, base_dir))
+    valid = votes.where(F.col("colour").isin(*rec.VALID_COLOURS)).withColumn("deleted", F.lit(False))
+    changes = regroup_count_changes(valid, key="user", group="colour", out="users")
+    return changes.select("offset", "colour", "users")
+
+
+FAVOURITE_COLOUR_CHANGES_SQL = """
+WITH v AS (SELECT "offset", ts, decode(value) AS t FROM raw_records WHERE topic = 'colour-votes'),
+f AS (SELECT *, string_split(regexp_replace(t, ',+$', ''), ',') AS fs FROM v WHERE contains(t, ',')),
+ok AS (SELECT "offset", ts, lower(fs[1]) AS u, lower(fs[2]) AS colour FROM f
+       WHERE len(fs) >= 2 AND lower(fs[2]) IN ('green', 'blue', 'red')),
+r AS (SELECT *, lag(colour) OVER (PARTITION BY u ORDER BY ts, "offset") AS pc FROM ok),
+mv AS (SELECT * FROM r WHERE colour IS DISTINCT FROM pc),
+s AS (SELECT "offset", ts, 0 AS side, pc AS colour, -1 AS d FROM mv WHERE pc IS NOT NULL
+      UNION ALL SELECT "offset", ts, 1 AS side, colour, 1 AS d FROM mv)
+SELECT "offset", colour, sum(d) OVER (PARTITION BY colour ORDER BY ts, "offset", side
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS users
+FROM s
+"""
+
+
 def colour_vote_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.decode_colour_votes(_records(spark, base_dir))[1]
 

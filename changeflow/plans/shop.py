@@ -20,6 +20,7 @@ from ..operators.asof import asof_join
 from ..operators.changelog import first_per_key, latest_per_key
 from ..operators.fold import ordered_fold
 from ..operators.intervals import interval_join
+from ..operators.joins import wait_join
 from ..operators.lookup import lookup_join
 from ..operators.running import previous_value, running_aggregate
 from ..operators.sessions import assign_sessions, sessions
@@ -272,20 +273,8 @@ def orders_wait_for_customer(spark: SparkSession, base_dir: str, max_wait_second
     """
     orders = created_orders(spark, base_dir).select("offset", "ts", "order_id", "customer_id")
     customers = _customers(spark, base_dir).select("customer_id", "ts", "offset", "deleted", "email")
-    now = asof_join(orders, customers, ["customer_id"], ["email"], how="left", found="_hit")
-    live = customers.where(~F.col("deleted")).withColumn("_cts", F.col("ts"))
-    nxt = asof_join(now, live, ["customer_id"], ["email", "_cts"], how="left", forward=True,
-                    rename={"email": "_next_email"})
-    # Next created order of the same customer in (ts, offset) order: the
-    # previous row when time and offset run backwards.
-    rev = (nxt.withColumn("_nt", -F.unix_micros("ts")).withColumn("_no", -F.col("offset")))
-    rev = previous_value(rev, ["customer_id"], ["_nt", "_no"], "ts", "_next_order_ts",
-                         bucket=F.floor(F.col("_nt") / 3_600_000_000))
-    wait = F.expr(f"INTERVAL {int(max_wait_seconds * 1_000_000)} MICROSECONDS")
-    late_ok = (F.col("_cts").isNotNull() & (F.col("_cts") <= F.col("ts") + wait)
-               & (F.col("_next_order_ts").isNull() | (F.col("_cts") <= F.col("_next_order_ts"))))
-    email = F.when(F.col("_hit"), F.col("email")).when(late_ok, F.col("_next_email"))
-    return rev.select("offset", "order_id", "customer_id", email.alias("email"))
+    joined = wait_join(orders, customers, "customer_id", ["email"], max_wait_seconds)
+    return joined.select("offset", "order_id", "customer_id", "email")
 
 
 def orders_with_products_left(spark: SparkSession, base_dir: str) -> DataFrame:
