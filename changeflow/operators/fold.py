@@ -14,16 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# Step functions live in this package. Pickling the package's functions by
-# value lets executors run them without the package being installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+from .. import shipping
 
 Step = Callable[[object, dict], tuple[object, list[dict]]]
 
@@ -36,6 +31,7 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], init:
     ``schema``. Only the columns the step reads should be selected before
     calling, since every selected column crosses into Python.
     """
+    shipping.ensure()
     keys = list(keys)
     parted = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
     parted = parted.sortWithinPartitions(*keys, *order)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from .. import shipping
 from ..functions.text import mask_ipv4, words
 from ..sources import records as rec
 from ..sources.tables import read_stream
@@ -180,3 +181,71 @@ def reprocess_first_word_count(spark: SparkSession, source: str, run_root: str,
          .foreachBatch(table_publisher(base + "/table")).trigger(availableNow=True).start())
     q.awaitTermination()
     return read_published(spark, base + "/table", ["first_word"])
+
+
+INVENTORY_VERDICT_SCHEMA = ("offset long, order_id string, product string, stock int, reserved_before long, "
+                            "check_type string, result string")
+INVENTORY_STATE_SCHEMA = "stock int, has_stock boolean, reserved long"
+
+
+def _inventory_state_fn(key, batches, state):
+    """Keyed state per product: the stock level and the reserved quantity.
+
+    Within a micro-batch, stock updates and orders are applied in
+    (ts, side, offset) order with stock first at equal times; across
+    micro-batches, in arrival order.
+    """
+    import pandas as pd
+
+    if state.exists:
+        stock, has_stock, reserved = state.get
+    else:
+        stock, has_stock, reserved = None, False, 0
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["ts", "side", "offset"], kind="mergesort")
+    out = []
+    for r in rows.itertuples(index=False):
+        if r.side == 0:
+            stock, has_stock = int(r.stock), True
+            continue
+        if not has_stock:
+            continue
+        qty = int(r.quantity)
+        ok = stock - reserved - qty >= 0
+        out.append((int(r.offset), r.order_id, r.product, stock, reserved, "INVENTORY_CHECK",
+                    "PASS" if ok else "FAIL"))
+        if ok:
+            reserved += qty
+    state.update((stock, has_stock, reserved))
+    if out:
+        yield pd.DataFrame(out, columns=["offset", "order_id", "product", "stock", "reserved_before",
+                                         "check_type", "result"])
+
+
+def inventory_check_stream(spark: SparkSession, orders_source: str, stock_source: str, out_path: str,
+                           checkpoint: str, available_now: bool = True, interval: str = "1 second",
+                           dedup_horizon: str = "1 hour") -> StreamingQuery:
+    """Inventory verdicts as a stream with per-product reservations kept in the checkpoint.
+
+    Orders and stock updates are one tagged stream grouped by product; each
+    product's state (stock level and reservations) lives in the state store,
+    so a restart resumes with the same reservations. Redelivered order
+    copies (same offset) are dropped within ``dedup_horizon`` of event time.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    shipping.ensure()
+    orders = (read_stream(spark, orders_source, "shop_orders")
+              .where((F.col("state") == "CREATED") & F.col("product").isNotNull())
+              .withWatermark("ts", dedup_horizon).dropDuplicatesWithinWatermark(["offset"])
+              .select("offset", "ts", "order_id", "product", "quantity", F.lit(1).alias("side")))
+    stock = (read_stream(spark, stock_source, "stock_updates")
+             .select("offset", "ts", "product", "stock", F.lit(0).alias("side")))
+    tagged = orders.unionByName(stock, allowMissingColumns=True)
+    verdicts = tagged.groupBy("product").applyInPandasWithState(
+        _inventory_state_fn, INVENTORY_VERDICT_SCHEMA, INVENTORY_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+    writer = verdicts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()

@@ -124,3 +124,22 @@ def test_reprocess_gives_identical_runs(spark, data_root):
     second = spark_rows(jobs.reprocess_first_word_count(spark, source, root, "run-2"))
     assert same_rows(first, second)
     assert same_rows(first, spark_rows(words.reprocess_first_word_count(spark, base)))
+
+
+def test_inventory_stream_keeps_reservations_across_restart(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    orders = spark.read.schema(TABLES["shop_orders"]).parquet(os.path.join(base, "shop_orders.parquet"))
+    stock = spark.read.schema(TABLES["stock_updates"]).parquet(os.path.join(base, "stock_updates.parquet"))
+    cut = orders.approxQuantile("offset", [0.5], 0.0)[0]
+    cut_ts = orders.where(F.col("offset") <= cut).agg(F.max("ts")).first()[0]
+    root = tempfile.mkdtemp(prefix="changeflow-inv-")
+    o_src, s_src = os.path.join(root, "orders"), os.path.join(root, "stock")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    # Two deliveries split at one instant, so arrival order agrees with event time.
+    for i, (o_part, s_part) in enumerate([(orders.where(F.col("ts") <= F.lit(cut_ts)), stock.where(F.col("ts") <= F.lit(cut_ts))),
+                                          (orders.where(F.col("ts") > F.lit(cut_ts)), stock.where(F.col("ts") > F.lit(cut_ts)))]):
+        o_part.coalesce(1).write.parquet(os.path.join(o_src, f"part-{i}"))
+        s_part.coalesce(1).write.parquet(os.path.join(s_src, f"part-{i}"))
+        _drain(jobs.inventory_check_stream(spark, os.path.join(o_src, "*"), os.path.join(s_src, "*"), out, ckpt))
+    got = spark.read.parquet(out)
+    assert same_rows(spark_rows(got), spark_rows(shop.inventory_check(spark, base)))
