@@ -236,6 +236,13 @@ def order_routing_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.coalesce(F.col("level"), F.lit("bronze")).alias("destination"))
 
 
+def write_order_routes(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write each routed order to the output of its destination (one folder per level)."""
+    from ..streaming.sinks import write_routed
+
+    write_routed(order_routing_by_level(spark, base_dir), out_path, "destination")
+
+
 def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Created orders with customer (as of the order) and product as nested records."""
     orders = created_orders(spark, base_dir).select("offset", "ts", "order_id", "customer_id", "product",
@@ -443,6 +450,13 @@ SELECT * FROM (SELECT DISTINCT "offset", order_id,
        WHEN state = 'CREATED' THEN 'created' END AS branch FROM shop_orders) WHERE branch IS NOT NULL
 """
 
+def write_order_branches(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write each branch of the split order log to its own output folder."""
+    from ..streaming.sinks import write_routed
+
+    write_routed(split_orders_by_state(spark, base_dir), out_path, "branch")
+
+
 _CREATED_SQL = 'SELECT DISTINCT * FROM shop_orders WHERE state = \'CREATED\''
 
 

@@ -100,3 +100,24 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
     (df.write.mode(mode).option("header", "false").option("sep", sep).option("quoteAll", "false")
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def read_json_feed(spark: SparkSession, path: str, schema: StructType,
+                   stream: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read newline-delimited JSON records with an explicit schema; returns (rows, rejects).
+
+    Each line is read as text; lines that are not a JSON object go to the
+    rejects as ``line``, the rest are parsed with ``from_json`` into the
+    schema. Works the same on a stream.
+    """
+    lines = (spark.readStream if stream else spark.read).text(path)
+    checked = lines.withColumn("_v", F.try_parse_json(F.col("value")))
+    is_obj = F.coalesce(F.upper(F.schema_of_variant(F.col("_v"))).startswith("OBJECT"), F.lit(False))
+    good = checked.where(is_obj).select(F.from_json(F.col("value"), schema).alias("_r")).select("_r.*")
+    bad = checked.where(~is_obj).select(F.col("value").alias("line"))
+    return good, bad
+
+
+def write_json_feed(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows as newline-delimited JSON records."""
+    df.write.mode(mode).json(path)
