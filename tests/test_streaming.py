@@ -143,3 +143,37 @@ def test_inventory_stream_keeps_reservations_across_restart(spark, data_root):
         _drain(jobs.inventory_check_stream(spark, os.path.join(o_src, "*"), os.path.join(s_src, "*"), out, ckpt))
     got = spark.read.parquet(out)
     assert same_rows(spark_rows(got), spark_rows(shop.inventory_check(spark, base)))
+
+
+def test_keyed_dedup_and_wait_join_streams(spark, data_root):
+    from changeflow.plans import pageviews
+    from changeflow.streaming.keyed import dedup_stream, wait_join_stream
+
+    base = os.path.join(data_root, "sf0.001")
+    views_src = _as_stream_source(spark, data_root, "page_views")
+    out = tempfile.mkdtemp(prefix="changeflow-keyed-")
+    views = spark.readStream.schema(TABLES["page_views"]).parquet(views_src)
+    q = (dedup_stream(views, "view_id", 600).writeStream.format("parquet")
+         .option("path", os.path.join(out, "dedup")).option("checkpointLocation", os.path.join(out, "ck1"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "dedup"))
+    assert same_rows(spark_rows(got), spark_rows(pageviews.dedup_page_views(spark, base)))
+
+    orders_src = _as_stream_source(spark, data_root, "shop_orders")
+    cust_src = _as_stream_source(spark, data_root, "shop_customers")
+    orders = (spark.readStream.schema(TABLES["shop_orders"]).parquet(orders_src)
+              .where(F.col("state") == "CREATED").select("offset", "ts", "order_id", "customer_id"))
+    customers = spark.readStream.schema(TABLES["shop_customers"]).parquet(cust_src)
+    joined = wait_join_stream(orders, customers, "customer_id", ["email"], 5.0)
+    q = (joined.writeStream.format("parquet").option("path", os.path.join(out, "wait"))
+         .option("checkpointLocation", os.path.join(out, "ck2")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "wait")).select("offset", "order_id", "customer_id", "email")
+    want = shop.orders_wait_for_customer(spark, base)
+    # Orders still waiting when the input ends are not emitted yet; compare the rest.
+    last = spark.read.parquet(orders_src).agg(F.max("ts")).first()[0]
+    settled = spark.read.parquet(orders_src).where(F.col("ts") < F.lit(last) - F.expr("INTERVAL 5 SECONDS")).select("offset")
+    want = want.join(settled.distinct(), "offset", "left_semi")
+    got = got.join(settled.distinct(), "offset", "left_semi")
+    assert same_rows(spark_rows(got), spark_rows(want))
