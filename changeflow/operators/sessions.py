@@ -22,6 +22,7 @@ so that listing is never larger than the events themselves.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,3 +84,25 @@ def assign_sessions(df: DataFrame, sess: DataFrame, keys: Sequence[str], ts: str
     joined = rows.join(spans, on=on, how="left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.col(_P + "ss").alias("session_start"), F.col(_P + "se").alias("session_end"))
+
+
+def insert_event(starts: list, ends: list, counts: list, t, gap) -> tuple[list, tuple]:
+    """Add an event at ``t`` to one key's sorted, disjoint sessions (in place).
+
+    Sessions whose span widened by ``gap`` on each side holds ``t`` merge
+    with it. Returns the merged-away sessions as ``(start, end)`` pairs and
+    the resulting session ``(start, end, count)``. Works on any ordered time
+    values (timestamps or integers) with a matching ``gap``.
+    """
+    lo = bisect_left(ends, t - gap)
+    hi = lo
+    while hi < len(starts) and starts[hi] <= t + gap:
+        hi += 1
+    gone = [(starts[i], ends[i]) for i in range(lo, hi)]
+    start = min([t] + starts[lo:hi])
+    end = max([t] + ends[lo:hi])
+    count = 1 + sum(counts[lo:hi])
+    starts[lo:hi] = [start]
+    ends[lo:hi] = [end]
+    counts[lo:hi] = [count]
+    return gone, (start, end, count)

@@ -8,7 +8,6 @@ anything that needs song details.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from ..functions.time import epoch_millis_text
 from ..operators.asof import asof_join
 from ..operators.fold import ordered_fold
 from ..operators.lookup import keys_frame, lookup_join
-from ..operators.sessions import sessions
+from ..operators.sessions import insert_event, sessions
 from ..operators.sketch import SketchShape, build_sketch, estimate
 from ..operators.windows import late_rows, tumbling_counts
 from ._io import table
@@ -232,25 +231,11 @@ SESSION_CHANGE_SCHEMA = StructType([
 
 def _session_change_step(gap):
     def step(state, row):
-        starts, ends, counts = state
-        t = row["ts"]
-        lo = bisect_left(ends, t - gap)
-        hi = lo
-        while hi < len(starts) and starts[hi] <= t + gap:
-            hi += 1
-        out = []
-        new_start, new_end, new_count = t, t, 1
-        for i in range(lo, hi):
-            out.append({"offset": row["offset"], "user_name": row["user_name"], "session_start": starts[i],
-                        "session_end": ends[i], "plays": None, "deleted": True})
-            new_start = min(new_start, starts[i])
-            new_end = max(new_end, ends[i])
-            new_count += counts[i]
-        starts[lo:hi] = [new_start]
-        ends[lo:hi] = [new_end]
-        counts[lo:hi] = [new_count]
-        out.append({"offset": row["offset"], "user_name": row["user_name"], "session_start": new_start,
-                    "session_end": new_end, "plays": new_count, "deleted": False})
+        gone, (start, end, count) = insert_event(*state, row["ts"], gap)
+        out = [{"offset": row["offset"], "user_name": row["user_name"], "session_start": s, "session_end": e,
+                "plays": None, "deleted": True} for s, e in gone]
+        out.append({"offset": row["offset"], "user_name": row["user_name"], "session_start": start,
+                    "session_end": end, "plays": count, "deleted": False})
         return state, out
     return step
 

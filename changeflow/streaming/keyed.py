@@ -178,3 +178,50 @@ def _encode(row: dict, cols: list[str]) -> dict:
 def _decode(saved: dict) -> dict:
     return {c: (pd.Timestamp(v["ts"]) if isinstance(v, dict) and "ts" in v else v)
             for c, v in saved.items() if c != "_t"}
+
+
+def session_changes_stream(events: DataFrame, key: str, gap_seconds: float, ts: str = "ts",
+                           seq: str = "offset", watermark: str | None = None) -> DataFrame:
+    """Session update stream in arrival order, with each key's open sessions in state.
+
+    Every event emits its new or grown session; sessions it merges with are
+    retracted first (``deleted`` true). Sessions the watermark has passed by
+    more than the gap can no longer change and leave the state.
+    """
+    import json
+
+    from ..operators.sessions import insert_event
+
+    shipping.ensure()
+    gap = int(gap_seconds * 1_000_000)
+    out_schema = (f"`{seq}` long, `{key}` string, session_start timestamp, session_end timestamp, "
+                  "plays long, deleted boolean")
+
+    def micros(v) -> int:
+        return int(pd.Timestamp(v).value // 1000)
+
+    def stamp(us: int):
+        return pd.Timestamp(us * 1000, tz="UTC")
+
+    def step(k, batches, state):
+        starts, ends, counts = (json.loads(state.get[0]) if state.exists else ([], [], []))
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = _sorted_rows(batches, [seq])
+        if rows is None:
+            return
+        out = []
+        for r in rows.to_dict("records"):
+            gone, (s, e, c) = insert_event(starts, ends, counts, micros(r[ts]), gap)
+            out += [{seq: r[seq], key: k[0], "session_start": stamp(a), "session_end": stamp(b),
+                     "plays": None, "deleted": True} for a, b in gone]
+            out.append({seq: r[seq], key: k[0], "session_start": stamp(s), "session_end": stamp(e),
+                        "plays": c, "deleted": False})
+        state.update((json.dumps([starts, ends, counts]),))
+        state.setTimeoutTimestamp(ends[-1] // 1000 + gap // 1000 + 1)
+        yield pd.DataFrame(out)
+
+    marked = events.select(key, ts, seq).withWatermark(ts, watermark or f"{int(gap_seconds)} seconds")
+    return marked.where(F.col(key).isNotNull()).groupBy(key).applyInPandasWithState(
+        step, out_schema, "sessions string", "append", GroupStateTimeout.EventTimeTimeout)

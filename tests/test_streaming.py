@@ -177,3 +177,19 @@ def test_keyed_dedup_and_wait_join_streams(spark, data_root):
     want = want.join(settled.distinct(), "offset", "left_semi")
     got = got.join(settled.distinct(), "offset", "left_semi")
     assert same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_session_changes_stream_equals_fold(spark, data_root):
+    from changeflow.plans import music
+    from changeflow.streaming.keyed import session_changes_stream
+
+    base = os.path.join(data_root, "sf0.001")
+    src = _as_stream_source(spark, data_root, "play_events")
+    out = tempfile.mkdtemp(prefix="changeflow-sess-")
+    plays = spark.readStream.schema(TABLES["play_events"]).parquet(src)
+    q = (session_changes_stream(plays, "user_name", 1800).writeStream.format("parquet")
+         .option("path", os.path.join(out, "s")).option("checkpointLocation", os.path.join(out, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "s"))
+    assert same_rows(spark_rows(got), spark_rows(music.play_session_changes(spark, base)))
