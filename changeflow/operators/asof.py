@@ -6,16 +6,19 @@ key with the greatest ``(ts, seq)`` among versions with ``ts <=`` the event's
 key. A plain join on the final snapshot is wrong as soon as a key changes
 or is deleted between events.
 
-Plan, chosen so that neither a hot event key nor a hot table key lands in
-one task:
+Plan, chosen so that neither a hot event key nor a key with very many
+table versions lands in one task:
 
-1. Versions become validity intervals ``[ts, next_ts)`` with ``lead`` over the
-   table's own rows (a changelog is small next to the feeds that look it up).
+1. Versions become validity intervals ``[ts, next_ts)``. The next version's
+   time comes from a two-level scan run backwards in time, so a key with
+   many versions is split by time bucket.
 2. Time is cut into buckets. A version is a candidate for the bucket it
-   starts in; in addition, for every (key, bucket) that holds events, the
-   version open at the bucket's start is found with one ordered pass over
-   (bucket markers + versions) per key. That pass sees one marker per
-   active bucket, never the events themselves.
+   starts in. For every (key, bucket) that holds events, the version open
+   at the bucket's start is the last version of the key's latest earlier
+   bucket that has versions. It is found from a per-(key, bucket) summary
+   (a partial aggregate), scanned per key in bucket order, so that scan
+   sees at most two rows per bucket of time, never the events or all the
+   versions.
 3. Events are equi-joined to candidates on (key, bucket) with the interval
    as an extra condition; exactly one candidate can match. This is an
    ordinary shuffle join: adaptive execution turns it into a broadcast when
@@ -30,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .running import previous_value
+
 _P = "_asof_"
 
 
@@ -76,39 +81,39 @@ def asof_join(events: DataFrame, table: DataFrame, keys: Sequence[str], values:
         *[F.col(v).alias(_P + "v" + str(i)) for i, v in enumerate(values)])
     for c in kc:
         versions = versions.where(F.col(c).isNotNull())
-    by_key = Window.partitionBy(*kc).orderBy(_P + "t", _P + "s")
     # A version covers [t, next) (or (t, next] when strict); it is a candidate
     # for the bucket holding the first event time it can cover.
     first_covered = F.col(_P + "t") + (1 if strict else 0)
-    versions = (versions
-                .withColumn(_P + "next", F.lead(_P + "t").over(by_key))
-                .withColumn(_P + "b", F.floor(first_covered / bucket)))
+    # next = the following version's time: the previous one when time and
+    # sequence run backwards (bucket non-decreasing along that order).
+    versions = (versions.withColumn(_P + "nt", -F.col(_P + "t")).withColumn(_P + "ns", -F.col(_P + "s"))
+                .withColumn(_P + "tt", F.col(_P + "t")))
+    versions = previous_value(versions, kc, [_P + "nt", _P + "ns"], _P + "tt", _P + "next",
+                              bucket=F.floor(F.col(_P + "nt") / bucket))
+    versions = versions.withColumn(_P + "b", F.floor(first_covered / bucket)).drop(_P + "nt", _P + "ns", _P + "tt")
 
     ev = events.withColumn(_P + "et", _time_micros(ts, forward))
     ev = ev.withColumn(_P + "eb", F.floor(F.col(_P + "et") / bucket))
 
-    # Version open at the start of each active (key, bucket): one marker per
-    # bucket, ordered before versions at the same instant, picks the last
-    # version that precedes every event of the bucket.
+    payload = [_P + "t", _P + "next", _P + "del"] + [_P + "v" + str(i) for i in range(len(values))]
+    # Last version of each (key, bucket), as a partial aggregate.
+    summary = (versions.groupBy(*kc, _P + "b")
+               .agg(F.max_by(F.struct(*payload), F.struct(_P + "t", _P + "s")).alias(_P + "ver"))
+               .select(*kc, F.col(_P + "b").alias(_P + "at"), F.lit(1).alias(_P + "kind"), _P + "ver"))
     markers = ev.select(*[F.col(k).alias(c) for k, c in zip(keys, kc)], _P + "eb")
     for c in kc:
         markers = markers.where(F.col(c).isNotNull())
-    markers = markers.distinct()
-    payload = [_P + "t", _P + "next", _P + "del"] + [_P + "v" + str(i) for i in range(len(values))]
-    tagged = versions.select(*kc, _P + "t", _P + "s", F.lit(1).alias(_P + "kind"),
-                             F.lit(None).cast("long").alias(_P + "mb"),
-                             F.struct(*payload).alias(_P + "ver"))
-    markers = markers.select(
-        *kc, (F.col(_P + "eb") * bucket - (1 if strict else 0)).alias(_P + "t"),
-        F.lit(None).cast("long").alias(_P + "s"), F.lit(0).alias(_P + "kind"),
-        F.col(_P + "eb").alias(_P + "mb"),
-        F.lit(None).cast(tagged.schema[_P + "ver"].dataType).alias(_P + "ver"))
-    before = (Window.partitionBy(*kc).orderBy(_P + "t", _P + "kind", _P + "s")
+    markers = markers.distinct().select(
+        *kc, F.col(_P + "eb").alias(_P + "at"), F.lit(0).alias(_P + "kind"),
+        F.lit(None).cast(summary.schema[_P + "ver"].dataType).alias(_P + "ver"))
+    # Markers sort before the summary of their own bucket, so a marker sees
+    # only versions of earlier buckets: those that precede every event of it.
+    before = (Window.partitionBy(*kc).orderBy(_P + "at", _P + "kind")
               .rowsBetween(Window.unboundedPreceding, -1))
-    opening = (tagged.unionByName(markers)
+    opening = (summary.unionByName(markers)
                .withColumn(_P + "open", F.last(_P + "ver", ignorenulls=True).over(before))
                .where((F.col(_P + "kind") == 0) & F.col(_P + "open").isNotNull())
-               .select(*kc, F.col(_P + "mb").alias(_P + "b"),
+               .select(*kc, F.col(_P + "at").alias(_P + "b"),
                        *[F.col(_P + "open." + c).alias(c) for c in payload]))
     candidates = versions.select(*kc, _P + "b", *payload).unionByName(opening)
 

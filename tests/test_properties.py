@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 from collections import Counter, defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -15,7 +16,9 @@ from changeflow.operators.sessions import assign_sessions, sessions
 from changeflow.operators.sketch import SketchShape, build_sketch, estimate, running_estimates
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+# PROPERTY_EXAMPLES raises the number of random cases for a longer run.
+SETTINGS = settings(max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "12")), deadline=None,
+                    suppress_health_check=list(HealthCheck))
 KEYS = st.sampled_from(["a", "b", "c", None])
 # Times in seconds; a small range forces ties and crossings of hour buckets.
 SECS = st.integers(min_value=0, max_value=3 * 3600)
