@@ -255,7 +255,7 @@ def page_view_archive_roundtrip(spark: SparkSession, views: DataFrame, path: str
     the like) are passed to the writer and reader unchanged.
     """
     schema = avro_record_schema(PAGE_VIEWS, "PageView")
-    write_avro(views.select(*PAGE_VIEWS.fieldNames()), path, schema, mode="overwrite", options=options)
+    write_avro(views.select(*PAGE_VIEWS.fieldNames()), path, schema, options=options)
     return read_avro(spark, path, schema, options=options)
 
 

@@ -17,7 +17,7 @@ from .. import shipping
 from ..functions.text import mask_ipv4, words
 from ..sources import records as rec
 from ..sources.tables import read_stream
-from .sinks import publish_batch, read_published, table_publisher
+from .sinks import publish_batch, read_changes, read_published, table_publisher
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -83,7 +83,7 @@ def _published_before(spark: SparkSession, path: str, keys, batch_id: int) -> Da
 
     if not os.path.exists(path):
         return None
-    changes = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    changes = read_changes(spark, path).where(F.col("batch_id") < batch_id)
     rest = [c for c in changes.columns if c not in (*keys, "batch_id")]
     return (changes.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_r"))
             .select(*keys, "_r.*"))

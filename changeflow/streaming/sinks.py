@@ -3,30 +3,40 @@
 A *published table* is a folder of changelog partitions, one per micro-batch
 (``batch_id=N``). Each micro-batch of an update-mode query writes the new
 values of the keys it changed; the current table is the last row per key by
-batch. Writing a batch overwrites exactly its own partition, so a batch that
-is replayed after a failure rewrites the same rows and the table never
-double-counts: together with the query checkpoint this gives exactly-once
-results.
+batch. Every write attempt of a batch goes to a new folder of its own
+(``batch_id=N/attempt=<id>``) and nothing is ever overwritten or deleted. A
+batch replayed after a failure writes the same rows again under another
+attempt, and readers take exactly one committed attempt per batch. Together
+with the query checkpoint this gives exactly-once results.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def batch_partition(path: str, batch_id: int) -> str:
-    return os.path.join(path, f"{BATCH}={batch_id}")
+    # A leading letter keeps the attempt id a string when partitions are inferred.
+    return os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}=a{uuid.uuid4().hex}")
 
 
 def publish_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's updates as its own changelog partition (idempotent)."""
-    batch.write.mode("overwrite").parquet(batch_partition(path, batch_id))
+    """Write one micro-batch's updates to a new attempt folder of its batch partition."""
+    batch.write.mode("errorifexists").parquet(batch_partition(path, batch_id))
+
+
+def _one_attempt_per_batch(changes: DataFrame) -> DataFrame:
+    """Keep the rows of one committed attempt per batch (the smallest attempt id)."""
+    chosen = changes.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return changes.join(chosen, on=[BATCH, ATTEMPT], how="left_semi").drop(ATTEMPT)
 
 
 def table_publisher(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -41,7 +51,7 @@ def table_publisher(path: str, transform: Callable[[DataFrame, int], DataFrame]
 
 def read_published(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current rows of a published table: the last update per key across batches."""
-    changes = spark.read.parquet(path)
+    changes = _one_attempt_per_batch(spark.read.parquet(path))
     rest = [c for c in changes.columns if c not in (*keys, BATCH)]
     return (changes.groupBy(*keys)
             .agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_row"))
@@ -50,7 +60,7 @@ def read_published(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
     """Every published update with the batch that produced it."""
-    return spark.read.parquet(path)
+    return _one_attempt_per_batch(spark.read.parquet(path))
 
 
 def write_routed(df: DataFrame, path: str, route: str, mode: str = "append") -> None:

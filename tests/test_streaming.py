@@ -39,7 +39,7 @@ def test_word_count_survives_restart(spark, data_root):
     src = os.path.join(stream_dir, "in")
     os.makedirs(src)
     for i, chunk in enumerate(chunks):
-        chunk.coalesce(1).write.mode("overwrite").parquet(os.path.join(stream_dir, f"stage-{i}"))
+        chunk.coalesce(1).write.parquet(os.path.join(stream_dir, f"stage-{i}"))
         os.rename(os.path.join(stream_dir, f"stage-{i}"), os.path.join(src, f"stage-{i}"))
         # A fresh query on the same checkpoint each time: a stop and restart.
         _drain(jobs.word_count_stream(spark, os.path.join(src, "*"), table, ckpt))
@@ -77,7 +77,7 @@ def test_changelog_stream_counts_in_arrival_order(spark, data_root):
         os.rename(os.path.join(stream_dir, f"stage-{i}"), os.path.join(src, f"stage-{i}"))
         _drain(jobs.word_count_changelog_stream(spark, os.path.join(src, "*"), os.path.join(out, "log"),
                                                 os.path.join(out, "ckpt")))
-    got = spark.read.parquet(os.path.join(out, "log")).drop("batch_id")
+    got = jobs.read_changes(spark, os.path.join(out, "log")).drop("batch_id")
     per_word = got.groupBy("word").agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("n"))
     assert per_word.where(F.col("m") != F.col("n")).count() == 0
     totals = words.word_count(spark, os.path.join(data_root, "sf0.001"))
