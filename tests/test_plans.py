@@ -23,8 +23,10 @@ def _jobs():
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"] and name not in NEEDS_FILES:
+            sig = inspect.signature(fn).parameters
+            params = list(sig)
+            optional_rest = all(sig[p].default is not inspect.Parameter.empty for p in params[2:])
+            if params[:2] == ["spark", "base_dir"] and optional_rest and name not in NEEDS_FILES:
                 yield pytest.param(fn, id=name)
 
 
