@@ -185,8 +185,8 @@ def click_anomalies(spark: SparkSession, base_dir: str, threshold: int = 3,
 
 
 CLICK_ANOMALIES_SQL = """
-SELECT user_name, time_bucket(INTERVAL 1 minute, ts) AS window_start,
-       time_bucket(INTERVAL 1 minute, ts) + INTERVAL 1 minute AS window_end, count(*)::BIGINT AS count
+SELECT user_name, to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start,
+       to_timestamp((epoch_us(ts) // 60000000) * 60 + 60) AS window_end, count(*)::BIGINT AS count
 FROM user_clicks GROUP BY 1, 2, 3 HAVING count(*) >= 3
 """
 
@@ -208,7 +208,7 @@ m AS (
   FROM v LEFT JOIN user_profiles p ON p.user_name = v.user_name AND p.ts <= v.ts),
 e AS (SELECT ts, CASE WHEN deleted = false AND region IS NOT NULL THEN region ELSE 'UNKNOWN' END AS region
       FROM m WHERE rn = 1),
-w AS (SELECT region, time_bucket(INTERVAL 1 minute, ts) - k * INTERVAL 1 minute AS window_start
+w AS (SELECT region, to_timestamp((epoch_us(ts) // 60000000) * 60 - k * 60) AS window_start
       FROM e, range(0, 5) t(k))
 SELECT region, window_start, window_start + INTERVAL 5 minute AS window_end, count(*)::BIGINT AS views
 FROM w GROUP BY 1, 2
