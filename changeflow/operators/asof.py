@@ -9,16 +9,16 @@ or is deleted between events.
 Plan, chosen so that neither a hot event key nor a key with very many
 table versions lands in one task:
 
-1. Versions become validity intervals ``[ts, next_ts)``. The next version's
-   time comes from a two-level scan run backwards in time, so a key with
-   many versions is split by time bucket.
-2. Time is cut into buckets. A version is a candidate for the bucket it
-   starts in. For every (key, bucket) that holds events, the version open
-   at the bucket's start is the last version of the key's latest earlier
-   bucket that has versions. It is found from a per-(key, bucket) summary
-   (a partial aggregate), scanned per key in bucket order, so that scan
-   sees at most two rows per bucket of time, never the events or all the
-   versions.
+1. Time is cut into buckets. Versions become validity intervals
+   ``[ts, next_ts)``; a version is a candidate for the bucket it starts in,
+   where only the next version of the same bucket can end it (a window per
+   (key, bucket), so a key with very many versions is split by time).
+2. For every (key, bucket) that holds events, the version open at the
+   bucket's start is the last version of the key's latest earlier bucket
+   with versions, ended by the first version of the following such bucket.
+   Both come from one pass per key over per-(key, bucket) summaries (a
+   partial aggregate) and bucket markers: at most two rows per bucket of
+   time, never the events or all the versions.
 3. Events are equi-joined to candidates on (key, bucket) with the interval
    as an extra condition; exactly one candidate can match. This is an
    ordinary shuffle join: adaptive execution turns it into a broadcast when
@@ -33,8 +33,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .running import previous_value
-
 _P = "_asof_"
 
 
@@ -84,34 +82,45 @@ def asof_join(events: DataFrame, table: DataFrame, keys: Sequence[str], values:
     # A version covers [t, next) (or (t, next] when strict); it is a candidate
     # for the bucket holding the first event time it can cover.
     first_covered = F.col(_P + "t") + (1 if strict else 0)
-    # next = the following version's time: the previous one when time and
-    # sequence run backwards (bucket non-decreasing along that order).
-    versions = (versions.withColumn(_P + "nt", -F.col(_P + "t")).withColumn(_P + "ns", -F.col(_P + "s"))
-                .withColumn(_P + "tt", F.col(_P + "t")))
-    versions = previous_value(versions, kc, [_P + "nt", _P + "ns"], _P + "tt", _P + "next",
-                              bucket=F.floor(F.col(_P + "nt") / bucket))
-    versions = versions.withColumn(_P + "b", F.floor(first_covered / bucket)).drop(_P + "nt", _P + "ns", _P + "tt")
+    versions = versions.withColumn(_P + "b", F.floor(first_covered / bucket))
+    # Inside its own bucket a version only needs the next version of that
+    # bucket: a later version starts in a later bucket, beyond every event
+    # this candidate can meet. The window is per (key, bucket), so a key with
+    # very many versions is split by time.
+    in_bucket = Window.partitionBy(*kc, _P + "b").orderBy(_P + "t", _P + "s")
+    versions = versions.withColumn(_P + "next", F.lead(_P + "t").over(in_bucket))
 
     ev = events.withColumn(_P + "et", _time_micros(ts, forward))
     ev = ev.withColumn(_P + "eb", F.floor(F.col(_P + "et") / bucket))
 
     payload = [_P + "t", _P + "next", _P + "del"] + [_P + "v" + str(i) for i in range(len(values))]
-    # Last version of each (key, bucket), as a partial aggregate.
+    # Per (key, bucket): the first version time and the last version, as a
+    # partial aggregate.
     summary = (versions.groupBy(*kc, _P + "b")
-               .agg(F.max_by(F.struct(*payload), F.struct(_P + "t", _P + "s")).alias(_P + "ver"))
-               .select(*kc, F.col(_P + "b").alias(_P + "at"), F.lit(1).alias(_P + "kind"), _P + "ver"))
+               .agg(F.min(_P + "t").alias(_P + "first"),
+                    F.max_by(F.struct(*payload), F.struct(_P + "t", _P + "s")).alias(_P + "ver"))
+               .select(*kc, F.col(_P + "b").alias(_P + "at"), F.lit(1).alias(_P + "kind"), _P + "first", _P + "ver"))
     markers = ev.select(*[F.col(k).alias(c) for k, c in zip(keys, kc)], _P + "eb")
     for c in kc:
         markers = markers.where(F.col(c).isNotNull())
     markers = markers.distinct().select(
         *kc, F.col(_P + "eb").alias(_P + "at"), F.lit(0).alias(_P + "kind"),
+        F.lit(None).cast("long").alias(_P + "first"),
         F.lit(None).cast(summary.schema[_P + "ver"].dataType).alias(_P + "ver"))
-    # Markers sort before the summary of their own bucket, so a marker sees
-    # only versions of earlier buckets: those that precede every event of it.
-    before = (Window.partitionBy(*kc).orderBy(_P + "at", _P + "kind")
-              .rowsBetween(Window.unboundedPreceding, -1))
+    # One pass per key over bucket summaries and markers (at most two rows per
+    # bucket of time). Backwards: the next bucket's first version time closes
+    # the last version of each bucket. Forwards, with markers before the
+    # summary of their own bucket: the version open when a bucket starts.
+    later = (Window.partitionBy(*kc).orderBy(F.col(_P + "at").desc(), F.col(_P + "kind").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (Window.partitionBy(*kc).orderBy(_P + "at", _P + "kind")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    closed = F.struct(*[(F.col(_P + "nextfirst") if c == _P + "next" else F.col(_P + "ver." + c)).alias(c)
+                        for c in payload])
     opening = (summary.unionByName(markers)
-               .withColumn(_P + "open", F.last(_P + "ver", ignorenulls=True).over(before))
+               .withColumn(_P + "nextfirst", F.last(_P + "first", ignorenulls=True).over(later))
+               .withColumn(_P + "closed", F.when(F.col(_P + "kind") == 1, closed))
+               .withColumn(_P + "open", F.last(_P + "closed", ignorenulls=True).over(earlier))
                .where((F.col(_P + "kind") == 0) & F.col(_P + "open").isNotNull())
                .select(*kc, F.col(_P + "at").alias(_P + "b"),
                        *[F.col(_P + "open." + c).alias(c) for c in payload]))

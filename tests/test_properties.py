@@ -37,13 +37,13 @@ versions_st = st.lists(st.tuples(KEYS, SECS, st.sampled_from(["x", "y", None]),
 
 
 @SETTINGS
-@given(events=events_st, versions=versions_st, forward=st.booleans())
-def test_asof_join_matches_model(spark, events, versions, forward):
+@given(events=events_st, versions=versions_st, forward=st.booleans(), bucket=st.sampled_from([60, 600, 36000]))
+def test_asof_join_matches_model(spark, events, versions, forward, bucket):
     ev = spark.createDataFrame([(k, ts(s), i) for i, (k, s) in enumerate(events)],
                                "k string, ts timestamp, offset long")
     tb = spark.createDataFrame([(k, ts(s), 100 + i, v, d) for i, (k, s, v, d) in enumerate(versions)],
                                "k string, ts timestamp, offset long, v string, deleted boolean")
-    out = asof_join(ev, tb, ["k"], ["v"], how="left", found="hit", forward=forward, bucket_seconds=600)
+    out = asof_join(ev, tb, ["k"], ["v"], how="left", found="hit", forward=forward, bucket_seconds=bucket)
     got = sorted((r["offset"], r["v"], r["hit"]) for r in out.collect())
 
     want = []
