@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.time import zoned_business_day
 from ..operators.asof import asof_join
@@ -48,15 +48,19 @@ def _order_value() -> F.Column:
 
 # ---------------------------------------------------------------- checks
 
-def order_details_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PASS when customer and product are set and quantity and price are not negative."""
+def _details_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = created_orders(spark, base_dir)
     ok = (F.col("customer_id").isNotNull() & F.col("product").isNotNull()
           & (F.col("quantity") >= 0) & (F.col("price") >= 0))
-    return orders.select("offset", "order_id", F.lit("ORDER_DETAILS_CHECK").alias("check_type"),
+    return orders.select("offset", "ts", "order_id", F.lit("ORDER_DETAILS_CHECK").alias("check_type"),
                          F.when(ok, PASS).otherwise(FAIL).alias("result"))
 
 
+def order_details_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PASS when customer and product are set and quantity and price are not negative."""
+    return _details_verdicts(spark, base_dir).drop("ts")
+
+
 ORDER_DETAILS_CHECK_SQL = """
 SELECT DISTINCT "offset", order_id, 'ORDER_DETAILS_CHECK' AS check_type,
   CASE WHEN customer_id IS NOT NULL AND product IS NOT NULL AND quantity >= 0 AND price >= 0
@@ -74,6 +78,12 @@ def fraud_check(spark: SparkSession, base_dir: str, limit: float = FRAUD_LIMIT,
     failed ones too. Sessions, session assignment and the running sum are
     all two-level, so one very active customer is split by time bucket.
     """
+    return _fraud_verdicts(spark, base_dir, limit, gap_seconds).drop("ts")
+
+
+def _fraud_verdicts(spark: SparkSession, base_dir: str, limit: float = FRAUD_LIMIT,
+                    gap_seconds: int = FRAUD_GAP_SECONDS) -> DataFrame:
+    """Fraud verdicts with the time of the judged order row."""
     orders = (created_orders(spark, base_dir).where(F.col("customer_id").isNotNull())
               .select("offset", "ts", "order_id", "customer_id", _order_value().alias("value")))
     sess = sessions(orders.select("customer_id", "ts"), ["customer_id"], gap_seconds)
@@ -82,7 +92,7 @@ def fraud_check(spark: SparkSession, base_dir: str, limit: float = FRAUD_LIMIT,
                             agg="sum", peers=False)
     return run.select("offset", "order_id", "customer_id", F.col("total").cast("double").alias("total"),
                       F.lit("FRAUD_CHECK").alias("check_type"),
-                      F.when(F.col("total") >= limit, FAIL).otherwise(PASS).alias("result"))
+                      F.when(F.col("total") >= limit, FAIL).otherwise(PASS).alias("result"), "ts")
 
 
 FRAUD_CHECK_SQL = """
@@ -100,7 +110,7 @@ FROM r
 """
 
 INVENTORY_SCHEMA = StructType([
-    StructField("offset", LongType()), StructField("order_id", StringType()),
+    StructField("offset", LongType()), StructField("ts", TimestampType()), StructField("order_id", StringType()),
     StructField("product", StringType()), StructField("stock", IntegerType()),
     StructField("quantity", IntegerType()), StructField("reserved_before", LongType()),
     StructField("result", StringType())])
@@ -109,7 +119,7 @@ INVENTORY_SCHEMA = StructType([
 def _reserve_step(state, row):
     reserved = state[0]
     ok = row["stock"] - reserved - row["quantity"] >= 0
-    out = {"offset": row["offset"], "order_id": row["order_id"], "product": row["product"],
+    out = {"offset": row["offset"], "ts": row["ts"], "order_id": row["order_id"], "product": row["product"],
            "stock": row["stock"], "quantity": row["quantity"], "reserved_before": reserved,
            "result": PASS if ok else FAIL}
     if ok:
@@ -154,12 +164,11 @@ def inventory_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three checks' verdicts, each at the time of the order row it judged."""
-    orders = created_orders(spark, base_dir).select("offset", "ts")
-    parts = [order_details_check(spark, base_dir).select("offset", "order_id", "check_type", "result"),
-             fraud_check(spark, base_dir).select("offset", "order_id", "check_type", "result"),
-             inventory_check(spark, base_dir).select("offset", "order_id", "check_type", "result")]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.join(orders, on="offset", how="inner")
+    cols = ["offset", "ts", "order_id", "check_type", "result"]
+    inventory = inventory_verdicts(spark, base_dir).withColumn("check_type", F.lit("INVENTORY_CHECK"))
+    return (_details_verdicts(spark, base_dir).select(*cols)
+            .unionByName(_fraud_verdicts(spark, base_dir).select(*cols))
+            .unionByName(inventory.select(*cols)))
 
 
 def _decided(spark, base_dir, gap_seconds: int = VERDICT_GAP_SECONDS) -> DataFrame:
