@@ -60,38 +60,52 @@ def table_filter_changelog(df: DataFrame, predicate: Column, values: Sequence[st
     return out.withColumn(deleted, ~keep)
 
 
-def regroup_count_changes(df: DataFrame, key: str, group: str, order: Sequence[str] = ("ts", "offset"),
-                          deleted: str = "deleted", out: str = "users",
-                          bucket: Column | None = None) -> DataFrame:
-    """Update stream of a table regrouped and counted (a retracting count).
-
-    Each row moves its key from its previous group (the group of the key's
-    previous row, none after a tombstone or a null) to its new one. A move
-    emits -1 for the old group and +1 for the new group, each tagged with the
-    row's ``order``; a running sum per group of those signed rows is the
-    group's count after the change, and a group that empties reports 0.
-
-    Both the previous-group lookup and the running sum are two-level scans,
-    so neither a key with many versions nor a group holding most keys puts
-    its rows into a single task.
+def regroup_sum_changes(df: DataFrame, key: str, group: str, value: Column | str | None = None,
+                        order: Sequence[str] = ("ts", "offset"), deleted: str = "deleted", out: str = "total",
+                        bucket: Column | None = None, emit_unchanged: bool = False) -> DataFrame:
+    """Update stream of a table regrouped and summed, with retraction.
+
+    Each change of a key takes the key's previous contribution out of the
+    group it was in (none after a tombstone or a null group) and adds the
+    new contribution to its new group. Both moves are signed rows tagged
+    with the change's ``order``; a running sum per group of the signed rows
+    is the group's total after the change. A group that empties reports 0.
+    With no ``value`` every key contributes 1, which counts keys per group.
+    Changes that leave both group and value as they were emit nothing,
+    unless ``emit_unchanged`` (then their rows repeat the unchanged total).
+
+    The previous-contribution lookup and the running sum are both two-level
+    scans, so neither a key with many versions nor a group holding most keys
+    puts its rows into a single task.
     """
     order = list(order)
-    cur = F.when(~F.col(deleted), F.col(group))
-    rows = df.select(*order, key, cur.alias("_g"))
+    val = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
+    live = ~F.col(deleted)
+    rows = df.select(*order, key, F.when(live, F.col(group)).alias("_g"), F.when(live, val).alias("_x"))
     rows = _previous_group(rows, key, order, bucket)
-    moves = rows.where(~F.col("_prev").eqNullSafe(F.col("_g")))
-    signed = (moves.select(*order, F.col("_prev").alias("_grp"), F.lit(-1).alias("_d"), F.lit(0).alias("_side"))
-              .unionByName(moves.select(*order, F.col("_g").alias("_grp"), F.lit(1).alias("_d"), F.lit(1).alias("_side")))
+    changed = ~(F.col("_prev").eqNullSafe(F.col("_g")) & F.col("_prevx").eqNullSafe(F.col("_x")))
+    moves = rows if emit_unchanged else rows.where(changed)
+    signed = (moves.select(*order, F.col("_prev").alias("_grp"), (-F.col("_prevx")).alias("_d"), F.lit(0).alias("_side"))
+              .unionByName(moves.select(*order, F.col("_g").alias("_grp"), F.col("_x").alias("_d"), F.lit(1).alias("_side")))
               .where(F.col("_grp").isNotNull()))
-    counted = running_aggregate(signed, ["_grp"], [*order, "_side"], "_d", out, agg="sum",
-                                bucket=bucket if bucket is not None else hour_bucket(order[0]), peers=False)
-    return counted.select(*order, F.col("_grp").alias(group), F.col(out).cast("long").alias(out), "_side")
+    summed = running_aggregate(signed, ["_grp"], [*order, "_side"], F.coalesce(F.col("_d"), F.lit(0)), out,
+                               agg="sum", bucket=bucket if bucket is not None else hour_bucket(order[0]), peers=False)
+    return summed.select(*order, F.col("_grp").alias(group), F.col(out), "_side")
+
+
+def regroup_count_changes(df: DataFrame, key: str, group: str, order: Sequence[str] = ("ts", "offset"),
+                          deleted: str = "deleted", out: str = "users",
+                          bucket: Column | None = None) -> DataFrame:
+    """Update stream of keys counted per group (a retracting count): a move emits both groups' new counts."""
+    changes = regroup_sum_changes(df, key, group, None, order, deleted, out, bucket)
+    return changes.withColumn(out, F.col(out).cast("long"))
 
 
 def _previous_group(rows: DataFrame, key: str, order: list[str], bucket: Column | None) -> DataFrame:
     # previous_value needs a non-null marker to tell "no previous row" from
-    # "previous row had no group", so the group is carried inside a struct.
-    wrapped = rows.withColumn("_gs", F.struct(F.col("_g").alias("g")))
+    # "previous row had no group", so group and value travel inside a struct.
+    wrapped = rows.withColumn("_gs", F.struct(F.col("_g").alias("g"), F.col("_x").alias("x")))
     b = bucket if bucket is not None else hour_bucket(order[0])
     prev = previous_value(wrapped, [key], order, "_gs", "_pgs", bucket=b)
-    return prev.withColumn("_prev", F.col("_pgs.g")).drop("_gs", "_pgs")
+    return (prev.withColumn("_prev", F.col("_pgs.g")).withColumn("_prevx", F.col("_pgs.x"))
+            .drop("_gs", "_pgs"))

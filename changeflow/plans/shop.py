@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ..functions.time import zoned_business_day
 from ..operators.asof import asof_join
-from ..operators.changelog import first_per_key, latest_per_key
+from ..operators.changelog import first_per_key, latest_per_key, regroup_sum_changes
 from ..operators.fold import ordered_fold
 from ..operators.intervals import interval_join
 from ..operators.joins import wait_join
@@ -341,18 +341,19 @@ FROM s JOIN products p ON s.product = p.product GROUP BY p.supplier_name
 def stock_by_supplier_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Update stream of supplier stock totals: each update retracts the product's old level.
 
-    Each stock row contributes ``new - old`` to its supplier; the running sum
-    of those deltas in (ts, offset) order is the supplier total after it.
+    The stock table is regrouped by supplier and summed with retraction: an
+    update takes the product's old level out of its supplier's total and
+    adds the new one, giving the supplier total after it.
     """
     updates = table(spark, base_dir, "stock_updates").select("product", "ts", "offset", "stock")
     products = table(spark, base_dir, "products").select("product", "supplier_name")
-    updates = updates.join(products, on="product", how="inner")
-    with_prev = previous_value(updates, ["product"], ["ts", "offset"], "stock", "_old")
-    delta = F.col("stock") - F.coalesce(F.col("_old"), F.lit(0))
-    run = running_aggregate(with_prev.withColumn("_d", delta), ["supplier_name"], ["ts", "offset"], "_d",
-                            "stock_total", agg="sum", peers=False)
-    return run.select("offset", "ts", "product", "supplier_name", F.col("stock").alias("level"),
-                      F.col("stock_total").cast("long").alias("stock"))
+    updates = updates.join(products, on="product", how="inner").withColumn("deleted", F.lit(False))
+    changes = regroup_sum_changes(updates, "product", "supplier_name", "stock", out="stock_total",
+                                  emit_unchanged=True)
+    levels = updates.select("offset", "product", F.col("stock").alias("level"))
+    return (changes.where(F.col("_side") == 1).join(levels, on="offset", how="inner")
+            .select("offset", "ts", "product", "supplier_name", "level",
+                    F.col("stock_total").cast("long").alias("stock")))
 
 
 STOCK_BY_SUPPLIER_CHANGES_SQL = """

@@ -274,3 +274,13 @@ def test_wiki_text_booleans(spark, tables):
     got = rows(records.wiki_json_to_avro(spark, folder), "offset", "user", "is_new")
     assert got == [(0, "donna", True), (1, "donna", True), (2, "becca", False), (3, "becca", False), (4, "7", True)]
     assert rows(records.new_edits_per_user(spark, folder), "user", "edits") == [("7", 1), ("donna", 2)]
+
+
+def test_stock_by_supplier_changes_retracts_old_level(spark, tables):
+    stock = [(0, at(0), "A", 5), (1, at(1), "B", 7), (2, at(2), "A", 5), (3, at(3), "A", 2), (4, at(4), "C", 1)]
+    products = [("A", "a", None, "north"), ("B", "b", None, "north"), ("C", "c", None, "south")]
+    folder = tables(stock_updates=stock, products=products)
+    got = rows(shop.stock_by_supplier_changes(spark, folder), "offset", "supplier_name", "stock")
+    assert got == [(0, "north", 5), (1, "north", 12), (2, "north", 12), (3, "north", 9), (4, "south", 1)]
+    assert rows(shop.stock_by_supplier(spark, folder), "supplier_name", "products", "stock") == [
+        ("north", 2, 9), ("south", 1, 1)]
