@@ -148,6 +148,24 @@ def wiki_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.decode_wiki_edits(_records(spark, base_dir))[1]
 
 
+def write_wiki_edits(spark: SparkSession, base_dir: str, out_path: str, rejects_path: str) -> str:
+    """Write the typed wiki edits as Avro records with an explicit schema, rejects beside them.
+
+    Returns the Avro record schema used, which readers pass back to
+    ``sources.files.read_avro``.
+    """
+    from ..sources.files import avro_record_schema, write_avro
+    from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+    edit = StructType([StructField("offset", LongType()), StructField("user", StringType()),
+                       StructField("is_new", BooleanType()), StructField("content", StringType())])
+    schema = avro_record_schema(edit, "WikiFeed", required=("offset", "user", "is_new"))
+    good, bad = rec.decode_wiki_edits(_records(spark, base_dir))
+    write_avro(good.select(*edit.fieldNames()), out_path, schema)
+    bad.write.parquet(rejects_path)
+    return schema
+
+
 def new_edits_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """New-page edits per user in the converted wiki feed."""
     edits = wiki_json_to_avro(spark, base_dir)

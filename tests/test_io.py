@@ -75,3 +75,17 @@ def test_archive_passes_options(spark, data_root):
     path = os.path.join(tempfile.mkdtemp(prefix="changeflow-avro-"), "archive")
     back = pageviews.page_view_archive_roundtrip(spark, views, path, options={"compression": "snappy"})
     assert same_rows(spark_rows(back), spark_rows(views))
+
+
+def test_wiki_edits_avro_with_rejects(spark, data_root):
+    from changeflow.plans import records
+    from changeflow.sources.files import read_avro
+
+    base = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="changeflow-wiki-")
+    schema = records.write_wiki_edits(spark, base, os.path.join(out, "edits"), os.path.join(out, "rejects"))
+    back = read_avro(spark, os.path.join(out, "edits"), schema)
+    assert same_rows(spark_rows(back), spark_rows(records.wiki_json_to_avro(spark, base)))
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    total = spark.read.parquet(os.path.join(base, "raw_records.parquet")).where(F.col("topic") == "wiki-feed").count()
+    assert back.count() + rejects.count() == total
