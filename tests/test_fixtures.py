@@ -284,3 +284,16 @@ def test_stock_by_supplier_changes_retracts_old_level(spark, tables):
     assert got == [(0, "north", 5), (1, "north", 12), (2, "north", 12), (3, "north", 9), (4, "south", 1)]
     assert rows(shop.stock_by_supplier(spark, folder), "supplier_name", "products", "stock") == [
         ("north", 2, 9), ("south", 1, 1)]
+
+
+def test_stream_time_is_per_shard(spark, tables):
+    shard = 1 << 40
+    # Shard 1 runs two hours ahead; its rows must not make shard 0's rows late.
+    views = [(0, at(minutes=0), "a", "u", "/p", "eng", None), (1, at(minutes=5), "b", "u", "/p", "eng", None),
+             (shard, at(hours=3), "c", "u", "/p", "eng", None),
+             (2, at(minutes=10), "d", "u", "/p", "eng", None),
+             (shard + 1, at(minutes=1), "e", "u", "/p", "eng", None),
+             (3, at(hours=2), "f", "u", "/p", "eng", None), (4, at(minutes=20), "g", "u", "/p", "eng", None)]
+    folder = tables(page_views=views)
+    got = rows(pageviews.late_page_views(spark, folder), "offset", "stream_ts")
+    assert got == [(4, at(hours=2)), (shard + 1, at(hours=3))]
