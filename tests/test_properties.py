@@ -155,3 +155,103 @@ def test_running_estimates_bound(spark):
     for i, (w, _) in enumerate(seq):
         seen[w] += 1
         assert seen[w] <= by_offset[i] <= seen[w] + math.ceil(0.05 * (i + 1))
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40)), max_size=12),
+       versions=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40), st.booleans()), max_size=8))
+def test_wait_join_matches_model(spark, events, versions):
+    from changeflow.operators.joins import wait_join
+
+    ev = spark.createDataFrame([(k, ts(s), i) for i, (k, s) in enumerate(events)], "k string, ts timestamp, offset long")
+    tb = spark.createDataFrame([(k, ts(s), 100 + i, f"v{i}", d) for i, (k, s, d) in enumerate(versions)],
+                               "k string, ts timestamp, offset long, v string, deleted boolean")
+    got = sorted((r["offset"], r["v"]) for r in wait_join(ev, tb, "k", ["v"], 5).collect())
+    want = []
+    for i, (k, s) in enumerate(events):
+        vs = [(vs_, 100 + j, f"v{j}", d) for j, (vk, vs_, d) in enumerate(versions) if vk == k]
+        before = [v for v in vs if v[0] <= s]
+        now = max(before, key=lambda v: (v[0], v[1])) if before else None
+        if now is not None and not now[3]:
+            want.append((i, now[2]))
+            continue
+        # The next row after the event, ordered (ts, side, offset) with table rows first on ties.
+        nxt_table = [(v[0], 0, v[1], v) for v in vs if v[0] > s and not v[3]]
+        nxt_event = [(s2, 1, j, None) for j, (k2, s2) in enumerate(events) if k2 == k and (s2, j) > (s, i)]
+        nxt = min(nxt_table + nxt_event, key=lambda x: x[:3]) if nxt_table + nxt_event else None
+        ok = nxt is not None and nxt[1] == 0 and nxt[0] <= s + 5
+        want.append((i, nxt[3][2] if ok else None))
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.integers(0, 7200),
+                               st.sampled_from(["x", "y", None]), st.booleans()), max_size=15))
+def test_regroup_count_changes_matches_model(spark, rows):
+    from changeflow.operators.changelog import regroup_count_changes
+
+    df = spark.createDataFrame([(i, ts(s), u, g, d) for i, (u, s, g, d) in enumerate(rows)],
+                               "offset long, ts timestamp, user string, g string, deleted boolean")
+    got = sorted((r["offset"], r["_side"], r["g"], r["users"]) for r in
+                 regroup_count_changes(df, "user", "g", out="users").collect())
+    want, current, counts = [], {}, Counter()
+    for s, i, u, g, d in sorted((s, i, u, g, d) for i, (u, s, g, d) in enumerate(rows)):
+        new = None if d else g
+        old = current.get(u)
+        current[u] = new
+        if old == new:
+            continue
+        if old is not None:
+            counts[old] -= 1
+            want.append((i, 0, old, counts[old]))
+        if new is not None:
+            counts[new] += 1
+            want.append((i, 1, new, counts[new]))
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.integers(0, 3600)), max_size=20))
+def test_dedup_matches_model(spark, tables, rows):
+    from changeflow.plans import pageviews
+
+    views = [(i, ts(s), vid, "u", "/p", "eng", None) for i, (vid, s) in enumerate(rows)]
+    folder = tables(page_views=views)
+    got = sorted(r["offset"] for r in pageviews.dedup_page_views(spark, folder, duration_seconds=600).collect())
+    want, last = [], {}
+    for s, i, vid in sorted((s, i, vid) for i, (vid, s) in enumerate(rows)):
+        if vid is None or vid not in last or s - last[vid] > 300:
+            want.append(i)
+        if vid is not None:
+            last[vid] = s
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 30), st.sampled_from(["r", "s"]),
+                               st.booleans()), max_size=8),
+       right=st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 30)), max_size=8))
+def test_table_join_changes_matches_model(spark, left, right):
+    from changeflow.operators.joins import table_join_changes
+
+    lf = spark.createDataFrame([(k, ts(s), i, d, v) for i, (k, s, v, d) in enumerate(left)],
+                               "k string, ts timestamp, offset long, deleted boolean, region string")
+    rf = spark.createDataFrame([(k, ts(s), 100 + i, False, s) for i, (k, s) in enumerate(right)],
+                               "k string, ts timestamp, offset long, deleted boolean, seen long")
+    got = sorted((r["k"], r["side"], r["offset"], r["region"], r["seen"], r["deleted"])
+                 for r in table_join_changes(lf, rf, ["k"], ["region"], ["seen"]).collect())
+    changes = sorted([(s, 0, i, k, v, d) for i, (k, s, v, d) in enumerate(left)]
+                     + [(s, 1, 100 + i, k, s, False) for i, (k, s) in enumerate(right)])
+    lstate, rstate, live, want = {}, {}, {}, []
+    for s, side, off, k, val, d in changes:
+        if side == 0:
+            lstate[k] = None if d else val
+        else:
+            rstate[k] = val
+        now = lstate.get(k) is not None and rstate.get(k) is not None
+        if now:
+            want.append((k, side, off, lstate[k], rstate[k], False))
+        elif live.get(k):
+            want.append((k, side, off, None, None, True))
+        live[k] = now
+    assert got == sorted(want)
