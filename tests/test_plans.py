@@ -54,3 +54,29 @@ def test_offset_filter_is_pushed(spark, data_root):
 def test_top_k_is_limited_before_shuffle(spark, data_root):
     text = plan_text(pageviews.top_articles(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def _windows(text):
+    return [line for line in text.splitlines() if "Window [" in line and "windowspecdefinition" in line]
+
+
+def test_running_scan_windows_are_bucketed(spark, data_root):
+    text = plan_text(clicks.running_clicks_per_user(spark, os.path.join(data_root, "sf0.001")))
+    windows = _windows(text)
+    assert windows
+    # Every window over the click rows is partitioned by key and bucket; the only
+    # key-wide window runs over the small per-bucket totals.
+    assert all("_run_b" in w for w in windows)
+
+
+def test_asof_join_never_windows_over_events(spark, data_root):
+    text = plan_text(clicks.clicks_per_region(spark, os.path.join(data_root, "sf0.001")))
+    for w in _windows(text):
+        assert "_asof_b" in w or "_asof_at" in w, w
+    assert "clicks" not in "".join(_windows(text))
+
+
+def test_sessions_are_built_per_bucket(spark, data_root):
+    text = plan_text(music.play_sessions(spark, os.path.join(data_root, "sf0.001")))
+    merging = [line for line in text.splitlines() if "MergingSessions" in line]
+    assert merging and all("_ses_b" in line for line in merging)
