@@ -16,14 +16,6 @@ def epoch_millis_text(ts: Column | str) -> Column:
     return epoch_millis(ts).cast("string")
 
 
-def tumbling_start(ts: Column | str, seconds: int) -> Column:
-    """Start of the epoch-aligned window of ``seconds`` holding ``ts``."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(col)
-    size = F.lit(seconds * 1_000_000)
-    return F.timestamp_micros(micros - F.pmod(micros, size))
-
-
 def zoned_business_day(ts: Column | str, zone: str, start_hour: int) -> tuple[Column, Column]:
     """Bounds of the local business day holding ``ts``.
 

@@ -18,7 +18,7 @@ from ..operators.asof import asof_join
 from ..operators.fold import ordered_fold
 from ..operators.lookup import keys_frame, lookup_join
 from ..operators.sessions import insert_event, sessions
-from ..operators.sketch import SketchShape, build_sketch, estimate
+from ..operators.sketch import SketchShape, build_sketch, estimate, heavy_hitters
 from ..operators.windows import late_rows, tumbling_counts
 from ._io import table
 
@@ -198,7 +198,7 @@ def heavy_hitter_songs(spark: SparkSession, base_dir: str, share: float = 0.01,
                        delta: float = 1e-10) -> DataFrame:
     """Songs whose Count-Min estimate is at least ``share`` of all plays."""
     est = song_play_sketch(spark, base_dir, eps, delta)
-    return est.where(F.col("estimate") >= F.lit(share) * F.col("total")).select("song_id", "estimate")
+    return heavy_hitters(est, F.col("total"), share).select("song_id", "estimate")
 
 
 def genre_plays_by_region(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ..operators.intervals import interval_join, interval_outer_join
 from ..operators.joins import interval_outer_join_changes, table_join_changes
 from ..operators.running import previous_value
 from ..operators.sessions import sessions
-from ..operators.sketch import SketchShape, build_sketch, estimate
+from ..operators.sketch import SketchShape, build_sketch, estimate, heavy_hitters
 from ..operators.windows import late_rows, tumbling_counts
 from ..session import scratch_path
 from ..sources.files import avro_record_schema, read_avro, write_avro
@@ -100,7 +100,7 @@ def heavy_hitter_pages(spark: SparkSession, base_dir: str, share: float = 0.01,
     sketch = build_sketch(views, "page", shape)
     total = views.select(F.count(F.lit(1))).scalar()
     est = estimate(views, "page", sketch, shape)
-    return est.where(F.col("estimate") >= F.lit(share) * total).select("page", "estimate")
+    return heavy_hitters(est, total, share).select("page", "estimate")
 
 
 def _views_and_clicks(spark, base_dir):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import first_field, mask_ipv4, words
 from ..functions.time import epoch_millis_text
+from ..operators.lookup import state_range
 from ..operators.running import running_aggregate
 from ..operators.sketch import SketchShape, running_estimates
 from ..operators.windows import retained, tumbling_counts
@@ -137,8 +138,7 @@ SELECT q.word, c.count IS NOT NULL AS found, c.count FROM q LEFT JOIN c ON q.wor
 
 def word_count_range(spark: SparkSession, base_dir: str, low: str = "a", high: str = "f") -> DataFrame:
     """Words of the word-count table between ``low`` and ``high`` inclusive, in code-point order."""
-    counts = word_count(spark, base_dir)
-    return counts.where((F.col("word") >= F.lit(low)) & (F.col("word") <= F.lit(high)))
+    return state_range(word_count(spark, base_dir), "word", low, high)
 
 
 WORD_COUNT_RANGE_SQL = WORD_COUNT_SQL.replace(
