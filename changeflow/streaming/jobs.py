@@ -249,3 +249,40 @@ def inventory_check_stream(spark: SparkSession, orders_source: str, stock_source
         GroupStateTimeout.NoTimeout)
     writer = verdicts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
+
+
+def word_count_windowed_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                               retention: str = "1 hour", available_now: bool = True,
+                               interval: str = "10 seconds") -> StreamingQuery:
+    """Word counts per one-minute window, published as a table keyed by (word, window_start).
+
+    Late lines still count in the window of their own time while the window
+    is retained; the watermark (``retention`` behind the latest event time)
+    bounds the state, and windows older than that are no longer updated.
+    """
+    lines = read_stream(spark, source, "text_lines").withWatermark("ts", retention)
+    counts = (lines.select("ts", F.explode(words("line")).alias("word"))
+              .groupBy("word", F.window("ts", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("count"))
+              .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count"))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(table_publisher(table_path)))
+    return _trigger(writer, available_now, interval).start()
+
+
+def click_anomalies_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                           threshold: int = 3, retention: str = "10 minutes", available_now: bool = True,
+                           interval: str = "1 second") -> StreamingQuery:
+    """Users with at least ``threshold`` click records in a one-minute window, as a published table.
+
+    Each micro-batch publishes the (user, window) counts that changed and
+    reached the threshold; a count only grows, so once published a window
+    stays in the table with its latest count.
+    """
+    clicks = read_stream(spark, source, "user_clicks").withWatermark("ts", retention)
+    counts = (clicks.groupBy("user_name", F.window("ts", "1 minute").alias("w"))
+              .agg(F.count(F.lit(1)).alias("count"))
+              .where(F.col("count") >= threshold)
+              .select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count"))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(table_publisher(table_path)))
+    return _trigger(writer, available_now, interval).start()

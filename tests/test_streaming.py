@@ -193,3 +193,24 @@ def test_session_changes_stream_equals_fold(spark, data_root):
     q.awaitTermination()
     got = spark.read.parquet(os.path.join(out, "s"))
     assert same_rows(spark_rows(got), spark_rows(music.play_session_changes(spark, base)))
+
+
+def test_windowed_streams_equal_batch(spark, data_root):
+    from changeflow.plans import clicks
+    from changeflow.streaming.sinks import read_published
+
+    base = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="changeflow-win-")
+    lines_src = _as_stream_source(spark, data_root, "text_lines")
+    # A retention longer than the feed keeps every window open, so the table equals the batch result.
+    _drain(jobs.word_count_windowed_stream(spark, lines_src, os.path.join(out, "words"), os.path.join(out, "ck1"),
+                                           retention="30 days"))
+    got = read_published(spark, os.path.join(out, "words"), ["word", "window_start"])
+    assert same_rows(spark_rows(got.select("word", "window_start", "window_end", "count")),
+                     spark_rows(words.word_count_windowed(spark, base)))
+    clicks_src = _as_stream_source(spark, data_root, "user_clicks")
+    _drain(jobs.click_anomalies_stream(spark, clicks_src, os.path.join(out, "anomalies"), os.path.join(out, "ck2"),
+                                       retention="30 days"))
+    got = read_published(spark, os.path.join(out, "anomalies"), ["user_name", "window_start"])
+    assert same_rows(spark_rows(got.select("user_name", "window_start", "window_end", "count")),
+                     spark_rows(clicks.click_anomalies(spark, base)))
