@@ -105,9 +105,12 @@ def running_estimates(df: DataFrame, item: str, order: Sequence[str], shape: Ske
     ids = list(ids or order)
     keep = [c for c in keep if c not in ids and c != item]
     cells = item_cells(df.select(*dict.fromkeys(order + ids), item), item, shape,
-                       keep=list(dict.fromkeys(order + ids))).drop("_item")
+                       keep=list(dict.fromkeys(order + ids)))
+    # One integer names a sketch cell: cheaper to hash and sort than a pair.
+    cells = cells.select(*dict.fromkeys(order + ids),
+                         (F.col("row") * F.lit(shape.width) + F.col("cell")).alias("_rc"))
     bucket = bucket if bucket is not None else hour_bucket(order[0])
-    counted = running_aggregate(cells, ["row", "cell"], order, F.lit(1), "_c", agg="count",
+    counted = running_aggregate(cells, ["_rc"], order, F.lit(1), "_c", agg="count",
                                 bucket=bucket, peers=False)
     est = counted.groupBy(*ids).agg(F.min("_c").cast("long").alias(out))
     return df.select(*ids, item, *keep).join(est, on=ids, how="inner")
