@@ -42,12 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialised intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``. Only
-    when the session has none (a local run or a test) is a fresh scratch
-    folder made and registered.
+    a local session without one (a local run or a test) gets a fresh scratch
+    folder; a cluster session without one is an error, since a machine-local
+    folder would not be shared between executors.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="changeflow-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
