@@ -46,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder; a cluster session without one is an error, since a machine-local
     folder would not be shared between executors.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
     if not spark.sparkContext.master.startswith("local"):
