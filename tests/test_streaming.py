@@ -214,3 +214,53 @@ def test_windowed_streams_equal_batch(spark, data_root):
     got = read_published(spark, os.path.join(out, "anomalies"), ["user_name", "window_start"])
     assert same_rows(spark_rows(got.select("user_name", "window_start", "window_end", "count")),
                      spark_rows(clicks.click_anomalies(spark, base)))
+
+
+def test_keyed_streams_survive_restart(spark, data_root):
+    from changeflow.plans import pageviews
+    from changeflow.streaming.keyed import dedup_stream, wait_join_stream
+
+    base = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="changeflow-keyed-restart-")
+    tabs = {t: spark.read.schema(TABLES[t]).parquet(os.path.join(base, f"{t}.parquet"))
+            for t in ("page_views", "shop_orders", "shop_customers")}
+    cut = tabs["shop_orders"].approxQuantile("offset", [0.5], 0.0)[0]
+    cut_ts = tabs["shop_orders"].where(F.col("offset") <= cut).agg(F.max("ts")).first()[0]
+    parts = [F.col("ts") <= F.lit(cut_ts), F.col("ts") > F.lit(cut_ts)]
+    for i, cond in enumerate(parts):
+        for t, df in tabs.items():
+            df.where(cond).coalesce(1).write.parquet(os.path.join(root, t, f"part-{i}"))
+        views = spark.readStream.schema(TABLES["page_views"]).parquet(os.path.join(root, "page_views", "*"))
+        _drain(dedup_stream(views, "view_id", 600).writeStream.format("parquet")
+               .option("path", os.path.join(root, "out-dedup")).option("checkpointLocation", os.path.join(root, "ck1"))
+               .trigger(availableNow=True).start())
+        orders = (spark.readStream.schema(TABLES["shop_orders"]).parquet(os.path.join(root, "shop_orders", "*"))
+                  .where(F.col("state") == "CREATED").select("offset", "ts", "order_id", "customer_id"))
+        customers = spark.readStream.schema(TABLES["shop_customers"]).parquet(os.path.join(root, "shop_customers", "*"))
+        _drain(wait_join_stream(orders, customers, "customer_id", ["email"], 5.0).writeStream.format("parquet")
+               .option("path", os.path.join(root, "out-wait")).option("checkpointLocation", os.path.join(root, "ck2"))
+               .trigger(availableNow=True).start())
+    dedup = spark.read.parquet(os.path.join(root, "out-dedup"))
+    assert same_rows(spark_rows(dedup), spark_rows(pageviews.dedup_page_views(spark, base)))
+    waited = spark.read.parquet(os.path.join(root, "out-wait")).select("offset", "order_id", "customer_id", "email")
+    assert same_rows(spark_rows(waited), spark_rows(shop.orders_wait_for_customer(spark, base)))
+
+
+def test_session_changes_stream_survives_restart(spark, data_root):
+    from changeflow.plans import music
+    from changeflow.streaming.keyed import session_changes_stream
+
+    base = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="changeflow-sess-restart-")
+    plays = spark.read.schema(TABLES["play_events"]).parquet(os.path.join(base, "play_events.parquet"))
+    cut = plays.approxQuantile("offset", [0.5], 0.0)[0]
+    # Deliveries split by offset, so arrival order is offset order, as the batch fold assumes.
+    for i, cond in enumerate([F.col("offset") <= cut, F.col("offset") > cut]):
+        plays.where(cond).coalesce(1).write.parquet(os.path.join(root, "in", f"part-{i}"))
+        src = spark.readStream.schema(TABLES["play_events"]).parquet(os.path.join(root, "in", "*"))
+        # A watermark far behind keeps every session open across the restart.
+        _drain(session_changes_stream(src, "user_name", 1800, watermark="30 days").writeStream.format("parquet")
+               .option("path", os.path.join(root, "out")).option("checkpointLocation", os.path.join(root, "ck"))
+               .trigger(availableNow=True).start())
+    got = spark.read.parquet(os.path.join(root, "out"))
+    assert same_rows(spark_rows(got), spark_rows(music.play_session_changes(spark, base)))
