@@ -218,8 +218,18 @@ def session_changes_stream(events: DataFrame, key: str, gap_seconds: float, ts:
                      "plays": None, "deleted": True} for a, b in gone]
             out.append({seq: r[seq], key: k[0], "session_start": stamp(s), "session_end": stamp(e),
                         "plays": c, "deleted": False})
-        state.update((json.dumps([starts, ends, counts]),))
-        state.setTimeoutTimestamp(ends[-1] // 1000 + gap // 1000 + 1)
+        # Sessions that ended more than a gap before the watermark can no
+        # longer merge with anything; drop them so a user who never stops
+        # does not grow the state without bound.
+        mark = state.getCurrentWatermarkMs()
+        if mark and mark > 0:
+            keep = [i for i, e in enumerate(ends) if e + gap >= mark * 1000]
+            starts, ends, counts = [starts[i] for i in keep], [ends[i] for i in keep], [counts[i] for i in keep]
+        if ends:
+            state.update((json.dumps([starts, ends, counts]),))
+            state.setTimeoutTimestamp(ends[-1] // 1000 + gap // 1000 + 1)
+        else:
+            state.remove()
         yield pd.DataFrame(out)
 
     marked = events.select(key, ts, seq).withWatermark(ts, watermark or f"{int(gap_seconds)} seconds")
