@@ -286,3 +286,39 @@ def click_anomalies_stream(spark: SparkSession, source: str, table_path: str, ch
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(table_publisher(table_path)))
     return _trigger(writer, available_now, interval).start()
+
+
+def music_chart_stream(spark: SparkSession, source: str, songs: DataFrame, counts_path: str, charts_path: str,
+                       checkpoint: str, k: int = 5, available_now: bool = True,
+                       interval: str = "1 second") -> StreamingQuery:
+    """Chartable play counts per song, and after every micro-batch the top ``k`` per genre.
+
+    Plays of at least 30 seconds are joined to the static song catalog
+    (a stream-static join), counted per song in update mode and published.
+    A streaming query cannot rank, so each micro-batch ranks the published
+    counts and writes the chart snapshot under its batch id; the newest
+    snapshot is the current chart.
+    """
+    plays = read_stream(spark, source, "play_events").where(F.col("duration_ms") >= 30_000)
+    catalog = songs.select("song_id", "artist", "album", "name", F.lower("genre").alias("genre"))
+    counts = (plays.join(catalog, on="song_id", how="inner")
+              .groupBy("song_id", "artist", "album", "name", "genre").agg(F.count(F.lit(1)).alias("plays")))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, batch_id, counts_path)
+        current = read_published(batch.sparkSession, counts_path, ["song_id"])
+        w = Window.partitionBy("genre").orderBy(F.col("plays").desc(), F.col("song_id").asc())
+        chart = (current.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+                 .select("genre", F.col("rank").cast("int").alias("rank"), "song_id", "artist", "album", "name",
+                         "plays"))
+        publish_batch(chart, batch_id, charts_path)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
+    return _trigger(writer, available_now, interval).start()
+
+
+def current_chart(spark: SparkSession, charts_path: str) -> DataFrame:
+    """The newest chart snapshot written by ``music_chart_stream``."""
+    snapshots = read_changes(spark, charts_path)
+    newest = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")

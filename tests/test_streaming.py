@@ -264,3 +264,19 @@ def test_session_changes_stream_survives_restart(spark, data_root):
                .trigger(availableNow=True).start())
     got = spark.read.parquet(os.path.join(root, "out"))
     assert same_rows(spark_rows(got), spark_rows(music.play_session_changes(spark, base)))
+
+
+def test_music_chart_stream_ranks_published_counts(spark, data_root):
+    from changeflow.plans import music
+
+    base = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="changeflow-chart-")
+    plays = spark.read.schema(TABLES["play_events"]).parquet(os.path.join(base, "play_events.parquet"))
+    songs = spark.read.schema(TABLES["songs"]).parquet(os.path.join(base, "songs.parquet"))
+    cut = plays.approxQuantile("offset", [0.5], 0.0)[0]
+    for i, cond in enumerate([F.col("offset") <= cut, F.col("offset") > cut]):
+        plays.where(cond).coalesce(1).write.parquet(os.path.join(root, "in", f"part-{i}"))
+        _drain(jobs.music_chart_stream(spark, os.path.join(root, "in", "*"), songs, os.path.join(root, "counts"),
+                                       os.path.join(root, "charts"), os.path.join(root, "ck")))
+    got = jobs.current_chart(spark, os.path.join(root, "charts"))
+    assert same_rows(spark_rows(got), spark_rows(music.music_chart_by_genre(spark, base)))
