@@ -44,51 +44,44 @@ def word_count_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_published(spark, table_path, ["word"])
 
 
+def _count_step(key, batches, state):
+    """Keyed state per word: its count so far; numbers this batch's occurrences after it."""
+    import pandas as pd
+
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["ts", "offset", "position"], kind="mergesort")
+    before = state.get[0] if state.exists else 0
+    n = len(rows)
+    state.update((before + n,))
+    yield pd.DataFrame({"offset": rows["offset"].to_numpy(), "position": rows["position"].to_numpy(),
+                        "word": key[0], "count": before + pd.RangeIndex(1, n + 1).to_numpy()})
+
+
 def word_count_changelog_stream(spark: SparkSession, source: str, changelog_path: str, checkpoint: str,
                                 available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Append the running count of a word at every occurrence to a changelog output.
 
-    Each micro-batch numbers its own occurrences per word in (ts, offset,
-    position) order and adds the word's total so far, read from the counts
-    published by earlier batches. The batch's rows and its new totals are
-    written under its batch id, so a replayed batch rewrites the same
-    output. Occurrences are counted in arrival order across batches.
+    Each word's count so far is keyed state in the checkpoint's state store.
+    A micro-batch numbers its occurrences of the word in (ts, offset,
+    position) order after that count; across micro-batches occurrences are
+    counted in arrival order. The file sink commits rows and input
+    positions together, so a restart neither repeats nor loses an update.
     """
-    lines = read_stream(spark, source, "text_lines")
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        toks = batch.select("offset", "ts", F.posexplode(words("line")).alias("position", "word"))
-        spark_ = batch.sparkSession
-        totals_path = changelog_path.rstrip("/") + "_totals"
-        earlier = _published_before(spark_, totals_path, ["word"], batch_id)
-        w = Window.partitionBy("word").orderBy("ts", "offset", "position")
-        numbered = toks.withColumn("_n", F.row_number().over(w))
-        if earlier is not None:
-            numbered = numbered.join(earlier.select("word", F.col("count").alias("_before")), "word", "left")
-        else:
-            numbered = numbered.withColumn("_before", F.lit(None).cast("long"))
-        out = numbered.select("offset", F.col("position").cast("int").alias("position"), "word",
-                              (F.coalesce("_before", F.lit(0)) + F.col("_n")).cast("long").alias("count"))
-        out = out.cache()
-        publish_batch(out, batch_id, changelog_path)
-        publish_batch(out.groupBy("word").agg(F.max("count").alias("count")), batch_id, totals_path)
-        out.unpersist()
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    shipping.ensure()
+    lines = read_stream(spark, source, "text_lines")
+    toks = lines.select("offset", "ts", F.posexplode(words("line")).alias("position", "word"))
+    counted = toks.groupBy("word").applyInPandasWithState(
+        _count_step, "offset long, position int, word string, count long", "count long", "append",
+        GroupStateTimeout.NoTimeout)
+    writer = (counted.writeStream.format("parquet").option("path", changelog_path)
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
-def _published_before(spark: SparkSession, path: str, keys, batch_id: int) -> DataFrame | None:
-    import os
-
-    if not os.path.exists(path):
-        return None
-    changes = read_changes(spark, path).where(F.col("batch_id") < batch_id)
-    rest = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    return (changes.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_r"))
-            .select(*keys, "_r.*"))
-
-
 def anonymized_feed_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                            available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Write upper-cased, address-masked lines to an output feed (exactly once, file sink)."""

@@ -77,7 +77,7 @@ def test_changelog_stream_counts_in_arrival_order(spark, data_root):
         os.rename(os.path.join(stream_dir, f"stage-{i}"), os.path.join(src, f"stage-{i}"))
         _drain(jobs.word_count_changelog_stream(spark, os.path.join(src, "*"), os.path.join(out, "log"),
                                                 os.path.join(out, "ckpt")))
-    got = jobs.read_changes(spark, os.path.join(out, "log")).drop("batch_id")
+    got = spark.read.parquet(os.path.join(out, "log"))
     per_word = got.groupBy("word").agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("n"))
     assert per_word.where(F.col("m") != F.col("n")).count() == 0
     totals = words.word_count(spark, os.path.join(data_root, "sf0.001"))
