@@ -89,3 +89,12 @@ def test_wiki_edits_avro_with_rejects(spark, data_root):
     rejects = spark.read.parquet(os.path.join(out, "rejects"))
     total = spark.read.parquet(os.path.join(base, "raw_records.parquet")).where(F.col("topic") == "wiki-feed").count()
     assert back.count() + rejects.count() == total
+
+
+def test_command_line_lists_and_runs(spark, data_root, capsys):
+    from changeflow.__main__ import jobs, main
+
+    registry = jobs()
+    assert "clicks_per_region" in registry and "order_workflow" in registry
+    main(["list"])
+    assert "clicks_per_region:" in capsys.readouterr().out
