@@ -255,3 +255,27 @@ def test_table_join_changes_matches_model(spark, left, right):
             want.append((k, side, off, None, None, True))
         live[k] = now
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 60)), max_size=10),
+       right=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 60)), max_size=10))
+def test_outer_interval_join_changes_matches_model(spark, left, right):
+    from changeflow.operators.joins import interval_outer_join_changes
+
+    lf = spark.createDataFrame([(k, ts(s), i) for i, (k, s) in enumerate(left)], "k string, lt timestamp, li long")
+    rf = spark.createDataFrame([(k, ts(s), 100 + i) for i, (k, s) in enumerate(right)], "k string, rt timestamp, ri long")
+    out = interval_outer_join_changes(lf, rf, ["k"], "lt", "rt", 5, "li", "ri").collect()
+    got = Counter((r["kind"], r["li"], r["ri"]) for r in out)
+    # Arrival order: by time, the left side first at equal times.
+    arrivals = sorted([(s, 0, i, k) for i, (k, s) in enumerate(left)] + [(s, 1, 100 + j, k) for j, (k, s) in enumerate(right)])
+    seen, want = [], Counter()
+    for s, side, rid, k in arrivals:
+        partners = [(s2, side2, rid2) for s2, side2, rid2, k2 in seen if k2 == k and side2 != side and abs(s2 - s) <= 5]
+        if partners:
+            for _, _, p in partners:
+                want[("pair", rid, p) if side == 0 else ("pair", p, rid)] += 1
+        else:
+            want[("left_only", rid, None) if side == 0 else ("right_only", None, rid)] += 1
+        seen.append((s, side, rid, k))
+    assert got == want
