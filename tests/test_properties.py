@@ -279,3 +279,25 @@ def test_outer_interval_join_changes_matches_model(spark, left, right):
             want[("left_only", rid, None) if side == 0 else ("right_only", None, rid)] += 1
         seen.append((s, side, rid, k))
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["p1", "p2", "p3"]), st.integers(0, 7200),
+                               st.sampled_from(["s1", "s2"]), st.integers(-3, 9)), max_size=15))
+def test_regroup_sum_changes_matches_model(spark, rows):
+    from changeflow.operators.changelog import regroup_sum_changes
+
+    df = spark.createDataFrame([(i, ts(s), k, g, v, False) for i, (k, s, g, v) in enumerate(rows)],
+                               "offset long, ts timestamp, k string, g string, v long, deleted boolean")
+    got = sorted((r["offset"], r["_side"], r["g"], r["total"]) for r in
+                 regroup_sum_changes(df, "k", "g", "v", emit_unchanged=True).collect())
+    want, current, totals = [], {}, Counter()
+    for s, i, k, g, v in sorted((s, i, k, g, v) for i, (k, s, g, v) in enumerate(rows)):
+        old = current.get(k)
+        if old is not None:
+            totals[old[0]] -= old[1]
+            want.append((i, 0, old[0], totals[old[0]]))
+        totals[g] += v
+        want.append((i, 1, g, totals[g]))
+        current[k] = (g, v)
+    assert got == sorted(want)
