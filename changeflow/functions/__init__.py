@@ -1,0 +1 @@
+"""Column expressions used by the operators and jobs (all built-in Spark expressions)."""

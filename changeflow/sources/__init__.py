@@ -1,0 +1 @@
+"""Schemas, readers, decoders and file formats for the feeds and tables."""
