@@ -1,18 +1,30 @@
-"""Make the package's Python functions runnable on executors that do not have it installed.
+"""Make the package importable on executors that do not have it installed.
 
-Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` are
-pickled; registering the package for pickling by value sends their code
-along instead of a reference to an importable module.
+Functions handed to ``mapInPandas``, ``mapInArrow`` and the like are pickled
+by reference, so the Python workers import this package. The package is sent
+along once per Spark application, the way Spark ships any Python dependency;
+workers then keep what a module caches between tasks.
 """
 
-import sys
+import os
+import tempfile
+import zipfile
+from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import SparkContext
 
-_PACKAGE = __name__.split(".")[0]
+_PACKAGE = Path(__file__).resolve().parent
+_sent: set[str] = set()
 
 
 def ensure() -> None:
-    """Register the package for pickling by value (idempotent)."""
-    if _PACKAGE not in cloudpickle.list_registry_pickle_by_value():
-        cloudpickle.register_pickle_by_value(sys.modules[_PACKAGE])
+    """Send the package to the executors of the running application (idempotent)."""
+    context = SparkContext.getOrCreate()
+    if context.applicationId in _sent:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{_PACKAGE.name}-"), f"{_PACKAGE.name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            out.write(source, source.relative_to(_PACKAGE.parent))
+    context.addPyFile(archive)
+    _sent.add(context.applicationId)
