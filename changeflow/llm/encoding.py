@@ -15,8 +15,9 @@ import re
 import numpy as np
 
 #: Characters of distinct pieces kept per task before the table starts afresh.
-CACHE_CHARS = 6_000_000
+CACHE_CHARS = 16_000_000
 _LOOSE_SPACE = re.compile(r" (?!\S)")
+_SPACE = re.compile(r"\s")
 _CUT = re.compile(r"(?= \S)")
 _open: dict[str, "Encoder"] = {}
 
@@ -36,6 +37,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if max(self.vocabulary.values()) < 1 << 16 else "<u4")
+        self.line_feed = self.vocabulary.get("Ċ")  # U+010A stands for it in byte-level vocabularies
         self.known: dict[str, bytes] = {}
         self.size = 0
 
@@ -54,16 +56,27 @@ class Encoder:
         try:
             return b"".join(map(self.known.__getitem__, pieces))
         except KeyError:
-            self._learn(set(pieces) - self.known.keys(), set(pieces))
+            self._learn(set(pieces))
             return b"".join(map(self.known.__getitem__, pieces))
 
-    def _learn(self, new: set[str], needed: set[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
+        new = [p for p in pieces if p not in self.known]
         if self.size + sum(map(len, new)) > CACHE_CHARS:
             self.known.clear()
-            new, self.size = needed, 0
-        new = list(new)
+            new, self.size = list(pieces), 0
         self.size += sum(map(len, new))
         whole = [p[1:] if p[:1] == "\0" else " " + p for p in new]
+        plain = [k for k, p in enumerate(new) if not _SPACE.search(p)]
+        if self.line_feed is not None and len(plain) > 1:
+            # words on lines of their own, in one call; a line feed before a word is always one id
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join([whole[k] for k in plain])], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(ids == self.line_feed)
+            if len(ends) == len(plain) - 1:
+                packed, w = ids.tobytes(), self.dtype.itemsize
+                starts, ends = [0, *((ends + 1) * w).tolist()], [*(ends * w).tolist(), len(packed)]
+                self.known.update(zip([new[k] for k in plain], [packed[i:j] for i, j in zip(starts, ends, strict=True)], strict=True))
+                rest = [k for k, p in enumerate(new) if p not in self.known]
+                new, whole = [new[k] for k in rest], [whole[k] for k in rest]
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, self.dtype).tobytes()
 
