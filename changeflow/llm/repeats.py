@@ -82,7 +82,17 @@ def pack_keys(batch: int, step: int, keys: np.ndarray, spans: int) -> pa.Table:
     bounds = span_bounds(keys, spans)
     full = np.flatnonzero(np.diff(bounds))
     return pa.table({"batch": np.full(len(full), batch, np.int64), "step": np.full(len(full), step, np.int32), "span": full.astype(np.int32),
-                     "keys": pa.array([keys[bounds[k]:bounds[k + 1]].tobytes() for k in full], pa.binary())})
+                     "keys": pa.array([squeeze(keys[bounds[k]:bounds[k + 1]]) for k in full], pa.binary())})
+
+
+def squeeze(keys: np.ndarray) -> bytes:
+    """Sorted keys as their steps, byte by byte: the first bytes of all steps are zeros, which compress away."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unsqueeze(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
 
 
 def span_bounds(keys: np.ndarray, spans: int) -> np.ndarray:
@@ -98,7 +108,7 @@ def find_repeated(keys: DataFrame, spans: int) -> DataFrame:
         family, runs = RunFamily(), []
         for rows in batches:
             for row in rows.to_pylist():
-                run = np.frombuffer(row.pop("keys"), np.uint64)
+                run = unsqueeze(row.pop("keys"))
                 family.add(run)
                 runs.append((row, run))
         for row, run in runs:
