@@ -60,6 +60,14 @@ class Encoder:
             return b"".join(map(self.known.__getitem__, pieces))
 
     def _learn(self, pieces: set[str]) -> None:
+        """Add what is new of a text's pieces: plain words first, then what consists of them."""
+        made = {p: parts for p in pieces if p not in self.known and (parts := _parts(p))}
+        self._encode({q for parts in made.values() for q in parts} | (pieces - made.keys()))
+        for piece, parts in made.items():
+            self.known[piece] = b"".join([self.known[q] for q in parts])
+            self.size += len(piece)
+
+    def _encode(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self.known]
         if self.size + sum(map(len, new)) > CACHE_CHARS:
             self.known.clear()
@@ -81,6 +89,16 @@ class Encoder:
             self.known[piece] = np.array(found.ids, self.dtype).tobytes()
 
 
+def _parts(piece: str) -> tuple[str, ...] | None:
+    """Cut a piece where no id can reach across: around a single line feed, and between letters and a last sign."""
+    left, feed, right = piece.partition("\n")
+    if feed and left.strip("\0") and right and not _SPACE.search(left + right):
+        return left, "\0\n", "\0" + right
+    if piece[-1:] in {*".,;:!?"} and piece[:-1].strip("\0").isalpha():
+        return piece[:-1], "\0" + piece[-1]
+    return None
+
+
 def encoder(path: str) -> Encoder:
     """This process's encoder for a tokenizer file."""
     if path not in _open:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow import shipping
-from changeflow.llm.hashing import shingle_hashes, text_buffer
+from changeflow.llm.hashing import bounded, shingle_hashes, text_buffer
 
 #: Hashes of a sketch keep 48 bits, six bytes each.
 BITS = 48
@@ -86,7 +86,7 @@ def add_fingerprints(df: DataFrame, texts: dict[str, str], alike: dict[str, tupl
     inner = {c: n for n, c in names.items()}
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in bounded(whole, *(n for n in names if n[0] == "t"))):
             columns = {c: batch[inner[c]].fill_null("") for c in dict.fromkeys(texts.values())}
             coded = pa.concat_arrays(list(columns.values())).dictionary_encode()  # a text in several columns counts once
             grams, bounds = shingle_hashes(*text_buffer(coded.dictionary), words)

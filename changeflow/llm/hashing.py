@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(6364136223846793005)
@@ -34,6 +35,18 @@ def text_buffer(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def bounded(batch: pa.RecordBatch | pa.Array, *texts: str, size: int = 2 << 20):
+    """Slices of a batch (or of a string array) whose texts have about ``size`` bytes each, since hashing needs many times that."""
+    ends = np.zeros(len(batch) + 1, np.int64)
+    for column in [batch[t] for t in texts] or [batch]:
+        ends[1:] += np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(False))
+    lo = 0
+    while lo < len(batch):
+        hi = min(len(batch), max(lo + 1, int(np.searchsorted(ends, ends[lo] + size))))
+        yield batch.slice(lo, hi - lo)
+        lo = hi
+
+
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE to the powers 0..n, and their inverses modulo 2**64."""
     if len(_powers.get("up", ())) <= n:

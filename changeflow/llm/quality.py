@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import shipping
-from changeflow.llm.hashing import shingle_hashes, text_buffer
+from changeflow.llm.hashing import bounded, shingle_hashes, text_buffer
 
 #: Labelled documents to learn from, and words that get a weight, at most.
 LABELLED = 40_000
@@ -77,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
 
     def count(batches):
         sums = np.zeros((WORDS + 1, 3), np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in bounded(whole, "text")):
             for own, mark in zip(features(batch["text"])[0], marks(batch), strict=True):
                 sums[own] += mark
                 sums[-1] += mark
@@ -95,7 +95,7 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
     model = Model(np.maximum(words, 0), np.zeros(0))
 
     def describe(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in bounded(whole, "text")):
             rows = np.column_stack([model.evidence(batch["text"]), marks(batch)[:, 1:]]).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["row"])
 
@@ -133,7 +133,8 @@ def score_documents(docs: DataFrame, model: Model, host: Column | str = "source"
 
     @F.arrow_udf("struct<junk: double, toxic: double>")
     def log_odds(texts: pa.Array) -> pa.Array:
-        odds = Model(*shared.value).log_odds(texts)
+        model = Model(*shared.value)
+        odds = np.concatenate([model.log_odds(part) for part in bounded(texts)] or [np.zeros((0, len(HEADS)))])
         return pa.StructArray.from_arrays([pa.array(odds[:, 0]), pa.array(odds[:, 1])], ["junk", "toxic"])
 
     as_column = lambda c: F.col(c) if isinstance(c, str) else c

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from changeflow import shipping
 
 #: Characters of a chunk; longer texts are cut. Characters of distinct words kept per task.
-CHUNK, CACHE_CHARS = 1 << 15, 6_000_000
+CHUNK, CACHE_CHARS = 1 << 15, 12_000_000
 #: What a character without a piece costs below the least score, as in the sentencepiece library.
 UNKNOWN = 10.0
 _WORD = re.compile(r"(?<=[^ ])(?= )")
@@ -50,7 +50,15 @@ class Pieces:
         self.reach = max(map(len, self.scores))
         self.unknown = min(self.scores.values()) - UNKNOWN
         self.splits = not any(_WORD.search(t) for t in self.scores)  # no piece goes on past the end of a word
-        self.back = {v: k for k, v in self.bytes.items()}
+        self.far: dict[str, int] = {}  # the longest piece for its first two characters
+        for t in self.scores:
+            self.far[t[:2]] = max(len(t), self.far.get(t[:2], 1))
+        self.table = [b""] * model.get_piece_size()
+        for i, t in self.text.items():
+            self.table[i] = t.encode()
+        for b, i in self.bytes.items():
+            self.table[i] = bytes((b,))
+        self.spaced: dict[str, bytes] = {}  # ids of words by their text after the space
         self.known: dict[str, tuple[float, bytes]] = {}
         self.size = 0
 
@@ -70,10 +78,10 @@ class Pieces:
         if text in self.known:
             return self.known[text]
         best, last = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
-        scores, reach = self.scores, self.reach
+        scores, far = self.scores, self.far
         for p in range(len(text)):
             at = best[p]
-            for q in range(p + 1, min(p + reach, len(text)) + 1):
+            for q in range(p + 1, min(p + far.get(text[p:p + 2], 1), len(text)) + 1):
                 score = scores.get(text[p:q])
                 if score is None:
                     if q > p + 1:
@@ -88,6 +96,7 @@ class Pieces:
             q = last[q]
         if self.size > CACHE_CHARS:
             self.known.clear()
+            self.spaced.clear()
             self.size = 0
         self.size += len(text)
         self.known[text] = found = best[-1], np.array(ids, "<u4").tobytes()
@@ -97,11 +106,16 @@ class Pieces:
         return [w for w in _WORD.split(text) if w] if self.splits else [text]
 
     def encode(self, text: str) -> bytes:
+        if self.splits and text[:1] == " " and text[-1:] != " " and "  " not in text:
+            words = text[1:].split(" ")
+            for w in {*words}:
+                if w not in self.spaced:
+                    self.spaced[w] = self.word(" " + w)[1]
+            return b"".join(map(self.spaced.get, words))
         return b"".join([self.word(w)[1] for w in self.words(text)])
 
     def decode(self, ids: np.ndarray) -> str:
-        out = b"".join([bytes((self.back[i],)) if i in self.back else self.text[i].encode() for i in ids.tolist()])
-        return out.decode("utf-8", "replace")[1:]
+        return b"".join(map(self.table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
     def transfer(self, text: str, n: int) -> np.ndarray:
         """The chunk's matrix: ``text`` is the chunk of ``n`` characters with what pieces can reach after it."""
