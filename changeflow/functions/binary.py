@@ -17,5 +17,6 @@ def be_int64(value: Column | str) -> Column:
 
 
 def utf8(value: Column | str) -> Column:
+    """Text of a binary value, null where the bytes are not valid UTF-8."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.decode(col, "UTF-8")
+    return F.try_validate_utf8(col.cast("string"))

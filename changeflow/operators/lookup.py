@@ -7,28 +7,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension that is copied to every task instead of being shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join a feed to a dimension.
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows of the (already projected) dimension,
-    so the check itself stays cheap on a large table.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a feed to a dimension, broadcasting the dimension only when it is proven small.
-
-    Beyond ``max_rows`` the join is left to the planner (a shuffle join, with
-    adaptive execution free to convert or split it at run time).
+    Spark picks the join from the bytes it measures: a dimension below its
+    broadcast threshold is copied to every task, a greater one is shuffled.
     """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return df.join(side, on=on if not isinstance(on, (list, tuple)) else list(on), how=how)
+    return df.join(dim, on=on if not isinstance(on, (list, tuple)) else list(on), how=how)
 
 
 def keys_frame(spark: SparkSession, values: Iterable, name: str, kind: str) -> DataFrame:

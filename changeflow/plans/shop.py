@@ -42,6 +42,10 @@ def _customers(spark, base_dir) -> DataFrame:
     return table(spark, base_dir, "shop_customers")
 
 
+# Values are added as decimals, so a sum at a limit does not depend on rounding.
+MONEY = "decimal(28,10)"
+
+
 def _order_value() -> F.Column:
     return F.col("quantity") * F.col("price")
 
@@ -85,7 +89,7 @@ def _fraud_verdicts(spark: SparkSession, base_dir: str, limit: float = FRAUD_LIM
                     gap_seconds: int = FRAUD_GAP_SECONDS) -> DataFrame:
     """Fraud verdicts with the time of the judged order row."""
     orders = (created_orders(spark, base_dir).where(F.col("customer_id").isNotNull())
-              .select("offset", "ts", "order_id", "customer_id", _order_value().alias("value")))
+              .select("offset", "ts", "order_id", "customer_id", _order_value().cast(MONEY).alias("value")))
     sess = sessions(orders.select("customer_id", "ts"), ["customer_id"], gap_seconds)
     placed = assign_sessions(orders, sess, ["customer_id"])
     run = running_aggregate(placed, ["customer_id", "session_start"], ["ts", "offset"], "value", "total",
@@ -96,7 +100,7 @@ def _fraud_verdicts(spark: SparkSession, base_dir: str, limit: float = FRAUD_LIM
 
 
 FRAUD_CHECK_SQL = """
-WITH o AS (SELECT DISTINCT "offset", ts, order_id, customer_id, quantity * price AS value
+WITH o AS (SELECT DISTINCT "offset", ts, order_id, customer_id, (quantity * price)::DECIMAL(28,10) AS value
            FROM shop_orders WHERE state = 'CREATED' AND customer_id IS NOT NULL),
 g AS (SELECT *, lag(ts) OVER (PARTITION BY customer_id ORDER BY ts, "offset") AS pts FROM o),
 s AS (SELECT *, sum(CASE WHEN pts IS NULL OR ts - pts > INTERVAL 1 hour THEN 1 ELSE 0 END)
@@ -434,7 +438,7 @@ def customer_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CUSTOMER_ORDER_VALUE_SQL = """
-WITH o AS (SELECT DISTINCT "offset", order_id, customer_id, quantity * price AS value
+WITH o AS (SELECT DISTINCT "offset", order_id, customer_id, (quantity * price)::DECIMAL(28,10) AS value
            FROM shop_orders WHERE state = 'CREATED' AND customer_id IS NOT NULL),
 c AS (SELECT customer_id, level FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ts DESC, "offset" DESC) AS rn FROM shop_customers)

@@ -75,20 +75,22 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     A line whose fields do not parse into the schema, or that leaves a
     ``required`` column empty, is a reject. Rejects keep the raw line (null
     when the parser could not keep it) and the first column as far as it
-    parsed, so a bad line neither stops the job nor vanishes. An empty quoted
-    field stays an empty string.
+    parsed, so a bad line neither stops the job nor vanishes. Text columns are
+    never null: an empty field is an empty string, quoted or not. A quote
+    inside a quoted field is doubled.
     """
     corrupt = "_corrupt_record"
     full = StructType(list(schema.fields)).add(corrupt, StringType())
     raw = (spark.read.schema(full).option("header", "false").option("sep", sep)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
-           .option("emptyValue", "").option("enforceSchema", "true")
+           .option("emptyValue", "").option("escape", '"').option("enforceSchema", "true")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .csv(path))
     ok = F.col(corrupt).isNull()
     for name in required:
         ok = ok & F.col(name).isNotNull()
-    good = raw.where(ok).drop(corrupt)
+    texts = {f.name: F.coalesce(F.col(f"`{f.name}`"), F.lit("")) for f in schema.fields if isinstance(f.dataType, StringType)}
+    good = raw.where(ok).drop(corrupt).withColumns(texts)
     # The first column stays in the rejects' projection: Spark does not scan
     # raw text for the corrupt-record column alone.
     bad = raw.where(~ok).select(F.col(corrupt).alias("line"), F.col(schema.fields[0].name))
@@ -98,7 +100,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write headerless delimited text, quoting fields that hold the separator or a quote."""
     (df.write.mode(mode).option("header", "false").option("sep", sep).option("quoteAll", "false")
-     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
+     .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 

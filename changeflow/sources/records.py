@@ -58,25 +58,30 @@ def decode_colour_votes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def decode_bank_transactions(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bank transactions as ``(offset, account, amount, time)``.
 
-    The account is the record key. A value that is not a JSON object, or
-    whose ``time`` is not an ISO-8601 instant, is rejected. ``amount`` counts
+    The account is the record key. A key that is not UTF-8, a value that is
+    not a JSON object, and one whose ``time`` is not an ISO-8601 instant that
+    exists are rejected. ``amount`` counts
     as: an integer as is, a fractional number truncated toward zero, text
-    holding an integer parsed, anything else (null, absent, other text) 0.
+    holding an integer parsed, anything else (null, absent, other text, a
+    number beyond 64 bits) 0.
     """
     rows = topic(records, "bank-transactions").select(
         "offset", "key", "value", F.try_parse_json(utf8("value")).alias("_j"))
     is_obj = F.coalesce(_json_kind(F.col("_j")) == "OBJECT", F.lit(False))
     time_text = F.try_variant_get(F.col("_j"), "$.time", "string")
-    time_ok = F.coalesce(time_text.rlike(ISO_INSTANT), F.lit(False))
+    time = F.when(time_text.rlike(ISO_INSTANT), F.try_to_timestamp(time_text))
+    key_ok = F.col("key").isNull() | utf8("key").isNotNull()
     amount_v = F.try_variant_get(F.col("_j"), "$.amount", "variant")
     kind = _json_kind(amount_v)
-    amount = (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"),
-                     F.try_variant_get(amount_v, "$", "double").cast("long"))
+    amount = (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(amount_v, "$", "long"))
+              .when(kind.isin("DECIMAL", "DOUBLE", "FLOAT"),
+                    F.coalesce(F.try_variant_get(amount_v, "$", "decimal(38,10)").try_cast("long"),
+                               F.try_variant_get(amount_v, "$", "double").try_cast("long")))
               .when(kind == "STRING", F.try_variant_get(amount_v, "$", "string").try_cast("long")))
-    parsed = rows.withColumn("_ok", is_obj & time_ok)
+    parsed = rows.withColumn("_ok", is_obj & time.isNotNull() & key_ok)
     good = parsed.where("_ok").select(
         "offset", utf8("key").alias("account"), F.coalesce(amount, F.lit(0)).cast("long").alias("amount"),
-        F.to_timestamp(time_text).alias("time"))
+        time.alias("time"))
     bad = parsed.where(~F.col("_ok")).select("offset", "value")
     return good, bad
 

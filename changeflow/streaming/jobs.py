@@ -120,24 +120,27 @@ def bank_balance_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def order_details_verdict_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                                  available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
-    """Write order-details verdicts of created orders to a validations feed.
+    """Publish order-details verdicts of created orders as a table keyed by ``offset``.
 
-    The file sink commits verdict files and input positions in one log
-    entry, so a restart neither loses nor repeats a verdict. Copies of a
-    record within the watermark-free feed are removed per micro-batch and
-    against earlier batches by ``dropDuplicates`` on the offset.
+    A verdict depends on its order alone, so no state is kept and an order
+    counts however late it arrives. A copy of an order publishes the same
+    verdict under the same key. Read it with ``order_details_verdict_table``.
     """
     orders = read_stream(spark, source, "shop_orders").where(F.col("state") == "CREATED")
     ok = (F.col("customer_id").isNotNull() & F.col("product").isNotNull()
           & (F.col("quantity") >= 0) & (F.col("price") >= 0))
-    verdicts = (orders.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["offset"])
-                .select("offset", "order_id", F.lit("ORDER_DETAILS_CHECK").alias("check_type"),
-                        F.when(ok, "PASS").otherwise("FAIL").alias("result")))
-    writer = (verdicts.writeStream.format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint))
+    verdicts = orders.select("offset", "order_id", F.lit("ORDER_DETAILS_CHECK").alias("check_type"),
+                             F.when(ok, "PASS").otherwise("FAIL").alias("result"))
+    writer = (verdicts.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(table_publisher(out_path, lambda batch, _: batch.dropDuplicates(["offset"]))))
     return _trigger(writer, available_now, interval).start()
 
 
+def order_details_verdict_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """One verdict per order row published by ``order_details_verdict_stream``."""
+    return read_published(spark, out_path, ["offset"])
+
+
 def hourly_plays_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                         grace: str = "30 minutes", available_now: bool = True,
                         interval: str = "10 seconds") -> StreamingQuery:

@@ -6,7 +6,8 @@ values of the keys it changed; the current table is the last row per key by
 batch. Every write attempt of a batch goes to a new folder of its own
 (``batch_id=N/attempt=<id>``) and nothing is ever overwritten or deleted. A
 batch replayed after a failure writes the same rows again under another
-attempt, and readers take exactly one committed attempt per batch. Together
+attempt. A complete attempt is then named in ``<table>_commits``; readers take
+exactly one attempt per batch from there and never see a half-written one. Together
 with the query checkpoint this gives exactly-once results.
 """
 
@@ -23,19 +24,29 @@ BATCH = "batch_id"
 ATTEMPT = "attempt"
 
 
-def batch_partition(path: str, batch_id: int) -> str:
-    # A leading letter keeps the attempt id a string when partitions are inferred.
-    return os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}=a{uuid.uuid4().hex}")
+COMMITS = f"{BATCH} long, {ATTEMPT} string"
+
+
+def batch_partition(path: str, batch_id: int, attempt: str) -> str:
+    return os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={attempt}")
+
+
+def commits_path(path: str) -> str:
+    return path.rstrip("/") + "_commits"
 
 
 def publish_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch's updates to a new attempt folder of its batch partition."""
-    batch.write.mode("errorifexists").parquet(batch_partition(path, batch_id))
+    attempt = f"a{uuid.uuid4().hex}"  # a leading letter keeps it a string when partitions are inferred
+    batch.write.mode("errorifexists").parquet(batch_partition(path, batch_id, attempt))
+    done = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMITS)
+    done.coalesce(1).write.mode("append").parquet(commits_path(path))
 
 
-def _one_attempt_per_batch(changes: DataFrame) -> DataFrame:
+def _one_attempt_per_batch(changes: DataFrame, path: str) -> DataFrame:
     """Keep the rows of one committed attempt per batch (the smallest attempt id)."""
-    chosen = changes.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    commits = changes.sparkSession.read.schema(COMMITS).parquet(commits_path(path))
+    chosen = commits.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
     return changes.join(chosen, on=[BATCH, ATTEMPT], how="left_semi").drop(ATTEMPT)
 
 
@@ -51,7 +62,7 @@ def table_publisher(path: str, transform: Callable[[DataFrame, int], DataFrame]
 
 def read_published(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current rows of a published table: the last update per key across batches."""
-    changes = _one_attempt_per_batch(spark.read.parquet(path))
+    changes = _one_attempt_per_batch(spark.read.parquet(path), path)
     rest = [c for c in changes.columns if c not in (*keys, BATCH)]
     return (changes.groupBy(*keys)
             .agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_row"))
@@ -60,7 +71,7 @@ def read_published(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
     """Every published update with the batch that produced it."""
-    return _one_attempt_per_batch(spark.read.parquet(path))
+    return _one_attempt_per_batch(spark.read.parquet(path), path)
 
 
 def write_routed(df: DataFrame, path: str, route: str, mode: str = "append") -> None:

@@ -29,16 +29,13 @@ def rows(df, *cols):
 
 
 def test_clicks_per_region_uses_region_at_click_time(spark, tables):
-    # Regions arrive first, alice moves from asia to europe before her last click.
-    profiles = [(i, at(i), u, r, None, False) for i, (u, r) in enumerate(
-        [("alice", "asia"), ("bob", "americas"), ("chao", "asia"), ("dave", "europe"),
-         ("alice", "europe"), ("eve", "americas"), ("fang", "asia")])]
-    click_rows = [(100 + i, at(100 + i), u, c) for i, (u, c) in enumerate(
-        [("alice", 13), ("bob", 4), ("chao", 25), ("bob", 19), ("dave", 56), ("eve", 78),
-         ("alice", 40), ("fang", 99)])]
+    # One user clicks in the north, moves south and clicks again; the other stays.
+    profiles = [(1, at(10), "u-move", "north", None, False), (2, at(10), "u-stay", "north", None, False),
+                (3, at(50), "u-move", "south", None, False)]
+    click_rows = [(10, at(20), "u-move", 3), (11, at(50), "u-move", 500), (12, at(60), "u-stay", 20), (13, at(49), "u-move", 1)]
     folder = tables(user_profiles=profiles, user_clicks=click_rows)
     got = rows(clicks.clicks_per_region(spark, folder), "region", "clicks")
-    assert got == [("americas", 101), ("asia", 124), ("europe", 109)]
+    assert got == [("north", 24), ("south", 500)]
 
 
 def test_asof_sees_tombstone_and_misses(spark, tables):
@@ -78,33 +75,32 @@ def test_running_sum_of_odd_numbers(spark, tables):
 
 
 def test_word_count_unicode(spark, tables):
-    lines = [(1, at(1), "Hello Kafka Streams"), (2, at(2), "All streams lead to Kafka"),
-             (3, at(3), "Join Kafka Summit"), (4, at(4), "И теперь пошли русские слова"),
+    lines = [(1, at(1), "Otter, heron"), (2, at(2), "An OTTER swims"),
+             (3, at(3), "otter!"), (4, at(4), "Выдра и рыба"),
              (5, at(5), None), (6, at(6), "  ...  "), (7, at(7), "ΟΔΟΣ über_alles 42")]
     folder = tables(text_lines=lines)
     counts = dict(rows(words.word_count(spark, folder), "word", "count"))
-    assert counts["kafka"] == 3 and counts["streams"] == 2 and counts["и"] == 1
+    assert counts["otter"] == 3 and counts["heron"] == 1 and counts["выдра"] == 1
     assert counts["οδος"] == 1 and counts["über_alles"] == 1 and counts["42"] == 1
-    assert sum(counts.values()) == 3 + 5 + 3 + 5 + 3
+    assert sum(counts.values()) == 2 + 3 + 1 + 3 + 3
     changes = rows(words.word_count_changelog(spark, folder), "offset", "position", "word", "count")
-    kafka = [c for o, p, w, c in changes if w == "kafka"]
-    assert kafka == [1, 2, 3]
+    assert [c for o, p, w, c in changes if w == "otter"] == [1, 2, 3]
 
 
 def test_anonymize_masks_last_octet(spark, tables):
-    lines = [(1, at(1), "Hello, 1.2.3.4!"), (2, at(2), "foo 192.168.1.55 bar"),
-             (3, at(3), "999.1.2.3 and 1.2.3.4567"), (4, at(4), None)]
+    lines = [(1, at(1), "from 203.0.113.7;"), (2, at(2), "198.51.100.20 up"),
+             (3, at(3), "700.8.9.10 or 203.0.113.2468"), (4, at(4), None)]
     folder = tables(text_lines=lines)
     got = dict(rows(words.anonymize_text(spark, folder), "offset", "line"))
-    assert got == {1: "HELLO, 1.2.3.XXX!", 2: "FOO 192.168.1.XXX BAR", 3: "999.1.2.XXX AND 1.2.3.XXX7", 4: None}
+    assert got == {1: "FROM 203.0.113.XXX;", 2: "198.51.100.XXX UP", 3: "700.8.9.XXX OR 203.0.113.XXX8", 4: None}
 
 
 def test_first_word_counts(spark, tables):
-    lines = [(1, at(1), "Hello World"), (2, at(2), "Hello Kafka Streams"), (3, at(3), "All streams lead"),
-             (4, at(4), " leading"), (5, at(5), "single")]
+    lines = [(1, at(1), "north gate open"), (2, at(2), "south gate"), (3, at(3), "north"),
+             (4, at(4), " gate"), (5, at(5), "North gate")]
     folder = tables(text_lines=lines)
     got = rows(words.reprocess_first_word_count(spark, folder), "first_word", "lines")
-    assert got == [("", 1), ("All", 1), ("Hello", 2), ("single", 1)]
+    assert got == [("", 1), ("North", 1), ("north", 2), ("south", 1)]
 
 
 def test_dedup_extends_suppression(spark, tables):
@@ -152,11 +148,12 @@ def test_inventory_reserves_only_on_pass(spark, tables):
 
 
 def test_fraud_running_session_total(spark, tables):
-    data = [(0, 3, 5), (0, 1, 75), (1, 1, 75), (1, 1, 75), (1, 50, 75), (2, 10, 100), (2, 10, 100), (2, 1, 5)]
+    # Customer 8 reaches the limit exactly, by amounts that doubles cannot hold; customer 9 stays a cent below.
+    data = [(8, 1, 1999.7), (9, 1, 1999.7), (8, 1, 0.1), (9, 1, 0.29), (8, 2, 0.1), (8, 1, 0.0)]
     orders = [_order(i, f"o{i}", c, "JUMPERS", q, float(p), at(minutes=i)) for i, (c, q, p) in enumerate(data)]
     folder = tables(shop_orders=orders)
     got = rows(shop.fraud_check(spark, folder), "offset", "result")
-    assert [r for _, r in got] == ["PASS", "PASS", "PASS", "PASS", "FAIL", "PASS", "FAIL", "FAIL"]
+    assert [r for _, r in got] == ["PASS", "PASS", "PASS", "PASS", "FAIL", "FAIL"]
 
 
 def test_order_workflow_combines_checks(spark, tables):
@@ -239,12 +236,12 @@ def test_outer_interval_join_keeps_lonely_rows(spark, tables):
 
 
 def test_favourite_colour_keeps_last_valid_vote(spark, tables):
-    votes = [b"alice,red", b"bob,green", b"alice,pink", b"carol,", b"dave", b"Bob,BLUE", b"eve,blue,extra", b",red"]
+    votes = [b"alice,red", b"bob,green", b"alice,pink", b"carol,", b"dave", b"Bob,BLUE", b"eve,blue,extra", b",red", b"\xff,red"]
     raw = [(i, at(i), "colour-votes", None, v) for i, v in enumerate(votes)]
     folder = tables(raw_records=raw)
     got = rows(records.favourite_colour(spark, folder), "colour", "users")
     assert got == [("blue", 2), ("red", 2)]
-    assert rows(records.colour_vote_rejects(spark, folder), "offset") == [(3,), (4,)]
+    assert rows(records.colour_vote_rejects(spark, folder), "offset") == [(3,), (4,), (8,)]
 
 
 def test_bank_balance_amount_rules(spark, tables):
@@ -256,19 +253,23 @@ def test_bank_balance_amount_rules(spark, tables):
               b'{"name":"a","amount":null,"time":"2026-03-01T00:00:08Z"}',
               b'{"name":"a","amount":5}',
               b'{"name":"a","amount":5,"time":"yesterday"}',
-              b'{"name":"a","amo']
+              b'{"name":"a","amo',
+              b'{"name":"a","amount":9007199254740993,"time":"2026-03-01T00:00:01Z"}',
+              b'{"name":"a","amount":1e30,"time":"2026-03-01T00:00:02Z"}',
+              b'{"name":"a","amount":5,"time":"2026-13-45T00:00:00Z"}',
+              b'\xff\xfe']
     raw = [(i, at(i), "bank-transactions", b"a", v) for i, v in enumerate(values)]
     folder = tables(raw_records=raw)
     got = records.bank_balance(spark, folder).collect()
-    assert [(r["account"], r["count"], r["balance"]) for r in got] == [("a", 5, 15)]
+    assert [(r["account"], r["count"], r["balance"]) for r in got] == [("a", 7, 15 + 9007199254740993)]
     assert _utc(got[0]["latest"]) == dt.datetime(2026, 3, 1, 0, 0, 8, tzinfo=dt.timezone.utc)
-    assert rows(records.bank_rejects(spark, folder), "offset") == [(5,), (6,), (7,)]
+    assert rows(records.bank_rejects(spark, folder), "offset") == [(5,), (6,), (7,), (10,), (11,)]
 
 
 def test_wiki_text_booleans(spark, tables):
     values = [b'{"user":"donna","is_new":true,"content":"x"}', b'{"user":"donna","is_new":" true "}',
               b'{"user":"becca","is_new":"yes"}', b'{"user":"becca","is_new":"false","content":null}',
-              b'{"user":7,"is_new":"true"}', b'{"is_new":true}', b'{"user":"z"}', b"<html/>"]
+              b'{"user":7,"is_new":"true"}', b'{"is_new":true}', b'{"user":"z"}', b"<html/>", b"\xc3("]
     raw = [(i, at(i), "wiki-feed", None, v) for i, v in enumerate(values)]
     folder = tables(raw_records=raw)
     got = rows(records.wiki_json_to_avro(spark, folder), "offset", "user", "is_new")

@@ -1,5 +1,6 @@
 """Streaming forms equal the batch jobs, across micro-batches and a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -96,10 +97,26 @@ def test_verdict_feed_equals_batch(spark, data_root):
     out = tempfile.mkdtemp(prefix="changeflow-out-")
     source = _as_stream_source(spark, data_root, "shop_orders")
     _drain(jobs.order_details_verdict_stream(spark, source, os.path.join(out, "verdicts"), os.path.join(out, "ck")))
-    got = spark.read.parquet(os.path.join(out, "verdicts"))
+    got = jobs.order_details_verdict_table(spark, os.path.join(out, "verdicts"))
     assert same_rows(spark_rows(got), spark_rows(shop.order_details_check(spark, base)))
 
 
+def test_late_orders_get_their_verdict_after_a_restart(spark):
+    out = tempfile.mkdtemp(prefix="changeflow-out-")
+    source, verdicts = os.path.join(out, "orders"), os.path.join(out, "verdicts")
+    day = dt.datetime(2026, 4, 2, 12)
+    batches = [[(1, day, "a", 5, "CREATED", "P", 1, 1.0), (2, day, "b", None, "CREATED", "P", 1, 1.0)],
+               [(3, day - dt.timedelta(days=2), "late", 5, "CREATED", "P", 1, 1.0), (1, day, "a", 5, "CREATED", "P", 1, 1.0)]]
+    for rows in batches:
+        spark.createDataFrame(rows, TABLES["shop_orders"]).coalesce(1).write.mode("append").parquet(source)
+        _drain(jobs.order_details_verdict_stream(spark, source, verdicts, os.path.join(out, "ck")))
+    # an attempt that was never completed must not show
+    spark.createDataFrame([(9, "half", "ORDER_DETAILS_CHECK", "PASS")], jobs.order_details_verdict_table(spark, verdicts).schema).write.parquet(
+        os.path.join(verdicts, "batch_id=1", "attempt=a0"))
+    got = jobs.order_details_verdict_table(spark, verdicts).orderBy("offset").collect()
+    assert [(r["offset"], r["result"]) for r in got] == [(1, "PASS"), (2, "FAIL"), (3, "PASS")]
+
+
 def test_hourly_plays_emits_only_closed_windows(spark, data_root):
     out = tempfile.mkdtemp(prefix="changeflow-out-")
     source = _as_stream_source(spark, data_root, "play_events")
