@@ -170,6 +170,17 @@ def _candidates(tiles: DataFrame, roots: DataFrame | None, bands: Bands) -> Data
     return dealt.mapInArrow(_pairs(bands, every), PAIRS).distinct()
 
 
+def _distinct_tiles(sets: DataFrame) -> DataFrame:
+    """The members of each tile. Near copies share many tiles; of tiles with the same members one is enough."""
+    shared = sets.where("tiles is not null")
+    tiles = shared.select(F.explode("tiles").alias("tile"), "part").distinct()
+    content = [F.bit_xor(F.xxhash64("part", F.lit(k))).alias(f"content{k}") for k in range(2)]
+    groups = tiles.groupBy("tile").agg(F.count("*").alias("n"), *content).where("n > 1")
+    chosen = groups.groupBy("n", "content0", "content1").agg(F.min("tile").alias("tile")).select("tile")
+    maps = shared.select("part", "grams", "map").dropDuplicates(["part"])
+    return tiles.join(chosen, "tile").join(maps, "part")
+
+
 def _settle(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are as similar as asked for."""
 
@@ -224,7 +235,7 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     answers = repeats.find_repeated(by_batch.applyInArrow(tile_keys, repeats.KEYS), spans)
     sets = save(by_batch.cogroup(answers.groupBy("batch")).applyInArrow(shared, SETS), "gram-sets")
     members = sets.where("members is not null").select("part", "members").dropDuplicates(["part"])
-    tiles = sets.where("tiles is not null").select(F.explode("tiles").alias("tile"), "part", "grams", "map").dropDuplicates(["tile", "part"])
+    tiles = save(_distinct_tiles(sets), "tiles")
     links = save(_settle(_candidates(tiles, None, bands), members, percent), "links")
     roots = components(links)
     more = save(_settle(_candidates(tiles, roots, bands), members, percent), "links")
