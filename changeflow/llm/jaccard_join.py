@@ -5,7 +5,7 @@ least ``percent`` / 100. The join finds the classes of linked documents:
 
 1. Sets fall into bands by size, so that linked sets lie in one band or in
    neighbouring ones. A band allows at most d differences, and each set is cut
-   into d + 1 parts by hash value, so two linked sets share a whole part. A
+   into more than d parts by hash value, so two linked sets share a whole part. A
    part's content names a tile; only tiles that several sets share go on.
 2. Within a tile, hashed bitmaps of the sets are compared. An element that only
    one of two sets has flips one bit, so the bits in which their maps differ
@@ -50,18 +50,31 @@ class Bands:
         """The most elements that only one of two linked sets has, for sizes that sum to ``total``."""
         return total * (100 - self.percent) // (100 + self.percent)
 
+    def parts(self, band: int) -> tuple[int, int]:
+        """How many parts the sets of a band are cut into, and how many of them may be empty.
+
+        Empty parts are alike in any two sets and tell nothing. With as many
+        parts to spare, two linked sets share one that is not empty, unless
+        both have more empty ones; such sets are rare and keep them.
+        """
+        parts = self.differences(2 * (self.low[band + 1] - 1)) + 1
+        spare = 1 + int(3 * parts * np.exp(-self.low[band] / parts))
+        return parts + spare, spare
+
     def tiles(self, members: np.ndarray) -> np.ndarray:
         """The tile keys of one set, given as sorted distinct hashes."""
         band = bisect.bisect_right(self.low, len(members)) - 1
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(members))))
         found = []
         for b in (band, band + 1):
-            parts = self.differences(2 * (self.low[b + 1] - 1)) + 1
+            parts, spare = self.parts(b)
             if parts not in self.edges:
                 self.edges[parts] = np.array([k * (1 << 64) // parts for k in range(parts)], np.uint64)
             cut = np.append(np.searchsorted(members, self.edges[parts]), len(members))
             name = mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 40))
-            found.append(mix((sums[cut[1:]] - sums[cut[:-1]]) ^ name))
+            keys = mix((sums[cut[1:]] - sums[cut[:-1]]) ^ name)
+            full = cut[1:] > cut[:-1]
+            found.append(keys[full] if np.count_nonzero(~full) <= spare else keys)
         return np.concatenate(found)
 
 
