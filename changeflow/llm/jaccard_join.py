@@ -33,7 +33,7 @@ from changeflow.llm.components import components, save
 from changeflow.llm.hashing import mix, shingle_hashes, text_buffer
 
 #: 64-bit words of a bitmap, sets of a tile that are compared at once, text hashed at once.
-MAP_WORDS, BLOCK, BATCH_BYTES = 8, 4096, 4 << 20
+MAP_WORDS, BLOCK, BATCH_BYTES = 8, 4096, 2 << 20
 SETS = "id long, grams int, part long, tiles array<long>, map binary, members binary"
 PAIRS = "a long, b long"
 

@@ -31,7 +31,7 @@ from changeflow.llm.hashing import RollingHash, sliding, text_buffer
 #: Bytes of a sparse prefix, and neighbouring starts of which the least key is selected.
 PREFIX = 64
 #: Text that one task hashes at a time.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _LAST = np.uint64(2**64 - 1)
 
 
