@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 TABLE_NAMES = ("page_views", "user_clicks", "user_profiles", "text_lines", "play_events", "songs",
-               "products", "shop_customers", "shop_orders", "payments", "stock_updates", "raw_records")
+               "products", "shop_customers", "shop_orders", "payments", "stock_updates", "raw_records",
+               "sale_orders", "sale_stock")
 
 
 def _norm(v):

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators.asof import asof_join
 from ..operators.changelog import latest_per_key, regroup_count_changes, table_filter_changelog
-from ..operators.running import running_aggregate
-from ..operators.windows import hopping_counts, tumbling_counts
+from ..operators.running import previous_value, running_aggregate
+from ..operators.windows import hopping_counts, tumbling_counts, with_stream_time
 from ._io import table
 
 UNKNOWN = "UNKNOWN"
@@ -213,3 +213,62 @@ w AS (SELECT region, to_timestamp((epoch_us(ts) // 60000000) * 60 - k * 60) AS w
 SELECT region, window_start, window_start + INTERVAL 5 minute AS window_end, count(*)::BIGINT AS views
 FROM w GROUP BY 1, 2
 """
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per period in which a user's profile stayed the same.
+
+    A period opens at the row that brings new values and ends, exclusively,
+    at the user's next row that changes or deletes them; ``valid_to`` is null
+    while it is open. Both neighbours of a row are found with two-level
+    scans, so a user with very many versions is split by time.
+    """
+    state = F.struct("deleted", F.when(~F.col("deleted"), F.struct("region", "experience")).alias("profile"))
+    versions = (table(spark, base_dir, "user_profiles").withColumn("state", state)
+                .groupBy("user_name", "ts").agg(F.max_by("state", "offset").alias("state")))
+    changes = (previous_value(versions, ["user_name"], ["ts"], "state", "before")
+               .where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+               .withColumn("back", -F.unix_micros("ts")))
+    # The next change is the previous one when time runs backwards.
+    periods = previous_value(changes, ["user_name"], ["back"], "ts", "valid_to",
+                             bucket=F.floor(F.col("back") / 3_600_000_000))
+    return periods.where(~F.col("state.deleted")).select(
+        "user_name", "state.profile.region", "state.profile.experience", F.col("ts").alias("valid_from"), "valid_to")
+
+
+PROFILE_HISTORY_SQL = """
+WITH v AS (SELECT * FROM user_profiles
+           QUALIFY row_number() OVER (PARTITION BY user_name, ts ORDER BY "offset" DESC) = 1),
+n AS (SELECT *, lag(deleted) OVER w AS was_deleted, lag(region) OVER w AS old_region, lag(experience) OVER w AS old_experience
+      FROM v WINDOW w AS (PARTITION BY user_name ORDER BY ts)),
+c AS (SELECT * FROM n WHERE deleted IS DISTINCT FROM was_deleted OR (NOT deleted AND
+        (region IS DISTINCT FROM old_region OR experience IS DISTINCT FROM old_experience))),
+p AS (SELECT *, lead(ts) OVER (PARTITION BY user_name ORDER BY ts) AS valid_to FROM c)
+SELECT user_name, region, experience, ts AS valid_from, valid_to FROM p WHERE NOT deleted
+"""
+
+
+def live_view_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page view with the viewer's profile as known when the view arrived.
+
+    Both feeds are read by stream time, the greatest ``ts`` that had arrived
+    in the row's shard. A late profile version therefore counts from its
+    arrival, and a late view gets the profile known by then.
+    """
+    views = with_stream_time(table(spark, base_dir, "page_views").select("offset", "ts", "user_name", "page"))
+    profiles = with_stream_time(table(spark, base_dir, "user_profiles"))
+    known = asof_join(views, profiles, ["user_name"], ["region", "experience"], ts="stream_ts")
+    return known.select("offset", "ts", "user_name", "page", "region", "experience")
+
+
+LIVE_VIEW_REGIONS_SQL = """
+WITH v AS (SELECT *, max(ts) OVER (PARTITION BY ("offset" >> 40) ORDER BY "offset") AS stream_ts FROM page_views),
+p AS (SELECT *, max(ts) OVER (PARTITION BY ("offset" >> 40) ORDER BY "offset") AS stream_ts FROM user_profiles),
+r AS (SELECT *, row_number() OVER () AS rid FROM v),
+m AS (SELECT r."offset", r.ts, r.user_name, r.page, p.region, p.experience, p.deleted
+      FROM r LEFT JOIN p ON p.user_name = r.user_name AND p.stream_ts <= r.stream_ts
+      QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY p.stream_ts DESC NULLS LAST, p."offset" DESC NULLS LAST) = 1)
+SELECT "offset", ts, user_name, page, CASE WHEN NOT deleted THEN region END AS region,
+       CASE WHEN NOT deleted THEN experience END AS experience
+FROM m
+"""

@@ -17,9 +17,10 @@ from ..functions.time import epoch_millis_text
 from ..operators.asof import asof_join
 from ..operators.fold import ordered_fold
 from ..operators.lookup import keys_frame, lookup_join
+from ..operators.running import hour_bucket, previous_value, running_aggregate
 from ..operators.sessions import insert_event, sessions
 from ..operators.sketch import SketchShape, build_sketch, estimate, heavy_hitters
-from ..operators.windows import late_rows, tumbling_counts
+from ..operators.windows import late_rows, tumbling_counts, with_stream_time
 from ._io import table
 
 CHART_MIN_MS = 30_000
@@ -267,3 +268,100 @@ def load_song_catalog_from(spark: SparkSession, path: str) -> tuple[DataFrame, D
 
     songs, rejects = read_delimited(spark, path, SONGS, sep=",", required=("song_id",))
     return songs.select(*SONGS.fieldNames()), rejects
+
+
+def next_songs(spark: SparkSession, base_dir: str, k: int = 5, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """For each song, the ``k`` songs that listeners most often play right after it.
+
+    Only chartable plays of catalog songs count. A play leads on to the
+    user's next one when that starts within the gap and is another song.
+    """
+    songs = table(spark, base_dir, "songs").select("song_id", "artist", "name")
+    plays = _chartable(spark, base_dir).join(songs, on="song_id", how="left_semi").select(
+        "user_name", "ts", "offset", "song_id", F.struct("ts", "song_id").alias("play"))
+    steps = previous_value(plays, ["user_name"], ["ts", "offset"], "play", "before").where(
+        (F.col("before.song_id") != F.col("song_id"))
+        & (F.col("ts") <= F.col("before.ts") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")))
+    counts = (steps.groupBy(F.col("before.song_id").alias("song_id"), F.col("song_id").alias("next_song_id"))
+              .agg(F.count(F.lit(1)).alias("transitions")))
+    w = Window.partitionBy("song_id").orderBy(F.col("transitions").desc(), F.col("next_song_id").asc())
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return lookup_join(top, songs.withColumnRenamed("song_id", "next_song_id"), ["next_song_id"], how="inner").select(
+        "song_id", F.col("rank").cast("int").alias("rank"), "next_song_id", "artist", "name", "transitions")
+
+
+NEXT_SONGS_SQL = """
+WITH p AS (SELECT user_name, ts, "offset", song_id FROM play_events
+           WHERE duration_ms >= 30000 AND song_id IN (SELECT song_id FROM songs)),
+n AS (SELECT song_id, ts, lead(song_id) OVER w AS next_song_id, lead(ts) OVER w AS next_ts
+      FROM p WINDOW w AS (PARTITION BY user_name ORDER BY ts, "offset")),
+c AS (SELECT song_id, next_song_id, count(*)::BIGINT AS transitions FROM n
+      WHERE next_song_id <> song_id AND next_ts - ts <= INTERVAL 30 minute GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY transitions DESC, next_song_id)::INTEGER AS rank FROM c)
+SELECT r.song_id, rank, next_song_id, artist, name, transitions FROM r JOIN songs s ON s.song_id = next_song_id WHERE rank <= 5
+"""
+
+
+def _enter(chart: dict, song: int, plays: int, k: int) -> tuple[bool, int | None]:
+    """Put a song's new count into the chart: is it in now, and which song did it push out?"""
+    chart[song] = plays
+    if len(chart) <= k:
+        return True, None
+    last = min(chart, key=lambda s: (chart[s], -s))
+    del chart[last]
+    return last != song, last if last != song else None
+
+
+def music_chart_changes(spark: SparkSession, base_dir: str, k: int = CHART_SIZE, block_seconds: int = 3600) -> DataFrame:
+    """Update stream of each genre's top ``k`` songs as chartable plays arrive.
+
+    A play whose song is in the chart afterwards emits that song's count; a
+    song that it pushes out is retracted (``deleted`` true).
+
+    A popular genre is split by time. Counts only grow, so a song can enter a
+    chart only by being played, and of the songs played in a block only the
+    ``k`` with the highest counts can be in the chart at its end. One pass
+    over those few rows gives the chart at the start of every block, and the
+    plays of each block are then followed on their own.
+    """
+    genres = table(spark, base_dir, "songs").select("song_id", F.lower("genre").alias("genre"))
+    timed = with_stream_time(table(spark, base_dir, "play_events").select("offset", "ts", "song_id", "duration_ms"))
+    plays = lookup_join(timed.where(F.col("duration_ms") >= CHART_MIN_MS), genres, ["song_id"], how="inner")
+    block = hour_bucket("stream_ts", block_seconds)
+    counted = running_aggregate(plays.select("offset", "stream_ts", "song_id", "genre"), ["song_id"],
+                                ["stream_ts", "offset"], F.lit(1), "plays", agg="count", bucket=block, peers=False)
+    counted = counted.withColumn("block", block)
+
+    best = Window.partitionBy("genre", "block").orderBy(F.col("plays").desc(), F.col("song_id").asc())
+    leaders = (counted.groupBy("genre", "block", "song_id").agg(F.max("plays").alias("plays"))
+               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+
+    def open_block(chart, row):
+        out = []
+        if row["rank"] == 1:
+            out = [{"genre": row["genre"], "block": row["block"], "song_id": s, "plays": n} for s, n in chart.items()]
+        _enter(chart, row["song_id"], row["plays"], k)
+        return chart, out
+
+    opening = ordered_fold(leaders, ["genre"], ["block", "rank"], dict, open_block,
+                           "genre string, block long, song_id long, plays long")
+
+    def follow(chart, row):
+        song, plays = row["song_id"], row["plays"]
+        if row["opening"]:
+            chart[song] = plays
+            return chart, []
+        inside, gone = _enter(chart, song, plays, k)
+        change = {"offset": row["offset"], "genre": row["genre"]}
+        out = [change | {"song_id": song, "plays": plays, "deleted": False}] if inside else []
+        if gone is not None:
+            out.append(change | {"song_id": gone, "plays": None, "deleted": True})
+        return chart, out
+
+    # An opening row has no stream time, and nulls sort first.
+    rows = counted.withColumn("opening", F.lit(False)).unionByName(
+        opening.withColumn("opening", F.lit(True)), allowMissingColumns=True)
+    rows = rows.select("genre", "block", F.unix_micros("stream_ts").alias("at"),
+                       F.coalesce("offset", F.lit(-1)).alias("offset"), "song_id", "plays", "opening")
+    return ordered_fold(rows, ["genre", "block"], ["at", "offset"], dict, follow,
+                        "offset long, genre string, song_id long, plays long, deleted boolean")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_millis_text
+from ..operators.asof import asof_join
 from ..operators.changelog import first_per_key, latest_per_key
 from ..operators.intervals import interval_join, interval_outer_join
 from ..operators.joins import interval_outer_join_changes, table_join_changes
@@ -16,7 +17,7 @@ from ..operators.windows import late_rows, tumbling_counts
 from ..session import scratch_path
 from ..sources.files import avro_record_schema, read_avro, write_avro
 from ..sources.schemas import PAGE_VIEWS
-from ._io import table
+from ._io import one_record_per_offset, table
 
 TOP_PAGES = 100
 
@@ -300,3 +301,81 @@ SELECT "offset", ts, user_name, window_end, stream_ts FROM (
   FROM page_views)
 WHERE window_end + INTERVAL 30 minute <= stream_ts
 """
+
+
+def site_visits(spark: SparkSession, base_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's visits, built from page views and clicks together.
+
+    A visit ends after more than ``gap_seconds`` without either. It carries
+    its activity, its first and last page and the user's region at its start.
+    Views sent again and copies of click records count once.
+    """
+    views = first_per_key(table(spark, base_dir, "page_views").select("view_id", "user_name", "ts", "offset", "page"),
+                          ["view_id"])
+    views = views.select("user_name", "ts", F.struct("ts", "offset", "page").alias("view"), F.lit(0).alias("clicks"))
+    clicks = one_record_per_offset(table(spark, base_dir, "user_clicks")).select("user_name", "ts", "clicks")
+    visits = sessions(views.unionByName(clicks, allowMissingColumns=True), ["user_name"], gap_seconds, aggs=[
+        ("views", F.count("view"), "sum"), ("clicks", F.sum(F.coalesce("clicks", F.lit(0))), "sum"),
+        ("entry", F.min("view"), "min"), ("exit", F.max("view"), "max")])
+    placed = asof_join(visits, table(spark, base_dir, "user_profiles"), ["user_name"], ["region"],
+                       ts="session_start", table_ts="ts")
+    return placed.select("user_name", F.col("session_start").alias("visit_start"), F.col("session_end").alias("visit_end"),
+                         "views", "clicks", F.col("entry.page").alias("entry_page"), F.col("exit.page").alias("exit_page"),
+                         F.coalesce("region", F.lit("UNKNOWN")).alias("region"))
+
+
+SITE_VISITS_SQL = """
+WITH a AS (
+  SELECT user_name, ts, "offset", page, 1 AS view, 0 AS clicks FROM page_views
+  QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY ts, "offset") = 1
+  UNION ALL
+  SELECT user_name, ts, NULL, NULL, 0, coalesce(clicks, 0) FROM (SELECT DISTINCT * FROM user_clicks)),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY user_name ORDER BY ts) AS pts FROM a),
+n AS (SELECT *, sum(CASE WHEN ts - pts <= INTERVAL 30 minute THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY user_name ORDER BY ts) AS visit FROM o),
+s AS (SELECT user_name, min(ts) AS visit_start, max(ts) AS visit_end, sum(view)::BIGINT AS views,
+             sum(clicks)::BIGINT AS clicks,
+             first(page ORDER BY ts, "offset") FILTER (WHERE view = 1) AS entry_page,
+             last(page ORDER BY ts, "offset") FILTER (WHERE view = 1) AS exit_page
+      FROM n GROUP BY user_name, visit)
+SELECT s.*, coalesce(CASE WHEN NOT p.deleted THEN p.region END, 'UNKNOWN') AS region
+FROM s LEFT JOIN user_profiles p ON p.user_name = s.user_name AND p.ts <= s.visit_start
+QUALIFY row_number() OVER (PARTITION BY s.user_name, s.visit_start
+                           ORDER BY p.ts DESC NULLS LAST, p."offset" DESC NULLS LAST) = 1
+"""
+
+REACH_SKETCH_BITS = 14  # 2^14 registers: a standard error of 0.8%
+
+
+def daily_viewers(views: DataFrame) -> DataFrame:
+    """Per industry and UTC day, the number of views and a mergeable sketch of who viewed."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")).alias("day")
+    return views.groupBy("industry", day).agg(
+        F.count(F.lit(1)).alias("views"), F.hll_sketch_agg("user_name", F.lit(REACH_SKETCH_BITS)).alias("viewers"))
+
+
+def reach(summaries: DataFrame) -> DataFrame:
+    """Distinct viewers of each day and of all days so far, from stored daily summaries.
+
+    A day may have several summaries, such as one for views that came late;
+    they are merged. Only summaries are read, never events.
+    """
+    daily = summaries.groupBy("industry", "day").agg(
+        F.sum("views").alias("views"), F.hll_union_agg("viewers").alias("viewers"))
+    so_far = Window.partitionBy("industry").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("industry", "day", "views", F.hll_sketch_estimate("viewers").alias("viewers"),
+                        F.hll_sketch_estimate(F.hll_union_agg("viewers").over(so_far)).alias("viewers_to_date"))
+
+
+def industry_reach(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Estimated distinct viewers per industry, for each day and for all days so far.
+
+    Adds the daily summaries of the views in ``base_dir`` to ``store``
+    (default: a new folder in the shared scratch space) and answers from all
+    that is stored there.
+    """
+    import uuid
+
+    store = store or scratch_path(spark, f"daily-viewers-{uuid.uuid4().hex}")
+    daily_viewers(table(spark, base_dir, "page_views")).write.mode("append").parquet(store)
+    return reach(spark.read.parquet(store))

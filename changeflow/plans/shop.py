@@ -24,6 +24,7 @@ from ..operators.joins import wait_join
 from ..operators.lookup import lookup_join
 from ..operators.running import previous_value, running_aggregate
 from ..operators.sessions import assign_sessions, sessions
+from ..operators.windows import with_stream_time
 from ._io import one_record_per_offset, table
 
 PASS, FAIL = "PASS", "FAIL"
@@ -135,7 +136,12 @@ def inventory_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inventory verdicts with the order quantity (see ``inventory_check``)."""
     orders = (created_orders(spark, base_dir).where(F.col("product").isNotNull())
               .select("offset", "ts", "order_id", "product", "quantity"))
-    stock = table(spark, base_dir, "stock_updates").select("product", "ts", "offset", "stock")
+    return _reserve(orders, table(spark, base_dir, "stock_updates"))
+
+
+def _reserve(orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """Judge and reserve each order in turn against its product's level at the order's ``ts``."""
+    stock = stock.select("product", "ts", "offset", "stock")
     with_stock = asof_join(orders, stock, ["product"], ["stock"], how="inner", deleted=None)
     # Reservations depend on which earlier orders passed, so each product's
     # orders are folded in (ts, offset) order; products run in parallel.
@@ -150,9 +156,27 @@ def inventory_check(spark: SparkSession, base_dir: str) -> DataFrame:
     Reservations start at 0 per product and are never released; a failed
     order reserves nothing.
     """
-    v = inventory_verdicts(spark, base_dir)
-    return v.select("offset", "order_id", "product", "stock", "reserved_before",
-                    F.lit("INVENTORY_CHECK").alias("check_type"), "result")
+    return _as_inventory_check(inventory_verdicts(spark, base_dir))
+
+
+def _as_inventory_check(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select("offset", "order_id", "product", "stock", "reserved_before",
+                           F.lit("INVENTORY_CHECK").alias("check_type"), "result")
+
+
+def sale_inventory_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The inventory check of a busy sale, each order judged once, when it arrives.
+
+    Orders and stock levels are taken at their stream time, the greatest
+    ``ts`` that had arrived in their shard. A late order is judged against
+    what is reserved by then, and a late level replaces the one before it.
+    """
+    def as_arrived(name: str) -> DataFrame:
+        return with_stream_time(table(spark, base_dir, name)).drop("ts").withColumnRenamed("stream_ts", "ts")
+
+    orders = as_arrived("sale_orders").where((F.col("state") == "CREATED") & F.col("product").isNotNull())
+    orders = one_record_per_offset(orders).select("offset", "ts", "order_id", "product", "quantity")
+    return _as_inventory_check(_reserve(orders, as_arrived("sale_stock")))
 
 
 def inventory_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -594,3 +618,33 @@ SELECT o."offset", o.order_id, o.customer_id,
 FROM o LEFT JOIN now ON now."offset" = o."offset" LEFT JOIN nxt ON nxt."offset" = o."offset"
        LEFT JOIN nord ON nord."offset" = o."offset"
 """
+
+SALE_INVENTORY_CHECK_SQL = f"""
+WITH shop_orders AS (SELECT * REPLACE (max(ts) OVER (PARTITION BY ("offset" >> 40) ORDER BY "offset") AS ts) FROM sale_orders),
+stock_updates AS (SELECT * REPLACE (max(ts) OVER (PARTITION BY ("offset" >> 40) ORDER BY "offset") AS ts) FROM sale_stock)
+SELECT * FROM ({INVENTORY_CHECK_SQL})
+"""
+
+
+def shop_order_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per created order: its state, the verdicts on it, the checks that failed it and its notifications."""
+    failed = F.when(F.col("result") == FAIL, F.col("check_type"))
+    judged = all_verdicts(spark, base_dir).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("verdicts"), F.array_sort(F.collect_set(failed)).alias("failed_checks"))
+    sent = order_notifications(spark, base_dir).groupBy("order_id").agg(F.count(F.lit(1)).alias("notifications"))
+    orders = order_workflow(spark, base_dir).select("order_id", "state")
+    return orders.join(judged, "order_id", "left").join(sent, "order_id", "left").select(
+        "order_id", "state", "verdicts", "failed_checks", F.coalesce("notifications", F.lit(0)).alias("notifications"))
+
+
+SHOP_ORDER_TRAIL_SQL = f"""
+WITH v AS (SELECT order_id, check_type, result FROM ({ORDER_DETAILS_CHECK_SQL})
+           UNION ALL SELECT order_id, check_type, result FROM ({FRAUD_CHECK_SQL})
+           UNION ALL SELECT order_id, check_type, result FROM ({INVENTORY_CHECK_SQL})),
+j AS (SELECT order_id, count(*)::BIGINT AS verdicts,
+             coalesce(list_sort(list(DISTINCT check_type) FILTER (WHERE result = 'FAIL')), []) AS failed_checks
+      FROM v GROUP BY order_id),
+n AS (SELECT order_id, count(*)::BIGINT AS notifications FROM ({ORDER_NOTIFICATIONS_SQL}) GROUP BY order_id)
+SELECT w.order_id, w.state, verdicts, failed_checks, coalesce(notifications, 0) AS notifications
+FROM ({ORDER_WORKFLOW_SQL}) w LEFT JOIN j USING (order_id) LEFT JOIN n USING (order_id)
+"""

@@ -55,6 +55,9 @@ STOCK_UPDATES = _schema(("offset", LongType()), ("ts", TimestampType()),
 RAW_RECORDS = _schema(("offset", LongType()), ("ts", TimestampType()), ("topic", StringType()),
                       ("key", BinaryType()), ("value", BinaryType()))
 
+SALE_ORDERS = _schema(("offset", LongType()), ("ts", TimestampType()), ("order_id", StringType()),
+                      ("state", StringType()), ("product", StringType()), ("quantity", IntegerType()))
+
 TABLES = {
     "page_views": PAGE_VIEWS,
     "user_clicks": USER_CLICKS,
@@ -68,4 +71,6 @@ TABLES = {
     "payments": PAYMENTS,
     "stock_updates": STOCK_UPDATES,
     "raw_records": RAW_RECORDS,
+    "sale_orders": SALE_ORDERS,
+    "sale_stock": STOCK_UPDATES,
 }

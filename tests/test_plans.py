@@ -10,8 +10,8 @@ from changeflow.plans import clicks, music, pageviews, records, shop, words
 MODULES = [clicks, words, music, shop, pageviews, records]
 # Jobs whose per-key logic is sequential and runs as an ordered Python fold.
 FOLDED = {"play_session_changes", "inventory_check", "inventory_reservations", "inventory_verdicts", "all_verdicts",
-          "order_verdict", "order_workflow"}
-NEEDS_FILES = {"page_view_archive"}
+          "order_verdict", "order_workflow", "shop_order_trail", "sale_inventory_check", "music_chart_changes"}
+NEEDS_FILES = {"page_view_archive", "industry_reach"}
 
 
 def plan_text(df):
