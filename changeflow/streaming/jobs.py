@@ -221,21 +221,21 @@ def _inventory_state_fn(key, batches, state):
 
 
 def inventory_check_stream(spark: SparkSession, orders_source: str, stock_source: str, out_path: str,
-                           checkpoint: str, available_now: bool = True, interval: str = "1 second",
-                           dedup_horizon: str = "1 hour") -> StreamingQuery:
+                           checkpoint: str, available_now: bool = True, interval: str = "1 second") -> StreamingQuery:
     """Inventory verdicts as a stream with per-product reservations kept in the checkpoint.
 
     Orders and stock updates are one tagged stream grouped by product; each
     product's state (stock level and reservations) lives in the state store,
-    so a restart resumes with the same reservations. Redelivered order
-    copies (same offset) are dropped within ``dedup_horizon`` of event time.
+    so a restart resumes with the same reservations. The offsets of judged
+    orders stay in the state store too: a copy is never judged again, and no
+    order is dropped for being late.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     shipping.ensure()
     orders = (read_stream(spark, orders_source, "shop_orders")
               .where((F.col("state") == "CREATED") & F.col("product").isNotNull())
-              .withWatermark("ts", dedup_horizon).dropDuplicatesWithinWatermark(["offset"])
+              .dropDuplicates(["offset"])
               .select("offset", "ts", "order_id", "product", "quantity", F.lit(1).alias("side")))
     stock = (read_stream(spark, stock_source, "stock_updates")
              .select("offset", "ts", "product", "stock", F.lit(0).alias("side")))
@@ -248,15 +248,17 @@ def inventory_check_stream(spark: SparkSession, orders_source: str, stock_source
 
 
 def word_count_windowed_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                               retention: str = "1 hour", available_now: bool = True,
+                               retention: str | None = None, available_now: bool = True,
                                interval: str = "10 seconds") -> StreamingQuery:
     """Word counts per one-minute window, published as a table keyed by (word, window_start).
 
-    Late lines still count in the window of their own time while the window
-    is retained; the watermark (``retention`` behind the latest event time)
-    bounds the state, and windows older than that are no longer updated.
+    A late line counts in the window of its own time. With ``retention``,
+    windows that far behind the latest event time leave the state and are no
+    longer updated; without it, no line comes too late.
     """
-    lines = read_stream(spark, source, "text_lines").withWatermark("ts", retention)
+    lines = read_stream(spark, source, "text_lines")
+    if retention:
+        lines = lines.withWatermark("ts", retention)
     counts = (lines.select("ts", F.explode(words("line")).alias("word"))
               .groupBy("word", F.window("ts", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("count"))
               .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count"))
@@ -266,15 +268,18 @@ def word_count_windowed_stream(spark: SparkSession, source: str, table_path: str
 
 
 def click_anomalies_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                           threshold: int = 3, retention: str = "10 minutes", available_now: bool = True,
+                           threshold: int = 3, retention: str | None = None, available_now: bool = True,
                            interval: str = "1 second") -> StreamingQuery:
     """Users with at least ``threshold`` click records in a one-minute window, as a published table.
 
     Each micro-batch publishes the (user, window) counts that changed and
     reached the threshold; a count only grows, so once published a window
-    stays in the table with its latest count.
+    stays in the table with its latest count. ``retention`` is as in
+    ``word_count_windowed_stream``.
     """
-    clicks = read_stream(spark, source, "user_clicks").withWatermark("ts", retention)
+    clicks = read_stream(spark, source, "user_clicks")
+    if retention:
+        clicks = clicks.withWatermark("ts", retention)
     counts = (clicks.groupBy("user_name", F.window("ts", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("count"))
               .where(F.col("count") >= threshold)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.compare import same_rows, spark_rows
@@ -219,15 +220,12 @@ def test_windowed_streams_equal_batch(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="changeflow-win-")
     lines_src = _as_stream_source(spark, data_root, "text_lines")
-    # A retention longer than the feed keeps every window open, so the table equals the batch result.
-    _drain(jobs.word_count_windowed_stream(spark, lines_src, os.path.join(out, "words"), os.path.join(out, "ck1"),
-                                           retention="30 days"))
+    _drain(jobs.word_count_windowed_stream(spark, lines_src, os.path.join(out, "words"), os.path.join(out, "ck1")))
     got = read_published(spark, os.path.join(out, "words"), ["word", "window_start"])
     assert same_rows(spark_rows(got.select("word", "window_start", "window_end", "count")),
                      spark_rows(words.word_count_windowed(spark, base)))
     clicks_src = _as_stream_source(spark, data_root, "user_clicks")
-    _drain(jobs.click_anomalies_stream(spark, clicks_src, os.path.join(out, "anomalies"), os.path.join(out, "ck2"),
-                                       retention="30 days"))
+    _drain(jobs.click_anomalies_stream(spark, clicks_src, os.path.join(out, "anomalies"), os.path.join(out, "ck2")))
     got = read_published(spark, os.path.join(out, "anomalies"), ["user_name", "window_start"])
     assert same_rows(spark_rows(got.select("user_name", "window_start", "window_end", "count")),
                      spark_rows(clicks.click_anomalies(spark, base)))
@@ -297,3 +295,52 @@ def test_music_chart_stream_ranks_published_counts(spark, data_root):
                                        os.path.join(root, "charts"), os.path.join(root, "ck")))
     got = jobs.current_chart(spark, os.path.join(root, "charts"))
     assert same_rows(spark_rows(got), spark_rows(music.music_chart_by_genre(spark, base)))
+
+
+@pytest.fixture
+def new_york(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def _deliver(spark, folder, schema, rows, i):
+    """Write made-up rows, their times given in seconds, as one delivery."""
+    df = spark.createDataFrame(rows, schema).withColumn("ts", F.timestamp_seconds("ts"))
+    df.coalesce(1).write.parquet(os.path.join(folder, f"part-{i}"))
+
+
+def test_late_rows_count_after_restarts_in_any_zone(spark, new_york):
+    from changeflow.streaming.keyed import dedup_stream, session_changes_stream, wait_join_stream
+
+    root = tempfile.mkdtemp(prefix="changeflow-late-")
+    order, customer = "offset long, ts long, customer_id long", "offset long, ts long, customer_id long, email string, deleted boolean"
+    deliveries = [
+        ([(1, 1000, 1), (2, 1001, 2)], [(1, 900, 1, "one@example.org", False)]),
+        ([(3, 90_000, 1)], []),
+        # Customer 2 comes after the wait. Orders 4 and 5 are a day late; nobody knows customer 3.
+        ([(4, 1002, 1), (5, 1003, 3)], [(2, 90_001, 2, "two@example.org", False)]),
+        ([(6, 180_000, 1)], []),
+        ([(7, 180_001, 2)], []),
+    ]
+    for i, (orders, customers) in enumerate(deliveries):
+        _deliver(spark, f"{root}/orders", order, orders, i)
+        _deliver(spark, f"{root}/customers", customer, customers, i)
+        events = spark.readStream.schema(order.replace("ts long", "ts timestamp")).parquet(f"{root}/orders/*")
+        table = spark.readStream.schema(customer.replace("ts long", "ts timestamp")).parquet(f"{root}/customers/*")
+        for name, result in {"wait": wait_join_stream(events, table, "customer_id", ["email"], 5.0),
+                             "dedup": dedup_stream(events, "offset", 600),
+                             "sessions": session_changes_stream(events.withColumn("customer_id", F.col("customer_id").cast("string")),
+                                                                "customer_id", 1800)}.items():
+            _drain(result.writeStream.format("parquet").option("path", f"{root}/{name}")
+                   .option("checkpointLocation", f"{root}/{name}-checkpoint").trigger(availableNow=True).start())
+    times = {o[0]: o[1] for orders, _ in deliveries for o in orders}
+    got = spark.read.parquet(f"{root}/wait").select("offset", "email", F.unix_seconds("ts")).collect()
+    emails = {1: "one@example.org", 2: None, 3: "one@example.org", 4: "one@example.org", 5: None, 6: "one@example.org",
+              7: "two@example.org"}
+    assert sorted(map(tuple, got)) == [(k, e, times[k]) for k, e in emails.items()]
+    got = spark.read.parquet(f"{root}/dedup").select("offset", F.unix_seconds("ts")).collect()
+    assert sorted(map(tuple, got)) == sorted(times.items())
+    got = spark.read.parquet(f"{root}/sessions").where("not deleted").select("offset", F.unix_seconds("session_end")).collect()
+    assert sorted(map(tuple, got)) == sorted(times.items())
