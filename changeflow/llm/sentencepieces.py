@@ -45,14 +45,16 @@ class Pieces:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
         plain = [i for i in every if not special(i) and not model.is_byte(i)]
         self.text = {i: model.id_to_piece(i).replace("▁", " ") for i in plain}
-        self.ids = {t: i for i, t in self.text.items()}
+        self.packed = {t: i.to_bytes(4, "little") for i, t in self.text.items()}
         self.scores = {t: model.get_score(i) for i, t in self.text.items()}
         self.reach = max(map(len, self.scores))
         self.unknown = min(self.scores.values()) - UNKNOWN
         self.splits = not any(_WORD.search(t) for t in self.scores)  # no piece goes on past the end of a word
-        self.far: dict[str, int] = {}  # the longest piece for its first two characters
+        lengths: dict[str, set[int]] = {}
         for t in self.scores:
-            self.far[t[:2]] = max(len(t), self.far.get(t[:2], 1))
+            if len(t) > 2:
+                lengths.setdefault(t[:3], {1, 2}).add(len(t))
+        self.lengths = {t: sorted(n) for t, n in lengths.items()}  # of the pieces that may match, by three characters
         self.table = [b""] * model.get_piece_size()
         for i, t in self.text.items():
             self.table[i] = t.encode()
@@ -78,28 +80,31 @@ class Pieces:
         if text in self.known:
             return self.known[text]
         best, last = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
-        scores, far = self.scores, self.far
+        scores, lengths = self.scores, self.lengths
         for p in range(len(text)):
             at = best[p]
-            for q in range(p + 1, min(p + far.get(text[p:p + 2], 1), len(text)) + 1):
+            for n in lengths.get(text[p:p + 3], (1, 2)):
+                q = p + n
+                if q > len(text):
+                    break
                 score = scores.get(text[p:q])
                 if score is None:
-                    if q > p + 1:
+                    if n > 1:
                         continue
                     score = self.unknown
                 if at + score > best[q]:
                     best[q], last[q] = at + score, p
-        ids, q = [], len(text)
+        parts, q = [], len(text)
         while q:
             piece = text[last[q]:q]
-            ids[:0] = [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+            parts.append(self.packed.get(piece) or b"".join([self.bytes[b].to_bytes(4, "little") for b in piece.encode()]))
             q = last[q]
         if self.size > CACHE_CHARS:
             self.known.clear()
             self.spaced.clear()
             self.size = 0
         self.size += len(text)
-        self.known[text] = found = best[-1], np.array(ids, "<u4").tobytes()
+        self.known[text] = found = best[-1], b"".join(parts[::-1])
         return found
 
     def words(self, text: str) -> list[str]:
