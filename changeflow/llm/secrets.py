@@ -4,12 +4,15 @@ Three patterns find credentials by their form: assignments to password-like
 names, access keys and long hexadecimal strings. What has no known form is
 found by its novelty. A random string near a word such as "credential" cannot be
 compressed, however well the compressor knows the text around it and common
-identifiers; a name, a path or a repeated code can.
+identifiers; a name or a path that the text before spells in parts can.
+
+A string once found is a credential wherever else the text repeats it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 import zstandard
@@ -41,21 +44,57 @@ IDENTIFIERS = (
 
 
 def novelty(candidate: str, before: str) -> float:
-    """Compressed bits that each character adds to what the text before it and IDENTIFIERS hold."""
-    known = zstandard.ZstdCompressionDict(IDENTIFIERS + before.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    """Compressed bits that each character adds to what IDENTIFIERS and the text before it, without copies of it, hold."""
+    known = zstandard.ZstdCompressionDict(IDENTIFIERS + before.replace(candidate, " ").encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
     # a frame of one byte shows what every frame costs
     return 8 * (len(packer.compress(candidate.encode())) - len(packer.compress(b" ")) + 1) / len(candidate)
 
 
+def find_copies(text: str, found: list[tuple[int, int, int]], strings: set[str]) -> list[tuple[int, int, int]]:
+    """Where ``text`` holds one of ``strings`` outside the spans ``found``. Strings of letters alone count as whole words only."""
+    if not strings:
+        return []
+    least = min(map(len, strings))
+    lengths = defaultdict(set)
+    for s in strings:
+        lengths[s[:least]].add(len(s))
+    lengths = {head: sorted(sizes, reverse=True) for head, sizes in lengths.items()}
+    spans, k, reach, copies = sorted((s, e) for s, _, e in found), 0, 0, []
+    for run in re.finditer(f"[A-Za-z0-9+/_.=-]{{{least},}}", text):
+        for at in range(run.start(), run.end() - least + 1):
+            while k < len(spans) and spans[k][0] <= at:
+                reach, k = max(reach, spans[k][1]), k + 1
+            for size in lengths.get(text[at:at + least], ()):
+                end = at + size
+                if end <= reach:
+                    break
+                if text[at:end] not in strings or text[at:end].isalpha() and (text[at - 1:at].isalnum() or text[end:end + 1].isalnum()):
+                    continue
+                if copies and at < copies[-1][2]:
+                    copies[-1] = (copies[-1][0], 3, end)  # copies that overlap are one span
+                else:
+                    copies.append((at, 3, end))
+                reach = end
+                break
+    return copies
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
-    """Start, kind and end of every credential, in code points, by start and kind."""
-    found, low = [], text.lower()
+    """Start, kind and end of every credential, in code points, by start and kind.
+
+    Further copies of what any pattern found are of the kind ``novel``, as
+    they have no form of their own.
+    """
+    found, strings, low = [], set(), text.lower()
     if any(w in low for w in ("passw", "secret", "token", "apikey", "api_key")):
-        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        found += [(m.start(), 0, m.end()) for m in assigned]
+        strings |= {v for m in assigned if re.search("[A-Za-z0-9]", v := m[2].rstrip("."))}  # a full stop ends the sentence
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    strings |= {text[s:e] for s, kind, e in found if kind}
     taken = sorted((s, e) for s, _, e in found)
     k = 0
     for m in CANDIDATE.finditer(text):
@@ -65,8 +104,8 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
             continue
         if novelty(m[0], text[max(0, m.start() - PRIMED):m.start()]) >= NOVEL_BITS:
             found.append((m.start(), 3, m.end()))
-    return sorted(found)
-
+            strings.add(m[0])
+    return sorted(found + find_copies(text, found, strings))
 
 
 def redact(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:

@@ -181,11 +181,22 @@ def test_secrets_are_found_and_masked(spark, docs, empty):
     found = {r.doc_id: r for r in secrets.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     kinds = {k: [(s.kind, rows[k - 1][1][s.start:s.end]) for s in r.secrets] for k, r in found.items()}
     assert kinds == {1: [("assign", "PassWord = 'abcdefgh1"), ("access", "AKIA" + "A1" * 8)], 2: [("hex", "f" * 32)], 3: [("novel", token)],
-                     4: [], 5: [], 6: [], 7: []}  # in 4 the text before holds the string already
+                     4: [("novel", token)] * 2, 5: [], 6: [], 7: []}
+    assert found[4].redacted == "list [secret] credential [secret] end"
     assert found[3].redacted == "credential [secret] end" and found[5].redacted is None
     assert secrets.scan_secrets(docs).count() == docs.count() and secrets.scan_secrets(empty).count() == 0
 
 
+def test_every_copy_of_a_secret_is_found():
+    key, digest = "q7Rt2Zk9Lm4Xw8Vb1Nc6", "0123456789abcdef" * 2  # made up
+    masked = lambda text: secrets.redact(text, secrets.find_spans(text), "*")
+    assert masked(f"credential {key}, credential {key}, x{key}y {key}{key}") == "credential *, credential *, x*y **"
+    assert masked("user hunter2hunter2 has password: hunter2hunter2. Not hunter2.") == "user * has * Not hunter2."
+    assert masked("passphrases: token=correcthorse, correcthorse, correcthorses") == "passphrases: *, *, correcthorses"
+    assert masked(f"{digest} AKIA{'B2' * 8} {digest[:20]} xAKIA{'B2' * 8}") == f"* * {digest[:20]} x*"
+    assert masked("password: ........ and then ........") == "* and then ........"
+
+
 def test_nearest_vectors_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(kdtree, "SHARD_ROWS", 150)
     monkeypatch.setattr(kdtree, "BLOCK_ROWS", 40)
