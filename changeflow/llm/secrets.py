@@ -11,8 +11,11 @@ A string once found is a credential wherever else the text repeats it.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import defaultdict
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -32,8 +35,11 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,40}[0-9])(?=[0-9+/]{0
 SENSITIVE = re.compile(r"(?i)credential|bearer|auth|private|passphrase|pwd|signature|access|secret|token|key|login|sk[-_]|gh[pousr]_")
 #: Characters before a candidate that make its context, and that prime the compressor.
 CONTEXT, PRIMED = 60, 2048
-#: Bits that a character must add: about eight where nothing is known of it, fewer for each part seen before.
-NOVEL_BITS = 6.5
+#: Share of a random string's cost that a candidate must add: about one where nothing is known of it, less for each part seen before.
+NOVEL = 0.8
+#: What keys are written in, the narrowest first; and characters from which on a random string's cost just grows with its length.
+ALPHABETS = ("0123456789ABCDEF", "0123456789abcdef", string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase, string.digits + string.ascii_letters)
+LONG = 4096
 IDENTIFIERS = (
     "configuration environment production development application authorization authentication credentials "
     "Authorization: Bearer Basic username password private public certificate signature access_token refresh_token "
@@ -43,12 +49,27 @@ IDENTIFIERS = (
 ).encode()
 
 
-def novelty(candidate: str, before: str) -> float:
-    """Compressed bits that each character adds to what IDENTIFIERS and the text before it, without copies of it, hold."""
+def added_bytes(candidate: str, before: str = "") -> int:
+    """Compressed bytes that a candidate adds to what IDENTIFIERS and the text before it, without copies of it, hold."""
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + before.replace(candidate, " ").encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
     # a frame of one byte shows what every frame costs
-    return 8 * (len(packer.compress(candidate.encode())) - len(packer.compress(b" ")) + 1) / len(candidate)
+    return len(packer.compress(candidate.encode())) - len(packer.compress(b" ")) + 1
+
+
+@lru_cache(10_000)
+def random_bytes(length: int, alphabet: str) -> float:
+    """What random strings of a length and alphabet add: as many bytes as characters, or fewer once their coding pays."""
+    rng = random.Random(length)
+    return min(added_bytes("".join(rng.choices(alphabet, k=length))) for _ in range(4))
+
+
+def novelty(candidate: str, before: str) -> float:
+    """What a candidate adds, as a share of what a random string of its length and alphabet would."""
+    signs = "".join(sorted({*candidate} - {*ALPHABETS[-1]}))
+    alphabet = next(a for a in ALPHABETS if {*candidate} <= {*a, *signs}) + signs
+    length = min(len(candidate), LONG)
+    return added_bytes(candidate, before) / random_bytes(length, alphabet) * length / len(candidate)
 
 
 def find_copies(text: str, found: list[tuple[int, int, int]], strings: set[str]) -> list[tuple[int, int, int]]:
@@ -102,7 +123,7 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
             k += 1
         if k < len(taken) and taken[k][0] < m.end() or not SENSITIVE.search(text, max(0, m.start() - CONTEXT), min(m.end(), m.start() + 4)):
             continue
-        if novelty(m[0], text[max(0, m.start() - PRIMED):m.start()]) >= NOVEL_BITS:
+        if novelty(m[0], text[max(0, m.start() - PRIMED):m.start()]) >= NOVEL:
             found.append((m.start(), 3, m.end()))
             strings.add(m[0])
     return sorted(found + find_copies(text, found, strings))

@@ -6,6 +6,7 @@ All texts, credentials and chat turns here are made up for the tests.
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -197,6 +198,15 @@ def test_every_copy_of_a_secret_is_found():
     assert masked("password: ........ and then ........") == "* and then ........"
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"])
+def test_random_strings_of_any_length_are_secrets(alphabet):
+    rng = random.Random(6)
+    for length in (64, 128, 512, 1024, 6000):
+        keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(20)]  # made up
+        assert sum(secrets.find_spans(f"credential {k} end") == [(11, 3, 11 + length)] for k in keys) >= 19
+    assert secrets.find_spans("credential " + "Ab1" * 500) == []
+
+
 def test_nearest_vectors_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(kdtree, "SHARD_ROWS", 150)
     monkeypatch.setattr(kdtree, "BLOCK_ROWS", 40)
