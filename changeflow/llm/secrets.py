@@ -4,17 +4,20 @@ Three patterns find credentials by their form: assignments to password-like
 names, access keys and long hexadecimal strings. What has no known form is
 found by its novelty. A random string near a word such as "credential" cannot be
 compressed, however well the compressor knows the text around it and common
-identifiers; a name or a path that the text before spells in parts can.
+identifiers; a name or a path that the text before spells in parts can. Strings
+that words may make up, in letters alone or joined by - and _, must also be
+spelt unlike words.
 
 A string once found is a credential wherever else the text repeats it.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import pyarrow as pa
@@ -29,8 +32,9 @@ _any_case = lambda word: "".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c
 ASSIGN = re.compile("(" + "|".join(map(_any_case, ("password", "passwd", "secret", "token", "api_?key"))) + ")[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
-#: Strings that can hold a key: letters and digits mixed, without the signs that part words.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,40}[0-9])(?=[0-9+/]{0,40}[A-Za-z])[A-Za-z0-9+/]{16,}")
+#: Strings that can be a key, and parts of them that can: letters and digits mixed, without the signs that join words.
+WHOLE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+PART = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[0-9+/]*[A-Za-z])[A-Za-z0-9+/]{16,}")
 #: Words that make the text after them sensitive.
 SENSITIVE = re.compile(r"(?i)credential|bearer|auth|private|passphrase|pwd|signature|access|secret|token|key|login|sk[-_]|gh[pousr]_")
 #: Characters before a candidate that make its context, and that prime the compressor.
@@ -40,6 +44,10 @@ NOVEL = 0.8
 #: What keys are written in, the narrowest first; and characters from which on a random string's cost just grows with its length.
 ALPHABETS = ("0123456789ABCDEF", "0123456789abcdef", string.digits + string.ascii_uppercase, string.digits + string.ascii_lowercase, string.digits + string.ascii_letters)
 LONG = 4096
+#: Bits to say that a character is of the same kind as the one before it (capital, small letter, digit, sign), or of which other kind.
+SAME, OTHER = 0.3, 3.9
+#: Bits a character by which chance must explain a string better than words do.
+UNLIKE = 0.25
 IDENTIFIERS = (
     "configuration environment production development application authorization authentication credentials "
     "Authorization: Bearer Basic username password private public certificate signature access_token refresh_token "
@@ -64,12 +72,34 @@ def random_bytes(length: int, alphabet: str) -> float:
     return min(added_bytes("".join(rng.choices(alphabet, k=length))) for _ in range(4))
 
 
+def alphabet_of(candidate: str) -> str:
+    signs = "".join(sorted({*candidate} - {*ALPHABETS[-1]}))
+    return next(a for a in ALPHABETS if {*candidate} <= {*a, *signs}) + signs
+
+
+def spelt_like_words(candidate: str, before: str) -> bool:
+    """Whether words, spelt like IDENTIFIERS and the text before, explain a candidate about as well as chance does."""
+    known = (IDENTIFIERS.decode() + before.replace(candidate, " ")).lower()
+    pairs, firsts = Counter(zip(known, known[1:], strict=False)), Counter()
+    for (a, b), n in pairs.items():
+        if b in string.ascii_lowercase:
+            firsts[a] += n
+    kind = lambda c: (c.isupper(), c.islower(), c.isdigit())
+    bits = 0.0
+    for (a, b), n in Counter(zip("-" + candidate, candidate, strict=False)).items():
+        bits += n * (SAME if kind(a) == kind(b) else OTHER)
+        if b.isalpha():
+            a = a.lower() if a.isalpha() else " "
+            bits += n * math.log2((firsts[a] + 8) / (pairs[a, b.lower()] + 8 / 26))
+        else:
+            bits += n * math.log2(10 if b.isdigit() else 2)
+    return bits < len(candidate) * (math.log2(len(alphabet_of(candidate))) + UNLIKE)
+
+
 def novelty(candidate: str, before: str) -> float:
     """What a candidate adds, as a share of what a random string of its length and alphabet would."""
-    signs = "".join(sorted({*candidate} - {*ALPHABETS[-1]}))
-    alphabet = next(a for a in ALPHABETS if {*candidate} <= {*a, *signs}) + signs
     length = min(len(candidate), LONG)
-    return added_bytes(candidate, before) / random_bytes(length, alphabet) * length / len(candidate)
+    return added_bytes(candidate, before) / random_bytes(length, alphabet_of(candidate)) * length / len(candidate)
 
 
 def find_copies(text: str, found: list[tuple[int, int, int]], strings: set[str]) -> list[tuple[int, int, int]]:
@@ -111,21 +141,28 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     if any(w in low for w in ("passw", "secret", "token", "apikey", "api_key")):
         assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         found += [(m.start(), 0, m.end()) for m in assigned]
-        strings |= {v for m in assigned if re.search("[A-Za-z0-9]", v := m[2].rstrip("."))}  # a full stop ends the sentence
+        values = {(m[2].rstrip("."), m.start(2)) for m in assigned}  # a full stop ends the sentence
+        # "password = password" gives no secret away
+        strings |= {v for v, at in values if re.search("[0-9]", v) or re.search("[A-Za-z]", v) and not spelt_like_words(v, text[max(0, at - PRIMED):at])}
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     strings |= {text[s:e] for s, kind, e in found if kind}
-    taken = sorted((s, e) for s, _, e in found)
-    k = 0
-    for m in CANDIDATE.finditer(text):
-        while k < len(taken) and taken[k][1] <= m.start():
-            k += 1
-        if k < len(taken) and taken[k][0] < m.end() or not SENSITIVE.search(text, max(0, m.start() - CONTEXT), min(m.end(), m.start() + 4)):
-            continue
-        if novelty(m[0], text[max(0, m.start() - PRIMED):m.start()]) >= NOVEL:
-            found.append((m.start(), 3, m.end()))
-            strings.add(m[0])
+    for pattern in (WHOLE, PART):
+        taken, k = sorted((s, e) for s, _, e in found), 0
+        for m in pattern.finditer(text):
+            while k < len(taken) and taken[k][1] <= m.start():
+                k += 1
+            worded = not PART.fullmatch(m[0])
+            # a joined string may name what it holds
+            if k < len(taken) and taken[k][0] < m.end() or not SENSITIVE.search(text, max(0, m.start() - CONTEXT), min(m.end(), m.start() + (CONTEXT if worded else 4))):
+                continue
+            before = text[max(0, m.start() - PRIMED):m.start()]
+            if worded and (not re.search("[A-Za-z]", m[0]) or spelt_like_words(m[0], before)):
+                continue
+            if novelty(m[0], before) >= NOVEL:
+                found.append((m.start(), 3, m.end()))
+                strings.add(m[0])
     return sorted(found + find_copies(text, found, strings))
 
 

@@ -193,7 +193,8 @@ def test_every_copy_of_a_secret_is_found():
     masked = lambda text: secrets.redact(text, secrets.find_spans(text), "*")
     assert masked(f"credential {key}, credential {key}, x{key}y {key}{key}") == "credential *, credential *, x*y **"
     assert masked("user hunter2hunter2 has password: hunter2hunter2. Not hunter2.") == "user * has * Not hunter2."
-    assert masked("passphrases: token=correcthorse, correcthorse, correcthorses") == "passphrases: *, *, correcthorses"
+    assert masked("token=qxzvkjwq, qxzvkjwq, qxzvkjwqs") == "*, *, qxzvkjwqs"
+    assert masked("password=password and the password") == "* and the password"
     assert masked(f"{digest} AKIA{'B2' * 8} {digest[:20]} xAKIA{'B2' * 8}") == f"* * {digest[:20]} x*"
     assert masked("password: ........ and then ........") == "* and then ........"
 
@@ -207,6 +208,16 @@ def test_random_strings_of_any_length_are_secrets(alphabet):
     assert secrets.find_spans("credential " + "Ab1" * 500) == []
 
 
+def test_keys_with_joints_are_whole_and_names_are_none():
+    rng = random.Random(7)
+    letters = string.ascii_letters + string.digits
+    for alphabet, length in ((letters, 16), (letters + "-_", 22), (letters + "-_", 43), (string.ascii_letters, 60)):
+        keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(200)]  # made up
+        assert sum(secrets.find_spans(f"credential {k} end") == [(11, 3, 11 + length)] for k in keys) >= 198
+    for name in ("user-access-configuration-2024", "https://www.example.com/authentication/session-version-12", "private_key_environment_name_2", "ApplicationAuthorizationSession"):
+        assert secrets.find_spans(f"credential {name} end") == []
+
+
 def test_nearest_vectors_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(kdtree, "SHARD_ROWS", 150)
     monkeypatch.setattr(kdtree, "BLOCK_ROWS", 40)
