@@ -1,8 +1,8 @@
 """Conversations as training text, in windows of a bounded number of tokens.
 
-Every turn becomes ``<|role|>text<|end|>``. Prefix sums of the turns' tokens
-deal a conversation's turns into windows that begin and end with a turn. Each
-window opens with the conversation's system turn and the last turns of the
+Every turn becomes ``<|role|>text<|end|>``. By prefix sums of the turns' tokens,
+each window takes turns as long as they fit; a conversation that fits stays
+whole. Each window opens with the conversation's system turn and the last turns of the
 window before it, as far as ``history`` tokens go. The loss mask covers what
 the assistant says, but not where it is repeated.
 
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = "<|end|>"
+#: Budgets of tokens that are dealt into windows at a time; a window also ends where such a part of a long conversation does.
+PART = 256
 
 
 def escape(text: Column) -> Column:
@@ -31,6 +33,19 @@ def turn_tokens(text: Column) -> Column:
     return F.ceil(F.octet_length(text) / 4) + 4
 
 
+def _first_places(history: int) -> Column:
+    """The places of the turns in ``turns`` that begin a window: those that no longer fit into ``room`` with the turns before them."""
+    first = F.element_at("turns", 1)
+    state = lambda start, base, places: F.struct(start.alias("start"), base.alias("base"), places.alias("places"))
+
+    def step(s: Column, t: Column) -> Column:
+        full = (t["stop"] - s["base"] > F.col("room")) & (t["start"] > s["start"])
+        return F.when(full, state(t["start"], F.greatest(t["near"], s["start"]), F.concat(s["places"], F.array(t["place"])))).otherwise(s)
+
+    opening = state(first["start"], first["start"] - F.when(F.col("part") > 0, F.lit(history)).otherwise(0), F.array(first["place"]))
+    return F.aggregate("turns", opening, step, lambda s: s["places"])
+
+
 def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens=turn_tokens) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text) as windows of at most ``budget`` tokens.
 
@@ -51,15 +66,20 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, token
     turns = turns.withColumn("place", F.row_number().over(ordered)).withColumn("size", tokens(F.col("text")).cast("long"))
     turns = turns.withColumn("system", (F.col("place") == 1) & (F.col("role") == "system")).withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("size")))
     turns = turns.withColumn("stop", F.sum("own").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).withColumn("start", F.col("stop") - F.col("own"))
-    # new turns of a window start within one stride, so they exceed it by less than the longest turn
-    fixed = F.max(F.when(F.col("system"), F.col("size")).otherwise(0)).over(whole) + history + F.max("own").over(whole)
-    turns = turns.withColumn("stride", F.greatest(F.lit(1), budget - fixed)).withColumn("total", F.max("stop").over(whole))
-    turns = turns.withColumn("window", F.floor(F.col("start") / F.col("stride")))
-    after = F.max("stop").over(Window.partitionBy("conv_id", "window"))  # where the next window starts
-    turns = turns.withColumn("after", after).withColumn("windows", F.when(F.col("system"), F.collect_set("window").over(whole)))
+    turns = turns.withColumn("total", F.max("stop").over(whole)).withColumn("room", budget - F.max(F.when(F.col("system"), F.col("size")).otherwise(0)).over(whole))
+    turns = turns.withColumn("part", F.floor(F.col("start") / (PART * budget)))
+    # where the turns start that a window repeats if it begins with this turn
+    near = F.min("start").over(Window.partitionBy("conv_id", "part").orderBy("start").rangeBetween(-history, 0))
+    turn = F.struct("place", "start", "stop", near.alias("near"), "role", "text", "system")
+    parts = turns.withColumn("t", turn).groupBy("conv_id", "part", "total", "room").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    turns = parts.withColumn("firsts", _first_places(history)).select("conv_id", "total", "firsts", F.explode("turns").alias("t")).select("conv_id", "total", "firsts", "t.*")
+    turns = turns.withColumn("window", F.array_max(F.filter("firsts", lambda p: p <= F.col("place")))).drop("firsts")
+    window = Window.partitionBy("conv_id", "window")
+    turns = turns.withColumn("after", F.max("stop").over(window)).withColumn("next", F.max("place").over(window) + 1)  # where the next window starts
+    turns = turns.withColumn("windows", F.when(F.col("system"), F.collect_set("window").over(whole)))
 
     again = (F.col("after") < F.col("total")) & (F.col("after") - F.col("start") <= history)
-    into = F.when(F.col("system"), F.col("windows")).when(again, F.array("window", F.floor(F.col("after") / F.col("stride")))).otherwise(F.array("window"))
+    into = F.when(F.col("system"), F.col("windows")).when(again, F.array("window", "next")).otherwise(F.array("window"))
     placed = turns.withColumn("into", F.explode(into)).withColumn("repeated", F.col("into") > F.col("window"))
     opening, body = F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>")), escape(F.col("text"))
     placed = placed.withColumn("opening", opening).withColumn("body", body).withColumn("piece", F.concat("opening", "body", F.lit(END)))

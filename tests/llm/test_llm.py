@@ -256,6 +256,30 @@ def test_chat_windows_read_back(spark):
     assert chat.conversation_digests(df.limit(0)).count() == 0
 
 
+def test_chat_windows_are_full(spark, monkeypatch):
+    rng = random.Random(8)
+    sizes = {1: [300, 1500], 2: [40, 2000, 40], 3: [rng.choice([10, 60, 300, 900]) for _ in range(300)], 4: [100] * 20}
+    turns = [(c, t, ["user", "assistant"][t % 2], "x" * (4 * n - 16)) for c, ns in sizes.items() for t, n in enumerate(ns)]  # made up
+    turns += [(4, -1, "system", "x" * 32)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+
+    def windows():
+        found = {}
+        for w in chat.chat_windows(df).orderBy("conv_id", "window").collect():
+            own = [len(p.split("|>")[1]) // 4 + 4 for p in w.formatted.split("<|end|>")[:-1]]
+            assert sum(own) <= 2048 or len(own) == w.repeated_turns + 1
+            found.setdefault(w.conv_id, []).append((own, w.repeated_turns))
+        assert all([n for own, again in found[c] for n in own[again:]] == ns for c, ns in sizes.items() if c < 4)
+        return found
+
+    found = windows()
+    assert found[1] == [([300, 1500], 0)] and len(found[4]) == 1
+    for (own, _), (more, again) in zip(found[3], found[3][1:], strict=False):
+        assert sum(own) + more[again] > 2048  # the next turn did not fit
+    monkeypatch.setattr(chat, "PART", 2)
+    assert len(windows()[3]) > len(found[3])
+
+
 def test_pieces_across_chunks(spark, docs, empty, monkeypatch):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     enc = sentencepieces.pieces(model)
