@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from changeflow import shipping
 from changeflow.llm.hashing import bounded, shingle_hashes, text_buffer
 
-#: Labelled documents to learn from, and words that get a weight, at most.
+#: Labelled documents to learn from, at most.
 LABELLED = 40_000
-WORDS = 1 << 18
 #: Documents that a site's prior counts for, and standard errors that a word's weight is lowered by.
 PRIOR, ERRORS = 50.0, 3.0
 HEADS = ("junk", "toxic")
@@ -36,7 +35,7 @@ def features(texts: pa.ChunkedArray | pa.Array) -> tuple[list[np.ndarray], np.nd
     size = np.maximum(np.diff(offsets), 1)
     shares = [np.diff(np.concatenate(([0], np.cumsum(table[data])))[offsets]) / size for table in _IS.values()]
     words, bounds = shingle_hashes(_PLAIN[data], offsets, 1)
-    words = (words >> np.uint64(46)).astype(np.int64)
+    words = words.view(np.int64)
     found = [np.unique(words[lo:hi]) for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
     count = np.maximum(np.diff(bounds), 1)
     # distinct words fall behind all words as texts grow, at about the power 0.85
@@ -45,15 +44,22 @@ def features(texts: pa.ChunkedArray | pa.Array) -> tuple[list[np.ndarray], np.nd
 
 
 class Model:
-    """For each head: how much each word tells, and the log-odds of a text's form and its most telling word."""
+    """For each head: how much each telling word tells, and the log-odds of a text's form and its most telling word.
 
-    def __init__(self, words: np.ndarray, form: np.ndarray):
-        self.words, self.form = words, form
+    ``hashes`` of the words ascend; the last is the greatest there is, so that every hash has a place.
+    """
+
+    def __init__(self, hashes: np.ndarray, words: np.ndarray, form: np.ndarray):
+        self.hashes, self.words, self.form = hashes, words, form
+
+    def most_telling(self, words: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, words)
+        return self.words[at[self.hashes[at] == words]].max(0, initial=0)
 
     def evidence(self, texts: pa.ChunkedArray | pa.Array) -> np.ndarray:
         """One row a text: its levels as ones and zeros, the most telling word of each head, and a one."""
         words, levels = features(texts)
-        top = np.array([self.words[f].max(0, initial=0) for f in words]).reshape(-1, len(HEADS))
+        top = np.array([self.most_telling(f) for f in words]).reshape(-1, len(HEADS))
         ones = (levels[:, :, None] == np.arange(_LEVELS)).reshape(len(levels), levels.shape[1] * _LEVELS)
         return np.column_stack([ones, top, np.ones(len(levels))])
 
@@ -65,7 +71,8 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
     """Learn from the documents that ``labels`` (doc_id, quality, toxic) names.
 
     At most LABELLED of the labels are used, chosen by a hash of their id; that
-    bounds what is broadcast and what the regression holds. Null labels count
+    bounds the words that tell something, which are broadcast, and what the
+    regression holds. Null labels count
     as good and harmless. Without labelled documents every document is fit.
     """
     chosen = labels.where(f"{id_col} is not null").select(F.col(id_col).alias("key"), (F.coalesce("quality", F.lit(1)) == 0).alias("junk"), (F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"))
@@ -76,23 +83,25 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
         return np.column_stack([np.ones(len(batch), bool), batch["junk"].to_numpy(False), batch["toxic"].to_numpy(False)]).astype(np.int64)
 
     def count(batches):
-        sums = np.zeros((WORDS + 1, 3), np.int64)
         for batch in (part for whole in batches for part in bounded(whole, "text")):
-            for own, mark in zip(features(batch["text"])[0], marks(batch), strict=True):
-                sums[own] += mark
-                sums[-1] += mark
-        has = np.flatnonzero(sums[:, 0])
-        yield pa.RecordBatch.from_arrays([pa.array(has), *(pa.array(c) for c in sums[has].T)], ["word", "docs", "junk", "toxic"])
+            found = features(batch["text"])[0]
+            words, at = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_inverse=True)
+            own = np.repeat(marks(batch), [len(f) for f in found], axis=0)
+            sums = [np.bincount(at, c, len(words)).astype(np.int64) for c in own.T]
+            yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, sums)], ["word", "docs", "junk", "toxic"])
 
     shipping.ensure()
-    counted = known.mapInArrow(count, "word long, docs long, junk long, toxic long")
-    sums = np.zeros((WORDS + 1, 3))
-    rows = counted.groupBy("word").agg(F.sum("docs"), F.sum("junk"), F.sum("toxic")).toPandas().to_numpy()  # WORDS + 1 rows at most
-    sums[rows[:, 0].astype(int)] = rows[:, 1:]
-    total, with_it, without = sums[-1], sums[:-1, 1:], sums[:-1, :1] - sums[:-1, 1:]
-    words = np.log((with_it + 0.5) / (total[1:] + 1)) - np.log((without + 0.5) / (total[0] - total[1:] + 1))
-    words -= ERRORS * np.sqrt(1 / (with_it + 0.5) + 1 / (without + 0.5))  # what is certain of it
-    model = Model(np.maximum(words, 0), np.zeros(0))
+    total = known.agg(F.count("*").alias("docs"), *(F.count_if(h).alias(h) for h in HEADS)).first()
+    counted = known.mapInArrow(count, "word long, docs long, junk long, toxic long").groupBy("word").agg(*(F.sum(c).alias(c) for c in ("docs", *HEADS)))
+
+    def weight(head: str) -> Column:
+        with_it, without = F.col(head) + 0.5, F.col("docs") - F.col(head) + 0.5
+        tells = F.log(with_it / (total[head] + 1)) - F.log(without / (total["docs"] - total[head] + 1))
+        return F.greatest(F.lit(0.0), tells - ERRORS * F.sqrt(1 / with_it + 1 / without))  # what is certain of it
+
+    telling = counted.select("word", *(weight(h).alias(h) for h in HEADS)).where(" or ".join(f"{h} > 0" for h in HEADS)).toPandas().sort_values("word")
+    hashes = np.append(telling["word"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    model = Model(hashes, np.vstack([telling[[*HEADS]].to_numpy(np.float64), np.zeros((1, len(HEADS)))]), np.zeros(0))
 
     def describe(batches):
         for batch in (part for whole in batches for part in bounded(whole, "text")):
@@ -102,9 +111,9 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
     rows = [r[0] for r in known.mapInArrow(describe, "row binary").collect()]  # a few for each label at most
     if not rows:
         width = model.evidence(pa.array([""])).shape[1]
-        return Model(model.words, np.vstack([np.zeros((width - 1, len(HEADS))), np.full((1, len(HEADS)), -10.0)]))
+        return Model(model.hashes, model.words, np.vstack([np.zeros((width - 1, len(HEADS))), np.full((1, len(HEADS)), -10.0)]))
     rows = np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(np.float64)
-    return Model(model.words, np.column_stack([_regress(rows[:, :-2], rows[:, k]) for k in (-2, -1)]))
+    return Model(model.hashes, model.words, np.column_stack([_regress(rows[:, :-2], rows[:, k]) for k in (-2, -1)]))
 
 
 def _regress(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
@@ -129,7 +138,7 @@ def score_documents(docs: DataFrame, model: Model, host: Column | str = "source"
     if "verdict" in docs.columns:
         raise ValueError("column exists already: verdict")
     shipping.ensure()
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.form))  # as many weights for any corpus
+    shared = docs.sparkSession.sparkContext.broadcast((model.hashes, model.words, model.form))  # LABELLED bounds it
 
     @F.arrow_udf("struct<junk: double, toxic: double>")
     def log_odds(texts: pa.Array) -> pa.Array:

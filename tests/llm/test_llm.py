@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from changeflow.llm import chat, fingerprints, jaccard_join, kdtree, packing, quality, secrets, sentencepieces, suffix_dedup, token_files
 from changeflow.llm.components import components
@@ -303,10 +304,11 @@ def test_quality_on_held_out_labels(spark, data_root, docs, empty):
     base = os.path.join(data_root, "sf0.1")
     table, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
     model = quality.fit(table, labels.where("doc_id % 2 = 0"))
-    scored = quality.score_documents(table, model).select("doc_id", "verdict.junk", "verdict.keep").join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    scored = quality.score_documents(table, model).select("doc_id", "verdict.junk", F.col("verdict.toxic").alias("harm"), "verdict.keep").join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert ((scored.junk > 0.5) == (scored.quality == 0)).mean() > 0.97
     clean = scored[(scored.quality == 1) & (scored.toxic == 0)]
     assert clean.keep.mean() > 0.96
+    assert (scored[scored.toxic == 1].harm > 0.5).mean() > 0.75
     assert quality.score_documents(docs, model, "batch", "id").count() == docs.count()
     nothing = quality.fit(empty, labels.limit(0))
     assert quality.score_documents(docs, nothing, "batch", "id").where("verdict.keep").count() == docs.count()
