@@ -150,18 +150,21 @@ def score_documents(docs: DataFrame, model: Model, host: Column | str = "source"
     scored = docs.withColumn("verdict", F.struct(log_odds(text_col).alias("odds"), as_column(host).alias("host"), as_column(path).alias("path")))
     chance = lambda odds: 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))))
     logit = lambda p: F.log(p / (1 - p))
-    paths = scored.select("verdict.*").groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(chance(F.col("odds.junk"))).alias("junk"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("junk").alias("host_junk"))
-    corpus = hosts.agg(F.sum("host_n"), F.sum("host_junk")).first()
-    overall = min(max((corpus[1] or 0.0) / (corpus[0] or 1), 1e-6), 1 - 1e-6)
-    at_host = (F.col("host_junk") + PRIOR * overall) / (F.col("host_n") + PRIOR)
-    sites = paths.join(hosts.withColumnRenamed("host", "h"), F.col("host").eqNullSafe(F.col("h")))
-    sites = sites.select(F.struct("host", "path").alias("place"), ((F.col("junk") + PRIOR * at_host) / (F.col("n") + PRIOR)).alias("site"))
+    paths = scored.select("verdict.*").groupBy("host", "path").agg(F.count("*").alias("n"), *(F.sum(chance(F.col(f"odds.{h}"))).alias(h) for h in HEADS))
+    hosts = paths.groupBy(F.col("host").alias("h")).agg(F.sum("n").alias("host_n"), *(F.sum(h).alias(f"host_{h}") for h in HEADS))
+    corpus = hosts.agg(F.sum("host_n").alias("n"), *(F.sum(f"host_{h}").alias(h) for h in HEADS)).first()
+    overall = {h: min(max((corpus[h] or 0.0) / (corpus["n"] or 1), 1e-6), 1 - 1e-6) for h in HEADS}
+
+    def at_path(head: str) -> Column:
+        at_host = (F.col(f"host_{head}") + PRIOR * overall[head]) / (F.col("host_n") + PRIOR)
+        return (F.col(head) + PRIOR * at_host) / (F.col("n") + PRIOR)
+
+    sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("h")))
+    sites = sites.select(F.struct("host", "path").alias("place"), F.struct(*(at_path(h).alias(h) for h in HEADS)).alias("site"))
     place = F.struct("verdict.host", "verdict.path")
     joined = scored.join(sites, place.eqNullSafe(F.col("place")), "left")
-    junk = chance(F.col("verdict.odds.junk") + logit(F.col("site")) - float(np.log(overall / (1 - overall))))
-    toxic = chance(F.col("verdict.odds.toxic"))
-    verdict = F.struct(junk.alias("junk"), toxic.alias("toxic"), F.col("site"), ((junk < 0.5) & (toxic < 0.5)).alias("keep"))
+    junk, toxic = (chance(F.col(f"verdict.odds.{h}") + logit(F.col("site")[h]) - float(np.log(overall[h] / (1 - overall[h])))) for h in HEADS)
+    verdict = F.struct(junk.alias("junk"), toxic.alias("toxic"), F.col("site")["junk"].alias("site"), ((junk < 0.5) & (toxic < 0.5)).alias("keep"))
     return joined.select(*(f"`{c}`" for c in docs.columns), verdict.alias("verdict"))
 
 

@@ -9,6 +9,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -300,6 +301,18 @@ def test_pieces_across_chunks(spark, docs, empty, monkeypatch):
     assert sentencepieces.encode_pieces(empty, model).count() == 0
 
 
+def test_toxic_sites_weigh_on_their_documents(spark):
+    # made-up texts: in a model of one telling word, "vile" leaves a doubt
+    form = np.zeros((len(quality.Model(np.array([2**63 - 1]), np.zeros((1, 2)), np.zeros(0)).evidence(pa.array([""]))[0]), 2))
+    form[-2:] = [[0, 1], [-9, -5]]
+    hashes = np.sort(np.concatenate(quality.features(pa.array(["vile awful"]))[0]))
+    weights = np.where(hashes == quality.features(pa.array(["vile"]))[0][0][0], 4.5, 9.0)
+    model = quality.Model(np.append(hashes, 2**63 - 1), np.column_stack([np.zeros(3), np.append(weights, 0)]), form)
+    rows = [("bad", "awful")] * 300 + [("good", "nice")] * 900 + [("bad", "vile"), ("good", "vile")]
+    scored = quality.score_documents(spark.createDataFrame(rows, "host string, text string"), model, "host", F.lit("x"))
+    assert {r.host: r.verdict.keep for r in scored.where("text = 'vile'").collect()} == {"bad": False, "good": True}
+
+
 def test_quality_on_held_out_labels(spark, data_root, docs, empty):
     base = os.path.join(data_root, "sf0.1")
     table, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
