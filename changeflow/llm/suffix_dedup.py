@@ -4,17 +4,15 @@ A byte is removed when a string of ``length`` bytes that covers it also starts
 somewhere else, in another document or in the same one. Strings never cross
 documents and are judged on the input, so overlapping repeats all count.
 
-Each batch of documents gets a suffix array: the starts of its suffixes sorted
-by their first bytes, as far as they matter. Only suffixes that share those
-first bytes have to meet, so the order is that of 64-bit keys of the prefix
-rather than the alphabet's. The arrays enter a logarithmic family of levels
-(``repeats``) that finds the matches. This happens twice:
-
-1. A sparse suffix array of 64-byte prefixes at starts which the text itself
-   selects (the least key of each 64 neighbours), so that copies select alike.
-   A long repeat consists of selected starts that are all repeated.
-2. A full suffix array of ``length``-byte prefixes, only where step 1 leaves a
-   long repeat possible.
+Strings of one length only have to be told equal or not, so sorted 64-bit hashes
+of fixed windows stand for the suffixes that start there; no suffix array is
+built. The hashes of each batch of documents enter a logarithmic family of
+levels (``repeats``) that finds the matches. This happens twice:
+
+1. Windows of 64 bytes at starts which the text itself selects (the least hash
+   of each 64 neighbours), so that copies select alike. A long repeat consists
+   of selected starts that are all repeated.
+2. Windows of ``length`` bytes, only where step 1 leaves a long repeat possible.
 """
 
 from __future__ import annotations
