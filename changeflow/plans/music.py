@@ -327,14 +327,26 @@ def music_chart_changes(spark: SparkSession, base_dir: str, k: int = CHART_SIZE,
     genres = table(spark, base_dir, "songs").select("song_id", F.lower("genre").alias("genre"))
     timed = with_stream_time(table(spark, base_dir, "play_events").select("offset", "ts", "song_id", "duration_ms"))
     plays = lookup_join(timed.where(F.col("duration_ms") >= CHART_MIN_MS), genres, ["song_id"], how="inner")
-    block = hour_bucket("stream_ts", block_seconds)
-    counted = running_aggregate(plays.select("offset", "stream_ts", "song_id", "genre"), ["song_id"],
-                                ["stream_ts", "offset"], F.lit(1), "plays", agg="count", bucket=block, peers=False)
+    return chart_changes(plays.select("offset", F.col("stream_ts").alias("ts"), "song_id", "genre"), None, k, block_seconds)
+
+
+def chart_changes(plays: DataFrame, before: DataFrame | None, k: int = CHART_SIZE, block_seconds: int = 3600) -> DataFrame:
+    """Changes of each genre's top ``k`` by ``plays`` (offset, ts, song_id, genre), in order of (ts, offset).
+
+    ``before`` (song_id, genre, plays) holds the counts of earlier plays.
+    """
+    block = hour_bucket("ts", block_seconds)
+    counted = running_aggregate(plays, ["song_id"], ["ts", "offset"], F.lit(1), "plays", agg="count", bucket=block, peers=False)
+    if before is not None:
+        counted = counted.join(before.select("song_id", F.col("plays").alias("earlier")), "song_id", "left")
+        counted = counted.withColumn("plays", F.col("plays") + F.coalesce("earlier", F.lit(0))).drop("earlier")
     counted = counted.withColumn("block", block)
 
     best = Window.partitionBy("genre", "block").orderBy(F.col("plays").desc(), F.col("song_id").asc())
-    leaders = (counted.groupBy("genre", "block", "song_id").agg(F.max("plays").alias("plays"))
-               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+    leaders = counted.groupBy("genre", "block", "song_id").agg(F.max("plays").alias("plays"))
+    if before is not None:  # as a block before all others
+        leaders = leaders.unionByName(before.select("genre", F.lit(-1 << 40).alias("block"), "song_id", "plays"))
+    leaders = (leaders.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
 
     def open_block(chart, row):
         out = []
@@ -358,10 +370,10 @@ def music_chart_changes(spark: SparkSession, base_dir: str, k: int = CHART_SIZE,
             out.append(change | {"song_id": gone, "plays": None, "deleted": True})
         return chart, out
 
-    # An opening row has no stream time, and nulls sort first.
+    # An opening row has no time, and nulls sort first.
     rows = counted.withColumn("opening", F.lit(False)).unionByName(
         opening.withColumn("opening", F.lit(True)), allowMissingColumns=True)
-    rows = rows.select("genre", "block", F.unix_micros("stream_ts").alias("at"),
+    rows = rows.select("genre", "block", F.unix_micros("ts").alias("at"),
                        F.coalesce("offset", F.lit(-1)).alias("offset"), "song_id", "plays", "opening")
     return ordered_fold(rows, ["genre", "block"], ["at", "offset"], dict, follow,
                         "offset long, genre string, song_id long, plays long, deleted boolean")

@@ -188,7 +188,7 @@ SELECT account, count(*)::BIGINT AS count,
 FROM ok GROUP BY account
 """
 
-WIKI_JSON_TO_AVRO_SQL = """
+WIKI_JSON_TO_AVRO_SQL = r"""
 WITH w AS (SELECT "offset", decode(value) AS t FROM raw_records WHERE topic = 'wiki-feed'),
 j AS (SELECT "offset", CASE WHEN t IS NOT NULL AND json_valid(t) THEN t::JSON END AS js FROM w),
 ok AS (SELECT * FROM j WHERE js IS NOT NULL AND json_type(js) = 'OBJECT'
@@ -196,7 +196,7 @@ ok AS (SELECT * FROM j WHERE js IS NOT NULL AND json_type(js) = 'OBJECT'
         AND coalesce(json_type(js, '$.is_new'), 'NULL') <> 'NULL')
 SELECT "offset", json_extract_string(js, '$.user') AS "user",
        CASE WHEN json_type(js, '$.is_new') = 'BOOLEAN' THEN json_extract_string(js, '$.is_new') = 'true'
-            WHEN json_type(js, '$.is_new') = 'VARCHAR' THEN trim(json_extract_string(js, '$.is_new')) = 'true'
+            WHEN json_type(js, '$.is_new') = 'VARCHAR' THEN regexp_matches(json_extract_string(js, '$.is_new'), '^[\x00-\x20]*true[\x00-\x20]*$')
             ELSE false END AS is_new,
        json_extract_string(js, '$.content') AS content
 FROM ok

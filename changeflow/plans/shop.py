@@ -54,7 +54,10 @@ def _order_value() -> F.Column:
 # ---------------------------------------------------------------- checks
 
 def _details_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = created_orders(spark, base_dir)
+    return judge_details(created_orders(spark, base_dir))
+
+
+def judge_details(orders: DataFrame) -> DataFrame:
     ok = (F.col("customer_id").isNotNull() & F.col("product").isNotNull()
           & (F.col("quantity") >= 0) & (F.col("price") >= 0))
     return orders.select("offset", "ts", "order_id", F.lit("ORDER_DETAILS_CHECK").alias("check_type"),
@@ -83,21 +86,35 @@ def fraud_check(spark: SparkSession, base_dir: str, limit: float = FRAUD_LIMIT,
     failed ones too. Sessions, session assignment and the running sum are
     all two-level, so one very active customer is split by time bucket.
     """
-    return _fraud_verdicts(spark, base_dir, limit, gap_seconds).drop("ts")
+    return _fraud_verdicts(spark, base_dir, limit, gap_seconds).drop("ts", "spent")
 
 
 def _fraud_verdicts(spark: SparkSession, base_dir: str, limit: float = FRAUD_LIMIT,
                     gap_seconds: int = FRAUD_GAP_SECONDS) -> DataFrame:
     """Fraud verdicts with the time of the judged order row."""
-    orders = (created_orders(spark, base_dir).where(F.col("customer_id").isNotNull())
+    return judge_value(created_orders(spark, base_dir), limit=limit, gap_seconds=gap_seconds)
+
+
+def judge_value(orders: DataFrame, before: DataFrame | None = None, limit: float = FRAUD_LIMIT,
+                gap_seconds: int = FRAUD_GAP_SECONDS) -> DataFrame:
+    """Fraud verdicts on order rows.
+
+    ``before`` (customer_id, ts, value) holds each customer's last order time
+    and the value of the session it belongs to. ``spent`` is the exact total.
+    """
+    orders = (orders.where(F.col("customer_id").isNotNull())
               .select("offset", "ts", "order_id", "customer_id", _order_value().cast(MONEY).alias("value")))
+    if before is not None:  # stands for the session's earlier orders and is dropped at the end
+        earlier = before.join(orders, "customer_id", "left_semi").withColumn("offset", F.lit(-1).cast("long"))
+        orders = orders.unionByName(earlier, allowMissingColumns=True)
     sess = sessions(orders.select("customer_id", "ts"), ["customer_id"], gap_seconds)
     placed = assign_sessions(orders, sess, ["customer_id"])
     run = running_aggregate(placed, ["customer_id", "session_start"], ["ts", "offset"], "value", "total",
                             agg="sum", peers=False)
-    return run.select("offset", "order_id", "customer_id", F.col("total").cast("double").alias("total"),
+    return run.where("offset >= 0").select("offset", "order_id", "customer_id", F.col("total").cast("double").alias("total"),
                       F.lit("FRAUD_CHECK").alias("check_type"),
-                      F.when(F.col("total") >= limit, FAIL).otherwise(PASS).alias("result"), "ts")
+                      F.when(F.col("total") >= limit, FAIL).otherwise(PASS).alias("result"), "ts",
+                      F.col("total").cast(MONEY).alias("spent"))
 
 
 FRAUD_CHECK_SQL = """
@@ -122,6 +139,8 @@ INVENTORY_SCHEMA = StructType([
 
 
 def _reserve_step(state, row):
+    if row["opening"]:
+        return [row["quantity"]], []
     reserved = state[0]
     ok = row["stock"] - reserved - row["quantity"] >= 0
     out = {"offset": row["offset"], "ts": row["ts"], "order_id": row["order_id"], "product": row["product"],
@@ -136,17 +155,23 @@ def inventory_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inventory verdicts with the order quantity (see ``inventory_check``)."""
     orders = (created_orders(spark, base_dir).where(F.col("product").isNotNull())
               .select("offset", "ts", "order_id", "product", "quantity"))
-    return _reserve(orders, table(spark, base_dir, "stock_updates"))
+    return reserve(orders, table(spark, base_dir, "stock_updates"))
+
 
+def reserve(orders: DataFrame, stock: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Judge and reserve each order in turn against its product's level at the order's ``ts``.
 
-def _reserve(orders: DataFrame, stock: DataFrame) -> DataFrame:
-    """Judge and reserve each order in turn against its product's level at the order's ``ts``."""
+    ``before`` (product, reserved) holds what earlier orders reserved.
+    """
     stock = stock.select("product", "ts", "offset", "stock")
     with_stock = asof_join(orders, stock, ["product"], ["stock"], how="inner", deleted=None)
+    rows = with_stock.select("offset", "ts", "order_id", "product", F.col("quantity").cast("long").alias("quantity"), "stock", F.lit(False).alias("opening"))
+    if before is not None:  # an opening row has no time, and nulls sort first
+        opening = before.join(orders, "product", "left_semi").select("product", F.col("reserved").alias("quantity"), F.lit(True).alias("opening"))
+        rows = rows.unionByName(opening, allowMissingColumns=True).fillna(0, ["offset", "stock"])
     # Reservations depend on which earlier orders passed, so each product's
     # orders are folded in (ts, offset) order; products run in parallel.
-    return ordered_fold(with_stock.select("offset", "ts", "order_id", "product", "quantity", "stock"),
-                        ["product"], ["ts", "offset"], lambda: [0], _reserve_step, INVENTORY_SCHEMA)
+    return ordered_fold(rows, ["product"], ["ts", "offset"], lambda: [0], _reserve_step, INVENTORY_SCHEMA)
 
 
 def inventory_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,10 +181,10 @@ def inventory_check(spark: SparkSession, base_dir: str) -> DataFrame:
     Reservations start at 0 per product and are never released; a failed
     order reserves nothing.
     """
-    return _as_inventory_check(inventory_verdicts(spark, base_dir))
+    return as_inventory_check(inventory_verdicts(spark, base_dir))
 
 
-def _as_inventory_check(verdicts: DataFrame) -> DataFrame:
+def as_inventory_check(verdicts: DataFrame) -> DataFrame:
     return verdicts.select("offset", "order_id", "product", "stock", "reserved_before",
                            F.lit("INVENTORY_CHECK").alias("check_type"), "result")
 
@@ -176,7 +201,7 @@ def sale_inventory_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
     orders = as_arrived("sale_orders").where((F.col("state") == "CREATED") & F.col("product").isNotNull())
     orders = one_record_per_offset(orders).select("offset", "ts", "order_id", "product", "quantity")
-    return _as_inventory_check(_reserve(orders, as_arrived("sale_stock")))
+    return as_inventory_check(reserve(orders, as_arrived("sale_stock")))
 
 
 def inventory_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,13 +225,22 @@ def all_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _decided(spark, base_dir, gap_seconds: int = VERDICT_GAP_SECONDS) -> DataFrame:
-    verdicts = all_verdicts(spark, base_dir)
-    sess = sessions(verdicts, ["order_id"], gap_seconds,
-                    aggs=[("passes", F.count_if(F.col("result") == PASS), "sum"),
-                          ("fails", F.count_if(F.col("result") == FAIL), "sum")])
-    per_order = sess.groupBy("order_id").agg(F.max("passes").alias("best"), F.sum("fails").alias("fails"))
+    counts = all_verdicts(spark, base_dir).select("order_id", "ts", (F.col("result") == PASS).cast("long").alias("passes"),
+                                                  (F.col("result") == FAIL).cast("long").alias("fails"))
+    return decide(counts, gap_seconds).select("order_id", "state").where(F.col("state").isNotNull())
+
+
+def decide(counts: DataFrame, gap_seconds: int = VERDICT_GAP_SECONDS) -> DataFrame:
+    """State of each order from ``counts`` (order_id, ts, passes, fails) of verdicts, null if undecided.
+
+    Also returns ``fails``, ``best`` (most passes in a session) and the end
+    and passes of the last session (``ts``, ``passes``).
+    """
+    sess = sessions(counts, ["order_id"], gap_seconds, aggs=[("passes", F.sum("passes"), "sum"), ("fails", F.sum("fails"), "sum")])
+    last = F.max(F.struct(F.col("session_end").alias("ts"), "passes"))
+    per_order = sess.groupBy("order_id").agg(F.max("passes").alias("best"), F.sum("fails").alias("fails"), last.alias("last"))
     state = F.when(F.col("fails") > 0, "FAILED").when(F.col("best") >= 3, "VALIDATED")
-    return per_order.select("order_id", state.alias("state")).where(F.col("state").isNotNull())
+    return per_order.select("order_id", state.alias("state"), "fails", "best", "last.*")
 
 
 def _first_created(spark, base_dir) -> DataFrame:
@@ -456,7 +490,7 @@ def customer_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Created orders and their value per customer, with the customer's current level."""
     orders = created_orders(spark, base_dir).where(F.col("customer_id").isNotNull())
     agg = orders.groupBy("customer_id").agg(F.count_distinct("order_id").alias("orders"),
-                                            F.sum(_order_value()).alias("value"))
+                                            F.sum(_order_value().cast(MONEY)).cast("double").alias("value"))
     levels = latest_per_key(_customers(spark, base_dir), ["customer_id"]).select("customer_id", "level")
     return agg.join(levels, on="customer_id", how="left").select("customer_id", "orders", "value", "level")
 
@@ -467,7 +501,7 @@ WITH o AS (SELECT DISTINCT "offset", order_id, customer_id, (quantity * price)::
 c AS (SELECT customer_id, level FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ts DESC, "offset" DESC) AS rn FROM shop_customers)
   WHERE rn = 1 AND NOT deleted)
-SELECT o.customer_id, count(DISTINCT order_id)::BIGINT AS orders, sum(value) AS value, any_value(c.level) AS level
+SELECT o.customer_id, count(DISTINCT order_id)::BIGINT AS orders, sum(value)::DOUBLE AS value, any_value(c.level) AS level
 FROM o LEFT JOIN c ON o.customer_id = c.customer_id GROUP BY o.customer_id
 """
 

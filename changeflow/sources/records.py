@@ -46,7 +46,7 @@ def decode_colour_votes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     are ignored. Colour validity is left to the caller.
     """
     rows = topic(records, "colour-votes").select("offset", "ts", "value", utf8("value").alias("text"))
-    fields = F.split(F.regexp_replace(F.col("text"), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col("text"), r",+\z", ""), ",", -1)
     ok = F.col("text").contains(",") & (F.size(fields) >= 2)
     parsed = rows.withColumn("_f", fields).withColumn("_ok", F.coalesce(ok, F.lit(False)))
     good = parsed.where("_ok").select("offset", "ts", F.lower(F.col("_f")[0]).alias("user"),
@@ -100,7 +100,7 @@ def decode_wiki_edits(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     present = (user_v.isNotNull() & ~F.is_variant_null(user_v) & new_v.isNotNull() & ~F.is_variant_null(new_v))
     is_new = (F.when(_json_kind(new_v) == "BOOLEAN", F.try_variant_get(new_v, "$", "boolean"))
               .when(_json_kind(new_v) == "STRING",
-                    F.trim(F.try_variant_get(new_v, "$", "string")) == "true")
+                    F.try_variant_get(new_v, "$", "string").rlike(r"\A[\x00-\x20]*true[\x00-\x20]*\z"))
               .otherwise(F.lit(False)))
     parsed = rows.withColumn("_ok", is_obj & F.coalesce(present, F.lit(False)))
     good = parsed.where("_ok").select(
