@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -17,6 +17,7 @@ from ..functions.time import epoch_millis_text
 from ..operators.asof import asof_join
 from ..operators.fold import ordered_fold
 from ..operators.lookup import keys_frame, lookup_join
+from ..operators.rankings import top_k_by_day
 from ..operators.running import hour_bucket, previous_value, running_aggregate
 from ..operators.sessions import insert_event, sessions
 from ..operators.sketch import SketchShape, build_sketch, estimate, heavy_hitters
@@ -377,3 +378,67 @@ def chart_changes(plays: DataFrame, before: DataFrame | None, k: int = CHART_SIZ
                        F.coalesce("offset", F.lit(-1)).alias("offset"), "song_id", "plays", "opening")
     return ordered_fold(rows, ["genre", "block"], ["at", "offset"], dict, follow,
                         "offset long, genre string, song_id long, plays long, deleted boolean")
+
+
+#: The day of all that is known before the rows at hand.
+EARLIER = "1000-01-01"
+
+
+def region_play_changes(plays: DataFrame, versions: DataFrame) -> DataFrame:
+    """How plays per region and song change by day, as signed ``n`` by (day, region, song_id).
+
+    ``plays`` has user_name, song_id, day and n. ``versions`` has the region
+    that a user_name has at the end of each day on which it was set. A play
+    counts for its listener's region, and all of a listener's plays go along
+    when the region changes. Rows dated ``EARLIER`` are known from before: they
+    are moved, but not counted again.
+    """
+    start = F.to_date(F.lit(EARLIER))
+    unset = versions.groupBy("user_name").agg(F.min("day").alias("day")).where(F.col("day") > start)
+    versions = versions.unionByName(unset.select("user_name", start.alias("day"), F.lit("UNKNOWN").alias("region")))
+    line = Window.partitionBy("user_name").orderBy("day")  # at most one row a day
+    homes = versions.withColumn("was", F.lag("region").over(line)).where(F.col("was").isNull() | (F.col("was") != F.col("region")))
+    homes = homes.select("user_name", F.col("day").alias("since"), F.lead("day").over(line).alias("until"), "region")
+    rows = plays.join(homes, "user_name", "left").where(F.col("until").isNull() | (F.col("until") > F.col("day")))
+    region, since = F.coalesce("region", F.lit("UNKNOWN")), F.greatest("since", "day")
+    gone = F.when(F.col("until").isNotNull(), F.struct(F.col("until").alias("day"), (-F.col("n")).alias("n")))
+    both = F.filter(F.array(F.struct(since.alias("day"), "n"), gone), lambda c: c["day"] > start)
+    changes = rows.select(region.alias("region"), "song_id", F.inline(both))
+    return changes.groupBy("day", "region", "song_id").agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+def daily_listening(plays: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Plays per user, song and day, and each user's region at the end of each day that brings a profile."""
+    day = F.to_date("ts").alias("day")
+    heard = plays.groupBy("user_name", "song_id", day).agg(F.count(F.lit(1)).alias("n"))
+    region = F.coalesce(F.when(~F.col("deleted"), F.col("region")), F.lit("UNKNOWN"))
+    last = F.max_by(region, F.struct("ts", "offset")).alias("region")
+    return heard, profiles.groupBy("user_name", day).agg(last)
+
+
+def region_song_charts(spark: SparkSession, base_dir: str, k: int = CHART_SIZE) -> DataFrame:
+    """The ``k`` most played songs of each region at the end of each day, by where their listeners live then."""
+    songs = table(spark, base_dir, "songs").select("song_id", "artist", "name")
+    plays = _chartable(spark, base_dir).join(songs, "song_id", "left_semi")
+    heard, regions = daily_listening(plays, table(spark, base_dir, "user_profiles"))
+    return ranked_by_region(region_play_changes(heard, regions), plays.agg(F.max(F.to_date("ts"))).scalar(), songs, k)
+
+
+def ranked_by_region(changes: DataFrame, last_day: Column, songs: DataFrame, k: int = CHART_SIZE) -> DataFrame:
+    top = top_k_by_day(changes, "region", "song_id", last_day, k, out="plays")
+    return lookup_join(top, songs.select("song_id", "artist", "name"), ["song_id"], how="inner").select(
+        "day", "region", F.col("rank").cast("int").alias("rank"), "song_id", "artist", "name", "plays")
+
+
+REGION_SONG_CHARTS_SQL = """
+WITH p AS (SELECT user_name, song_id, ts FROM play_events WHERE duration_ms >= 30000 AND song_id IN (SELECT song_id FROM songs)),
+d AS (SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 day))::DATE AS day FROM p),
+r AS (SELECT d.day, u.user_name, CASE WHEN u.deleted THEN NULL ELSE u.region END AS region
+      FROM d JOIN user_profiles u ON u.ts < d.day + INTERVAL 1 day
+      QUALIFY row_number() OVER (PARTITION BY d.day, u.user_name ORDER BY u.ts DESC, u."offset" DESC) = 1),
+c AS (SELECT d.day, coalesce(r.region, 'UNKNOWN') AS region, p.song_id, count(*)::BIGINT AS plays
+      FROM d JOIN p ON p.ts < d.day + INTERVAL 1 day LEFT JOIN r ON r.day = d.day AND r.user_name = p.user_name GROUP BY ALL)
+SELECT day, region, rank::INTEGER AS rank, song_id, artist, name, plays
+FROM (SELECT *, row_number() OVER (PARTITION BY day, region ORDER BY plays DESC, song_id) AS rank FROM c) JOIN songs USING (song_id)
+WHERE rank <= 5
+"""

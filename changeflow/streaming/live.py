@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.asof import asof_join
 from ..operators.changelog import latest_per_key
-from ..plans.music import chart_changes
+from ..plans.music import EARLIER, chart_changes, daily_listening, ranked_by_region, region_play_changes
 from ..plans.shop import as_inventory_check, reserve
 from ..sources.schemas import TABLES
 from ..sources.tables import read_stream
@@ -133,3 +133,49 @@ def music_chart_changes(spark: SparkSession, root: str, songs: DataFrame, comple
     ledger, rest = outcome(spark, root, CHART_KEYS, CHART_FEEDS, _follow_charts(songs), complete)
     done = ledger.feed("changes").drop("batch_id")
     return done.unionByName(rest.feeds["changes"]) if complete else done
+
+
+# ---------------------------------------------------------------- charts by the listeners' region
+
+HEARD = "user_name string, song_id long, n long"
+HOMES = "user_name string, region string"
+REGION_FEEDS = {"plays": TABLES["play_events"], "profiles": TABLES["user_profiles"]}
+REGION_KEYS = {"heard": ["user_name", "song_id"], "homes": ["user_name"]}
+
+
+def _follow_regions(songs: DataFrame):
+    def step(rows: DataFrame, ledger: Ledger, until: int | None) -> Changes:
+        plays = rows_of(rows, "plays").where("duration_ms >= 30000").join(songs, "song_id", "left_semi")
+        heard, regions = daily_listening(plays, rows_of(rows, "profiles"))
+        earlier = F.to_date(F.lit(EARLIER)).alias("day")
+        before, homes = ledger.table("heard", HEARD), ledger.table("homes", HOMES)
+        moving = before.join(regions, "user_name", "left_semi").select("user_name", "song_id", earlier, "n")
+        changes = region_play_changes(heard.unionByName(moving), regions.unionByName(homes.select("user_name", earlier, "region")))
+        more = heard.groupBy("user_name", "song_id").agg(F.sum("n").alias("more"))
+        after = more.join(before, ["user_name", "song_id"], "left").select("user_name", "song_id", (F.coalesce("n", F.lit(0)) + F.col("more")).alias("n"))
+        last = plays.select(F.to_date("ts").alias("day")).distinct()
+        return Changes(feeds={"moves": changes, "days": last},
+                       tables={"heard": after, "homes": regions.groupBy("user_name").agg(F.max_by("region", "day").alias("region"))})
+
+    return step
+
+
+def region_charts_stream(spark: SparkSession, plays_source: str, profiles_source: str, songs: DataFrame, root: str, checkpoint: str,
+                         shards: dict[str, int] | None = None, delay_seconds: int = 3600, available_now: bool = True,
+                         interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
+    """Keep plays per region and song up to date; a listener who moves takes all earlier plays along.
+
+    Counts of songs off the charts are kept too, so a song can come back when
+    another falls. Rows more than ``delay_seconds`` late count on arrival.
+    """
+    feeds = {"plays": read_stream(spark, plays_source, "play_events", max_files), "profiles": read_stream(spark, profiles_source, "user_profiles", max_files)}
+    return follow(feeds, _follow_regions(songs), root, checkpoint, REGION_KEYS, shards, delay_seconds, available_now, interval)
+
+
+def region_charts(spark: SparkSession, root: str, songs: DataFrame, complete: bool = False) -> DataFrame:
+    """The daily charts so far; with ``complete`` also counting rows still waiting, as if nothing else came."""
+    ledger, rest = outcome(spark, root, REGION_KEYS, REGION_FEEDS, _follow_regions(songs), complete)
+    moves, days = ledger.feed("moves").drop("batch_id"), ledger.feed("days").drop("batch_id")
+    if complete:
+        moves, days = moves.unionByName(rest.feeds["moves"]), days.unionByName(rest.feeds["days"])
+    return ranked_by_region(moves, days.agg(F.max("day")).scalar(), songs)

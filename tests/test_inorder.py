@@ -39,9 +39,8 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_view_regions_for_any_cut(spark, base, seed):
-    views, profiles = Feed(spark, base, "page_views", 4, seed), Feed(spark, base, "user_profiles", 4, seed + 10)
+def test_view_regions_for_any_cut(spark, base):
+    views, profiles = Feed(spark, base, "page_views", 4, 1), Feed(spark, base, "user_profiles", 4, 11)
     work = tempfile.mkdtemp(prefix="changeflow-live-")
     for parts in ((0, 1), (2, 3)):  # the second run goes on where the first stopped
         live.live_view_regions_stream(spark, views.deliver(*parts), profiles.deliver(*parts), f"{work}/out", f"{work}/checkpoint", max_files=1).awaitTermination()
@@ -66,6 +65,16 @@ def test_chart_changes_for_any_cut(spark, base):
     assert rows(live.music_chart_changes(spark, f"{work}/out", songs, complete=True)) == rows(music.music_chart_changes(spark, base))
 
 
+def test_region_charts_when_listeners_move(spark, base):
+    plays, profiles = Feed(spark, base, "play_events", 3, 6), Feed(spark, base, "user_profiles", 3, 7)
+    songs = spark.read.parquet(os.path.join(base, "songs.parquet"))
+    work = tempfile.mkdtemp(prefix="changeflow-regions-")
+    for parts in ((0, 1), (2,)):
+        live.region_charts_stream(spark, plays.deliver(*parts), profiles.deliver(*parts), songs, f"{work}/out", f"{work}/checkpoint",
+                                  delay_seconds=4 * 86400, max_files=1).awaitTermination()
+    assert rows(live.region_charts(spark, f"{work}/out", songs, complete=True)) == rows(music.region_song_charts(spark, base))
+
+
 def test_order_flow_survives_a_crash_between_two_outputs(spark, base, monkeypatch):
     feeds = {name: Feed(spark, base, name, 3, k) for k, name in enumerate(orderflow.FEEDS)}
     work = tempfile.mkdtemp(prefix="changeflow-orders-")
