@@ -5,9 +5,9 @@ import os
 import pytest
 
 from changeflow.compare import diff, duckdb_rows, same_rows, spark_rows
-from changeflow.plans import clicks, music, pageviews, records, shop, words
+from changeflow.plans import clicks, music, pageviews, records, reminders, shop, words
 
-MODULES = [clicks, words, music, shop, pageviews, records]
+MODULES = [clicks, words, music, shop, pageviews, records, reminders]
 
 
 def _pairs():
