@@ -18,13 +18,17 @@ The row hash functions are ``xxhash64(row, item)`` reduced modulo ``w``.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .running import running_aggregate
+from .. import shipping
+from ..session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -88,29 +92,46 @@ def heavy_hitters(estimates: DataFrame, total: Column, share: float = 0.01,
 
 
 def running_estimates(df: DataFrame, item: str, order: Sequence[str], shape: SketchShape = SketchShape(),
-                      keep: Sequence[str] = (), out: str = "estimate",
-                      bucket: Column | None = None, ids: Sequence[str] | None = None) -> DataFrame:
+                      keep: Sequence[str] = (), out: str = "estimate", block: int = 1 << 16) -> DataFrame:
     """For each record, add its item to the sketch and emit the item's estimate.
 
-    Records are taken in ``order`` (which must be unique). The count of a cell
-    at a record is a running count over that cell's records, computed as a
-    two-level scan so a hot cell does not sit in one task; the record's
-    estimate is the minimum over its ``depth`` cells. Only the order columns
-    and the cell travel through the shuffles; the item and ``keep`` columns
-    are joined back by ``ids`` (default: the order columns).
+    Records are taken in ``order`` (which must be unique) and dealt into
+    blocks of ``block`` neighbours. Each block is first reduced to its own
+    sketch. The sum of the sketches before it says where each cell starts, and
+    the block then counts on from there, so a record stays one row throughout.
+    Returns the order columns, the item and ``keep``.
     """
-    from .running import hour_bucket
-
-    order = list(order)
-    ids = list(ids or order)
-    keep = [c for c in keep if c not in ids and c != item]
-    cells = item_cells(df.select(*dict.fromkeys(order + ids), item), item, shape,
-                       keep=list(dict.fromkeys(order + ids)))
-    # One integer names a sketch cell: cheaper to hash and sort than a pair.
-    cells = cells.select(*dict.fromkeys(order + ids),
-                         (F.col("row") * F.lit(shape.width) + F.col("cell")).alias("_rc"))
-    bucket = bucket if bucket is not None else hour_bucket(order[0])
-    counted = running_aggregate(cells, ["_rc"], order, F.lit(1), "_c", agg="count",
-                                bucket=bucket, peers=False)
-    est = counted.groupBy(*ids).agg(F.min("_c").cast("long").alias(out))
-    return df.select(*ids, item, *keep).join(est, on=ids, how="inner")
+    shipping.ensure()
+    columns = list(dict.fromkeys([*order, item, *keep]))
+    placed = df.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order)
+    path = scratch_path(df.sparkSession, f"occurrences-{uuid.uuid4().hex}")
+    placed = placed.withColumn("_place", F.monotonically_increasing_id())
+    placed.write.parquet(path)  # both passes must see the same blocks
+    cell = lambda row: row * shape.width + F.pmod(F.xxhash64(row, _as_key(F.col(item))), F.lit(shape.width)).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.lit(shape.depth - 1)), cell)
+    rows = df.sparkSession.read.schema(placed.schema).parquet(path).withColumn("_block", F.floor(F.col("_place") / block)).withColumn("_cells", cells)
+    size = shape.width * shape.depth
+
+    def sketch(batch: pa.Table) -> pa.Table:
+        counts = np.bincount(batch["_cells"].combine_chunks().flatten().to_numpy(), minlength=size)
+        used = np.flatnonzero(counts)
+        return pa.table({"_block": pa.array(np.full(len(used), batch["_block"][0].as_py())), "_cell": used, "_count": counts[used]})
+
+    def count_on(batch: pa.Table, starts: pa.Table) -> pa.Table:
+        batch = batch.sort_by("_place")
+        seen = np.zeros(size, np.int64)
+        seen[starts["_cell"].to_numpy()] = starts["_start"].to_numpy()
+        by_row = batch["_cells"].combine_chunks().flatten().to_numpy().reshape(-1, shape.depth).T
+        least = np.full(batch.num_rows, np.iinfo(np.int64).max)
+        for at in by_row:
+            turn = np.argsort(at, kind="stable")
+            first = np.flatnonzero(np.diff(at[turn], prepend=-1))
+            nth = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at))) + 1
+            least[turn] = np.minimum(least[turn], seen[at[turn]] + nth)
+        return batch.select(columns).append_column(out, pa.array(least))
+
+    totals = rows.select("_block", "_cells").groupBy("_block").applyInArrow(sketch, "_block long, _cell long, _count long")
+    before = Window.partitionBy("_cell").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_block", "_cell", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_start"))
+    result = df.select(*columns).withColumn(out, F.lit(None).cast("long")).schema
+    return rows.groupBy("_block").cogroup(starts.groupBy("_block")).applyInArrow(count_on, result)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import shipping
 from ..functions.text import mask_ipv4, words
+from ..operators.sketch import SketchShape, item_cells
 from ..sources import records as rec
 from ..sources.tables import read_stream
 from .sinks import publish_batch, read_changes, read_published, table_publisher
@@ -44,6 +45,26 @@ def word_count_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_published(spark, table_path, ["word"])
 
 
+def song_sketch_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str, shape: SketchShape = SketchShape(),
+                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Keep a Count-Min sketch of the plays per song, published as a table of cells.
+
+    The sketch never has more than ``width * depth`` cells, however many songs
+    there are. It goes on after a restart, and sketches of several feeds can be
+    merged with ``merge_sketches``.
+    """
+    plays = read_stream(spark, source, "play_events").select("song_id")
+    cells = item_cells(plays, "song_id", shape).groupBy("row", "cell").agg(F.count(F.lit(1)).alias("count"))
+    writer = (cells.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(table_publisher(table_path)))
+    return _trigger(writer, available_now, interval).start()
+
+
+def song_sketch(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current sketch of ``song_sketch_stream``, to be read with ``operators.sketch.estimate``."""
+    return read_published(spark, table_path, ["row", "cell"])
+
+
 def _count_step(key, batches, state):
     """Keyed state per word: its count so far; numbers this batch's occurrences after it."""
     import pandas as pd

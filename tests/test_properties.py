@@ -5,6 +5,7 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -146,10 +147,12 @@ def test_sketch_never_underestimates_and_respects_bound(spark):
         assert n <= est[item] <= n + math.ceil(0.01 * len(items))
 
 
-def test_running_estimates_bound(spark):
+@pytest.mark.parametrize("block", [8, 1 << 16])
+def test_running_estimates_bound(spark, block):
     seq = [("a", i) for i in range(30)] + [("b", 30 + i) for i in range(5)] + [("a", 40)]
     df = spark.createDataFrame([(w, ts(s), i) for i, (w, s) in enumerate(seq)], "word string, ts timestamp, offset long")
-    out = running_estimates(df, "word", ["ts", "offset"], SketchShape(0.05, 1e-3)).collect()
+    out = running_estimates(df, "word", ["ts", "offset"], SketchShape(0.05, 1e-3), block=block).collect()
+    assert len(out) == len(seq)
     seen = Counter()
     by_offset = {r["offset"]: r["estimate"] for r in out}
     for i, (w, _) in enumerate(seq):

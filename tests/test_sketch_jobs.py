@@ -2,13 +2,16 @@
 
 import math
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changeflow.plans import music, pageviews, words
+from changeflow.operators.sketch import estimate
 from changeflow.plans._io import table
+from changeflow.streaming import jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -42,6 +45,16 @@ def test_song_sketch_and_heavy_hitters(spark, base):
     assert all(exact[s] >= 0.009 * n for s in heavy)
 
 
+def test_stored_song_sketch_survives_a_restart(spark, data_root):
+    base, work = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="changeflow-sketch-")
+    plays = table(spark, base, "play_events")
+    for part in ("offset % 3 = 0", "offset % 3 <> 0"):
+        plays.where(part).write.mode("append").parquet(f"{work}/plays")
+        jobs.song_sketch_stream(spark, f"{work}/plays", f"{work}/sketch", f"{work}/checkpoint").awaitTermination()
+    found = estimate(plays, "song_id", jobs.song_sketch(spark, f"{work}/sketch")).collect()
+    assert {tuple(r) for r in found} == {(r["song_id"], r["estimate"]) for r in music.song_play_sketch(spark, base).collect()}
+
+
 def test_heavy_hitter_pages(spark, base):
     views = table(spark, base, "page_views")
     n = views.count()
