@@ -442,3 +442,29 @@ SELECT day, region, rank::INTEGER AS rank, song_id, artist, name, plays
 FROM (SELECT *, row_number() OVER (PARTITION BY day, region ORDER BY plays DESC, song_id) AS rank FROM c) JOIN songs USING (song_id)
 WHERE rank <= 5
 """
+
+
+def listener_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """By start day and days since: how many listeners started, and how many of them played again that day.
+
+    A listener's days are gathered first, one at most for each day of the feed.
+    """
+    plays = table(spark, base_dir, "play_events")
+    last = plays.agg(F.max(F.to_date("ts"))).scalar()
+    listeners = plays.groupBy("user_name").agg(F.collect_set(F.to_date("ts")).alias("days")).withColumn("start_day", F.array_min("days"))
+    starts = listeners.groupBy("start_day").agg(F.count(F.lit(1)).alias("listeners"))
+    grid = starts.select("start_day", "listeners", F.explode(F.sequence(F.lit(0), F.datediff(last, "start_day"))).alias("day_number"))
+    back = listeners.select("start_day", F.explode("days").alias("day")).groupBy("start_day", F.datediff("day", "start_day").alias("day_number")).agg(F.count(F.lit(1)).alias("active"))
+    active = F.coalesce("active", F.lit(0))
+    return grid.join(back, ["start_day", "day_number"], "left").select("start_day", "day_number", "listeners", active.alias("active"), (active / F.col("listeners")).alias("share"))
+
+
+LISTENER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_name, ts::DATE AS day FROM play_events),
+s AS (SELECT user_name, min(day) AS start_day FROM d GROUP BY user_name),
+n AS (SELECT start_day, count(*)::BIGINT AS listeners FROM s GROUP BY start_day),
+g AS (SELECT start_day, listeners, unnest(range(0, 1 + (SELECT max(day) FROM d) - start_day))::INTEGER AS day_number FROM n),
+a AS (SELECT start_day, day - start_day AS day_number, count(*)::BIGINT AS active FROM d JOIN s USING (user_name) GROUP BY ALL)
+SELECT start_day, g.day_number, listeners, coalesce(active, 0)::BIGINT AS active, coalesce(active, 0) / listeners AS share
+FROM g LEFT JOIN a USING (start_day, day_number)
+"""

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from changeflow.compare import diff, duckdb_rows, same_rows, spark_rows
-from changeflow.plans import clicks, music, pageviews, records, reminders, shop, words
+from changeflow.plans import audit, clicks, music, pageviews, records, reminders, shop, shop_reports, words
 
-MODULES = [clicks, words, music, shop, pageviews, records, reminders]
+MODULES = [clicks, words, music, shop, pageviews, records, reminders, audit, shop_reports]
 
 
 def _pairs():
