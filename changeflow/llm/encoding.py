@@ -3,8 +3,9 @@
 Natural text repeats its words, and a byte-level tokenizer never joins bytes
 across the start of a " word". So a text is cut before each single space that
 precedes a visible character, every distinct piece is encoded once per task,
-and the ids are looked up after that. The result equals encoding the text in
-one call; it takes a fraction of the time.
+together with all others that are new in a few megabytes of text, and the ids
+are looked up after that. The result equals encoding the text in one call; it
+takes a fraction of the time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import numpy as np
 
 #: Characters of distinct pieces kept per task before the table starts afresh.
 CACHE_CHARS = 16_000_000
+#: Characters of text whose new pieces are encoded together.
+TOGETHER_CHARS = 4_000_000
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _SPACE = re.compile(r"\s")
 _CUT = re.compile(r"(?= \S)")
@@ -27,14 +30,14 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Encodes texts with one byte-level BPE file; strings of special tokens count as text."""
+    """Encodes texts with one byte-level BPE file, as the library does; so special tokens written out in a text become their own ids."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if max(self.vocabulary.values()) < 1 << 16 else "<u4")
         self.line_feed = self.vocabulary.get("Ċ")  # U+010A stands for it in byte-level vocabularies
@@ -43,24 +46,43 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as packed integers of ``self.dtype``."""
+        return next(self.each([text]))
+
+    def each(self, texts: list[str]):
+        """The ids of each text in turn, packed like those of ``ids``."""
+        lo = size = 0
+        for hi, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= TOGETHER_CHARS or hi == len(texts):
+                yield from self._together(texts[lo:hi])
+                lo, size = hi, 0
+
+    def _together(self, texts: list[str]):
+        cut = [self._pieces(t) for t in texts]
+        every = set().union(*(pieces for pieces in cut if pieces))
+        if not self.known.keys() >= every:
+            self._learn(every)
+        for text, pieces in zip(texts, cut, strict=True):
+            if pieces is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+            else:
+                yield b"".join(map(self.known.__getitem__, pieces))
+
+    def _pieces(self, text: str) -> list[str] | None:
+        """A text's pieces without the space before them, or None if it must be encoded whole."""
         if not text:
-            return b""
-        if "\0" in text:  # marks a first piece below
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+            return []
+        if "\0" in text or any(t in text for t in self.added):  # a zero marks a first piece below
+            return None
         if _LOOSE_SPACE.search(text):
             pieces = [p for p in _CUT.split(text) if p]
-            pieces = [p[1:] if p[0] == " " and k else "\0" + p for k, p in enumerate(pieces)]
-        else:
-            pieces = text.split(" ")
-            pieces[0] = "\0" + pieces[0]  # no space stands before the first piece
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            self._learn(set(pieces))
-            return b"".join(map(self.known.__getitem__, pieces))
+            return [p[1:] if p[0] == " " and k else "\0" + p for k, p in enumerate(pieces)]
+        pieces = text.split(" ")
+        pieces[0] = "\0" + pieces[0]  # no space stands before the first piece
+        return pieces
 
     def _learn(self, pieces: set[str]) -> None:
-        """Add what is new of a text's pieces: plain words first, then what consists of them."""
+        """Add what is new of some texts' pieces: plain words first, then what consists of them."""
         made = {p: parts for p in pieces if p not in self.known and (parts := _parts(p))}
         self._encode({q for parts in made.values() for q in parts} | (pieces - made.keys()))
         for piece, parts in made.items():

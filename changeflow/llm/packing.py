@@ -151,8 +151,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
             return stream.cut(last)
 
         for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                waiting.append(enc.ids(text or "") + end)
+            for doc_id, ids in zip(batch["id"].to_pylist(), enc.each(batch["text"].fill_null("").to_pylist()), strict=True):
+                waiting.append(ids + end)
                 n = len(waiting[-1]) // enc.dtype.itemsize
                 rows.append((doc_id or 0, doc_id is None, 0, n))
                 size += n

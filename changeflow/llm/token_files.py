@@ -67,7 +67,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
         total = count = 0
         with fs.open_output_stream(f"{path}/{name}.ids") as ids, fs.open_output_stream(f"{path}/{name}.docs") as index:
             for batch in batches:
-                packed = [enc.ids(t or "") + end for t in batch["text"].to_pylist()]
+                packed = [ids + end for ids in enc.each(batch["text"].fill_null("").to_pylist())]
                 entry = np.empty((len(packed), 2), "<i8")
                 entry[:, 0] = batch["id"].fill_null(NO_ID).to_numpy()
                 entry[:, 1] = total + np.cumsum([len(p) // enc.dtype.itemsize for p in packed], dtype=np.int64)

@@ -14,6 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from changeflow.llm import chat, fingerprints, jaccard_join, kdtree, packing, quality, secrets, sentencepieces, suffix_dedup, token_files
 from changeflow.llm.components import components
@@ -53,7 +54,9 @@ def empty(spark):
 @given(st.text(st.sampled_from("ab .,'\n\t é東 \x1c0s_<|>") | st.characters(codec="utf-8"), max_size=40))
 def test_encoding_equals_one_call(text):
     enc = encoder(default_tokenizer())
-    assert np.frombuffer(enc.ids(text), enc.dtype).tolist() == enc.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = [text, "", "a <|endoftext|> b", text + " " + text, "red<|endoftext|>" + text]
+    library = Tokenizer.from_file(default_tokenizer())
+    assert [np.frombuffer(ids, enc.dtype).tolist() for ids in enc.each(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
