@@ -15,17 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = "<|end|>"
+#: Signs that are escaped in roles, where | would end them.
+IN_ROLES = r"<\[|"
 #: Budgets of tokens that are dealt into windows at a time; a window also ends where such a part of a long conversation does.
 PART = 256
 
 
-def escape(text: Column) -> Column:
+def escape(text: Column, signs: str = r"<\[") -> Column:
     """Text in which no control string can stand: every < and [ is followed by a backslash, every backslash is doubled."""
-    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), r"([<\[])", r"$1\\")
+    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), f"([{signs}])", r"$1\\")
 
 
-def unescape(text: Column) -> Column:
-    return F.replace(F.regexp_replace(text, r"([<\[])\\", "$1"), F.lit("\\\\"), F.lit("\\"))
+def unescape(text: Column, signs: str = r"<\[") -> Column:
+    return F.replace(F.regexp_replace(text, rf"([{signs}])\\", "$1"), F.lit("\\\\"), F.lit("\\"))
 
 
 def turn_tokens(text: Column) -> Column:
@@ -81,7 +83,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256, token
     again = (F.col("after") < F.col("total")) & (F.col("after") - F.col("start") <= history)
     into = F.when(F.col("system"), F.col("windows")).when(again, F.array("window", "next")).otherwise(F.array("window"))
     placed = turns.withColumn("into", F.explode(into)).withColumn("repeated", F.col("into") > F.col("window"))
-    opening, body = F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>")), escape(F.col("text"))
+    opening, body = F.concat(F.lit("<|"), escape(F.col("role"), IN_ROLES), F.lit("|>")), escape(F.col("text"))
     placed = placed.withColumn("opening", opening).withColumn("body", body).withColumn("piece", F.concat("opening", "body", F.lit(END)))
     before = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "into").orderBy("place")) - F.length("piece")
     placed = placed.withColumn("at", before + F.length("opening"))
@@ -98,7 +100,7 @@ def read_turns(windows: DataFrame) -> DataFrame:
     parts = F.split("formatted", r"<\|end\|>")
     new = F.slice(parts, F.col("repeated_turns") + 1, F.size(parts) - 1 - F.col("repeated_turns"))
     mark = lambda p: F.instr(p, "|>")
-    turns = F.transform(new, lambda p: F.struct(unescape(F.substring(p, F.lit(3), mark(p) - 3)).alias("role"),
+    turns = F.transform(new, lambda p: F.struct(unescape(F.substring(p, F.lit(3), mark(p) - 3), IN_ROLES).alias("role"),
                                                 unescape(F.substring(p, mark(p) + 2, F.length(p))).alias("text")))
     learnt = F.transform("loss", lambda s: unescape(F.substring("formatted", s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int"))))
     return windows.withColumn("turns", turns).withColumn("learnt", learnt)

@@ -161,11 +161,11 @@ def score_documents(docs: DataFrame, model: Model, host: Column | str = "source"
 
     sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("h")))
     sites = sites.select(F.struct("host", "path").alias("place"), F.struct(*(at_path(h).alias(h) for h in HEADS)).alias("site"))
-    place = F.struct("verdict.host", "verdict.path")
-    joined = scored.join(sites, place.eqNullSafe(F.col("place")), "left")
-    junk, toxic = (chance(F.col(f"verdict.odds.{h}") + logit(F.col("site")[h]) - float(np.log(overall[h] / (1 - overall[h])))) for h in HEADS)
-    verdict = F.struct(junk.alias("junk"), toxic.alias("toxic"), F.col("site")["junk"].alias("site"), ((junk < 0.5) & (toxic < 0.5)).alias("keep"))
-    return joined.select(*(f"`{c}`" for c in docs.columns), verdict.alias("verdict"))
+    own, site = scored["verdict"], sites["site"]  # documents may have columns of these names too
+    joined = scored.join(sites, F.struct(own["host"].alias("host"), own["path"].alias("path")).eqNullSafe(sites["place"]), "left")
+    junk, toxic = (chance(own["odds"][h] + logit(site[h]) - float(np.log(overall[h] / (1 - overall[h])))) for h in HEADS)
+    verdict = F.struct(junk.alias("junk"), toxic.alias("toxic"), site["junk"].alias("site"), ((junk < 0.5) & (toxic < 0.5)).alias("keep"))
+    return joined.select(*(scored[f"`{c}`"] for c in docs.columns), verdict.alias("verdict"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

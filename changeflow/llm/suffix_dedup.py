@@ -92,7 +92,8 @@ def find_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
     ``n_removed``, ``spans`` (start and end of each maximal removed run, in
     bytes) and ``kept`` (the remaining bytes end to end; a run may end inside a
     character). A null text is empty, and a text below ``length`` bytes stays
-    whole. A repeated row repeats its text, so both copies lose it. ``length``
+    whole. Columns of ``docs`` with these names give way to the new ones. A
+    repeated row repeats its text, so both copies lose it. ``length``
     is 128 at least. Prefixes count as equal when their 64-bit keys are.
     """
     if length < 2 * PREFIX:
@@ -100,7 +101,7 @@ def find_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
     shipping.ensure()
     columns = {f"c{k}": c for k, c in enumerate(docs.columns)}
     text = repeats.columns_text(columns, text_col)
-    others = {n: c for n, c in columns.items() if n != text}
+    others = {n: c for n, c in columns.items() if n != text and c not in ("n_bytes", "n_removed", "spans", "kept")}
     batches, _ = repeats.in_batches(docs, columns, text_col, BATCH_BYTES)
     spans = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_of = lambda table: table["batch"][0].as_py()
@@ -126,7 +127,7 @@ def find_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "do
         starts = starts[repeated[np.searchsorted(keys, prefixes)]] if len(keys) else starts
         return _cut(rows, list(others), suffixes, starts)
 
-    schema = batches.drop(text, "batch").schema
+    schema = batches.select(*others).schema
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
     result = (f"{fields}, " if fields else "") + "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
     by_batch = batches.groupBy("batch")
