@@ -9,5 +9,6 @@
 - ``windows``: tumbling and hopping windows, stream time per shard, lateness and retention.
 - ``sketch``: a Count-Min sketch kept as a table of cells.
 - ``fold``: ordered per-key folds for logic that is sequential within a key.
-- ``lookup``: size-checked broadcast lookups and queries on result tables.
+- ``lookup``: dimension lookups and queries on result tables.
+- ``rankings``: top lists of totals that can also fall.
 """

@@ -22,11 +22,6 @@ def keys_frame(spark: SparkSession, values: Iterable, name: str, kind: str) -> D
     return spark.createDataFrame([(v,) for v in values], f"{name} {kind}").distinct()
 
 
-def state_get(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of a result table for many keys at once (a semi-join, no driver loop)."""
-    return table.join(keys, on=list(on), how="left_semi")
-
-
 def state_range(table: DataFrame, key: str, low, high) -> DataFrame:
     """Rows whose key lies in [low, high], both ends inclusive."""
     return table.where((F.col(key) >= F.lit(low)) & (F.col(key) <= F.lit(high)))
