@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 
 from changeflow import shipping
 
-#: Characters of a chunk; longer texts are cut. Characters of distinct words kept per task.
-CHUNK, CACHE_CHARS = 1 << 15, 12_000_000
+#: Characters of a chunk; longer texts are cut.
+CHUNK = 1 << 15
+#: Bytes of memory for the words that a task remembers, and what each takes besides its text and ids.
+CACHE_BYTES, ENTRY_BYTES = 160_000_000, 190
 #: What a character without a piece costs below the least score, as in the sentencepiece library.
 UNKNOWN = 10.0
 _WORD = re.compile(r"(?<=[^ ])(?= )")
@@ -60,8 +63,7 @@ class Pieces:
             self.table[i] = t.encode()
         for b, i in self.bytes.items():
             self.table[i] = bytes((b,))
-        self.spaced: dict[str, bytes] = {}  # ids of words by their text after the space
-        self.known: dict[str, tuple[float, bytes]] = {}
+        self.known: dict[str, bytes] = {}  # ids of words by their text after the space
         self.size = 0
 
     def forward(self, text: str, starts: int, n: int) -> np.ndarray:
@@ -77,8 +79,6 @@ class Pieces:
 
     def word(self, text: str) -> tuple[float, bytes]:
         """Score and packed ids of the best segmentation of one word; the first of equal ones by its last piece."""
-        if text in self.known:
-            return self.known[text]
         best, last = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
         scores, lengths = self.scores, self.lengths
         for p in range(len(text)):
@@ -99,25 +99,27 @@ class Pieces:
             piece = text[last[q]:q]
             parts.append(self.packed.get(piece) or b"".join([self.bytes[b].to_bytes(4, "little") for b in piece.encode()]))
             q = last[q]
-        if self.size > CACHE_CHARS:
-            self.known.clear()
-            self.spaced.clear()
-            self.size = 0
-        self.size += len(text)
-        self.known[text] = found = best[-1], b"".join(parts[::-1])
-        return found
+        return best[-1], b"".join(parts[::-1])
 
     def words(self, text: str) -> list[str]:
         return [w for w in _WORD.split(text) if w] if self.splits else [text]
 
     def encode(self, text: str) -> bytes:
+        start = b""
         if self.splits and text[:1] == " " and text[-1:] != " " and "  " not in text:
             words = text[1:].split(" ")
-            for w in {*words}:
-                if w not in self.spaced:
-                    self.spaced[w] = self.word(" " + w)[1]
-            return b"".join(map(self.spaced.get, words))
-        return b"".join([self.word(w)[1] for w in self.words(text)])
+        else:
+            words = self.words(text)
+            if words and words[0][0] != " ":
+                start = self.word(words.pop(0))[1]
+            words = [w[1:] for w in words]
+        if self.size > CACHE_BYTES:
+            self.known.clear()
+            self.size = 0
+        for w in {*words} - self.known.keys():
+            self.known[w] = ids = self.word(" " + w)[1]
+            self.size += len(w) + len(ids) + ENTRY_BYTES
+        return start + b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -130,7 +132,7 @@ class Pieces:
             return self.forward(text, self.reach, n)[n:n + self.reach].T
         first, last = cuts[0], cuts[-1]
         head = self.forward(text[:first], self.reach, first)[first]
-        body = sum(self.word(w)[0] for w in self.words(text[first:last]))
+        body = sum(self.word(w)[0] * n for w, n in Counter(self.words(text[first:last])).items())
         tail = self.forward(text[last:], 1, n - last)[n - last:n - last + self.reach, 0]
         return head[:, None] + (body + tail)[None, :]
 
