@@ -116,7 +116,7 @@ class Pieces:
         if self.size > CACHE_BYTES:
             self.known.clear()
             self.size = 0
-        for w in {*words} - self.known.keys():
+        for w in [w for w in {*words} if w not in self.known]:
             self.known[w] = ids = self.word(" " + w)[1]
             self.size += len(w) + len(ids) + ENTRY_BYTES
         return start + b"".join(map(self.known.__getitem__, words))
