@@ -9,13 +9,16 @@ least ``percent`` / 100. The join finds the classes of linked documents:
    part's content names a tile; only tiles that several sets share go on.
 2. Within a tile, hashed bitmaps of the sets are compared. An element that only
    one of two sets has flips one bit, so the bits in which their maps differ
-   bound the difference from below and the overlap from above.
-3. The pairs that pass are settled by intersecting their sorted arrays.
-
-Steps 2 and 3 run twice. First each set is tried with the nearest set before it
-alone, which connects most of a group of near copies by as many links as it has
-members. The second time every pair counts that is still in different classes.
-So no link is lost, while a class of n copies is not expanded into n * n pairs.
+   bound the difference from below and the overlap from above. Maps grow with
+   their sets, so they tell long texts apart as well as short ones.
+3. What passes is settled by intersecting sorted arrays. Each task returns only
+   links that connect its sets, at most one fewer than it has sets.
+
+Steps 2 and 3 run three times. The first two try each set with its nearest
+earlier one alone, which connects most of a group of near copies. The third
+settles every pair that is still in different classes: sets that such pairs
+connect travel together, once for each such company however many tiles it
+shares. So no link is lost, and no row stands for a pair of a large group.
 """
 
 from __future__ import annotations
@@ -32,10 +35,14 @@ from changeflow.llm import repeats
 from changeflow.llm.components import components, save
 from changeflow.llm.hashing import mix, shingle_hashes, text_buffer
 
-#: 64-bit words of a bitmap, sets of a tile that are compared at once, text hashed at once.
-MAP_WORDS, BLOCK, BATCH_BYTES = 8, 4096, 2 << 20
+#: 64-bit words of the smallest bitmap, text hashed at once.
+MAP_WORDS, BATCH_BYTES = 8, 2 << 20
+#: Sets of a tile that are compared at once, and their n-grams.
+BLOCK, BLOCK_GRAMS = 4096, 1 << 21
 SETS = "id long, grams int, part long, tiles array<long>, map binary, members binary"
-PAIRS = "a long, b long"
+NEAREST = "a long, b long, differ int"
+COMPANIES = "company long, part long"
+LINKS = "a long, b long"
 
 
 class Bands:
@@ -79,9 +86,16 @@ class Bands:
 
 
 def bitmap(members: np.ndarray) -> bytes:
-    """Each element flips one bit."""
-    bits = np.bincount((members & np.uint64(64 * MAP_WORDS - 1)).astype(np.int64), minlength=64 * MAP_WORDS) & 1
-    return np.packbits(bits.astype(bool)).tobytes()
+    """Each element flips one bit. A map has two bits an element or more; its size is a power of two."""
+    bits = max(64 * MAP_WORDS, 1 << (2 * len(members) - 1).bit_length())
+    flips = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(bool)).tobytes()
+
+
+def _folded(maps: list[bytes]) -> np.ndarray:
+    """Maps as rows of 64-bit words, the greater ones folded to the size of the least."""
+    words = min(map(len, maps)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, words), axis=0) for m in maps])
 
 
 class _Sets:
@@ -107,80 +121,146 @@ class _Sets:
         return keys, count > 1
 
 
-def _pairs(bands: Bands, every: bool):
-    """Pairs of a tile that may link: with the nearest set before, or ``every`` pair of different classes."""
+class _Rivals:
+    """Sets that are compared with each other, and the classes they are in."""
+
+    def __init__(self, rows: pa.Table, maps: list[bytes], percent: int):
+        self.name, self.size = rows["part"].to_numpy(), rows["grams"].to_numpy().astype(np.int64)
+        self.root, self.percent = rows["root"].to_numpy().copy(), percent
+        self.side = rows["side"].to_numpy() if "side" in rows.column_names else np.full(len(maps), -1)
+        self.maps = _folded(maps)
+
+    def close(self):
+        """Pairs of a set and an earlier one in another class that may link, and how many bits differ, slice by slice."""
+        n, words = self.maps.shape
+        short = np.bitwise_xor.reduce(self.maps.reshape(n, -1, MAP_WORDS), axis=1)
+        for lo in range(0, n, 256):
+            rows, hi = slice(lo, lo + 256), min(n, lo + 256)
+            limit = (self.size[rows, None] + self.size[None, :hi]) * (100 - self.percent) // (100 + self.percent)
+            differ = sum(np.bitwise_count(short[rows, None, w] ^ short[None, :hi, w]).astype(np.int32) for w in range(MAP_WORDS))
+            fit = (differ <= limit) & (self.root[rows, None] != self.root[None, :hi])
+            fit &= (self.side[rows, None] != self.side[None, :hi]) | (self.side[rows, None] < 0)
+            i, j = np.nonzero(np.tril(fit, lo - 1))
+            differ, limit = differ[i, j], limit[i, j]
+            i += lo
+            if words > MAP_WORDS:
+                step = max(1, (1 << 20) // words)
+                for k in range(0, len(i), step):
+                    differ[k:k + step] = np.bitwise_count(self.maps[i[k:k + step]] ^ self.maps[j[k:k + step]]).sum(1, dtype=np.int32)
+                fit = differ <= limit
+                i, j, differ = i[fit], j[fit], differ[fit]
+            if len(i):
+                yield i, j, differ
+
+
+def _each(key: str, compare, schema: str):
+    """Apply ``compare`` to the rows of each key; rows arrive sorted by it."""
+    names = [c.split()[0] for c in schema.split(", ")]
 
-    def compare(sets: pa.Table) -> tuple[np.ndarray, np.ndarray] | None:
-        name, size = sets["part"].to_numpy(), sets["grams"].to_numpy().astype(np.int64)
-        root, side = sets["root"].to_numpy(), sets["side"].to_numpy()
-        maps = np.frombuffer(b"".join(sets["map"].to_pylist()), np.uint64).reshape(-1, MAP_WORDS)
-        order = np.argsort(name)
-        name, size, root, side, maps = name[order], size[order], root[order], side[order], maps[order]
-        left, right = [], []
-        for lo in range(0, len(name), 256):
-            rows = slice(lo, lo + 256)
-            differ = sum(np.bitwise_count(maps[rows, None, w] ^ maps[None, :, w]).astype(np.int32) for w in range(MAP_WORDS))
-            total = size[rows, None] + size[None, :]
-            fit = differ <= total * (100 - bands.percent) // (100 + bands.percent)
-            fit &= np.arange(len(name))[None, :] < np.arange(lo, lo + len(differ))[:, None]
-            fit &= root[rows, None] != root[None, :]
-            if every:
-                fit &= (side[rows, None] != side[None, :]) | (side[rows, None] < 0)
-                i, j = np.nonzero(fit)
-            else:
-                differ[~fit] = 1 << 30
-                i = np.flatnonzero(fit.any(1))
-                j = differ[i].argmin(1)
-            left.append(name[i + lo])
-            right.append(name[j])
-        return np.concatenate(left), np.concatenate(right)
+    def found(table: pa.Table, cuts: list[int]):
+        parts = [p for lo, hi in zip(cuts, cuts[1:]) if hi - lo > 1 for p in compare(table.slice(lo, hi - lo))]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], names)
 
     def run(batches):
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([rest, table]).combine_chunks() if rest is not None else table
-            tile = np.stack([table["tile"].to_numpy(), table["block"].to_numpy()])
-            turn = np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(0)) + 1
-            cuts = [0, *turn.tolist()]
+            keys = table[key].to_numpy()
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
             yield from found(table, cuts)
             rest = table.slice(cuts[-1])
         if rest is not None:
             yield from found(rest, [0, len(rest)])
 
-    def found(table: pa.Table, cuts: list[int]):
-        pairs = [compare(table.slice(lo, hi - lo)) for lo, hi in zip(cuts, cuts[1:]) if hi - lo > 1]
-        if pairs:
-            a, b = (np.concatenate(x) for x in zip(*pairs))
-            both = np.unique(np.stack([a, b]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-
     return run
 
 
-def _candidates(tiles: DataFrame, roots: DataFrame | None, bands: Bands) -> DataFrame:
-    """Pairs of sets that share a tile and pass the bitmap test.
+def _nearest(percent: int):
+    """Each set's nearest earlier one in another class."""
+
+    def compare(rows: pa.Table):
+        sets = _Rivals(rows, rows["map"].to_pylist(), percent)
+        for i, j, differ in sets.close():
+            order = np.lexsort((differ, i))
+            first = order[np.diff(i[order], prepend=-1) > 0]
+            yield sets.name[j[first]], sets.name[i[first]], differ[first]
+
+    return _each("meeting", compare, NEAREST)
 
-    A tile of more than BLOCK sets is dealt into blocks. The first time each
-    block is compared in itself; later each two blocks of the tile meet.
+
+def _companies(percent: int):
+    """The sets that pairs which may link connect, under a name made from all of them."""
+
+    def compare(rows: pa.Table):
+        sets = _Rivals(rows, rows["map"].to_pylist(), percent)
+        label = np.arange(len(sets.name))
+        for i, j, _ in sets.close():
+            while (apart := label[i] != label[j]).any():
+                a, b = label[i[apart]], label[j[apart]]
+                up = np.arange(len(label))
+                np.minimum.at(up, np.maximum(a, b), np.minimum(a, b))
+                while (up[up] != up).any():
+                    up = up[up]
+                label = up[label]
+        names = np.zeros(len(label), np.uint64)
+        np.add.at(names, label, mix(sets.name.view(np.uint64) ^ np.uint64(0x5BD1E995)))
+        some = np.bincount(label, minlength=len(label))[label] > 1
+        yield names[label[some]].view(np.int64), sets.name[some]
+
+    return _each("meeting", compare, COMPANIES)
+
+
+def _links(percent: int):
+    """Links between the sets of a company that connect all whose similarity is as asked for."""
+
+    def compare(rows: pa.Table):
+        members = [np.frombuffer(m.as_buffer(), np.uint64) for m in rows["members"]]
+        sets = _Rivals(rows, [bitmap(m) for m in members], percent)
+        left, right = [], []
+        for i, j, _ in sets.close():
+            cuts = [0, *(np.flatnonzero(np.diff(i)) + 1).tolist(), len(i)]
+            for lo, hi in zip(cuts, cuts[1:]):
+                me, others = i[lo], j[lo:hi]
+                others = others[sets.root[others] != sets.root[me]]
+                if not len(others):
+                    continue
+                theirs, mine = np.concatenate([members[k] for k in others]), members[me]
+                same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                starts = np.cumsum(sets.size[others]) - sets.size[others]
+                shared = np.add.reduceat(same, starts, dtype=np.int64)
+                others = others[100 * shared >= percent * (sets.size[me] + sets.size[others] - shared)]
+                classes, first = np.unique(sets.root[others], return_index=True)
+                left += [sets.name[me]] * len(first)
+                right += sets.name[others[first]].tolist()
+                sets.root[np.isin(sets.root, classes)] = sets.root[me]
+        yield np.array(left, np.int64), np.array(right, np.int64)
+
+    return _each("company", compare, LINKS)
+
+
+def _with_roots(sets: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return sets.withColumn("root", F.col("part"))
+    return sets.join(roots.withColumnRenamed("node", "part"), "part", "left").withColumn("root", F.coalesce("root", "part"))
+
+
+def _meetings(tiles: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The sets of each tile that has several classes, sorted by ``meeting``.
+
+    A large tile is dealt into blocks. Without ``roots`` each block meets
+    itself alone, with them each two blocks of the tile meet.
     """
-    every = roots is not None
-    if every:
-        tiles = tiles.join(roots.withColumnRenamed("node", "part"), "part", "left").withColumn("root", F.coalesce("root", "part"))
-    else:
-        tiles = tiles.withColumn("root", F.col("part"))
-    sizes = tiles.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    tiles = tiles.join(sizes.where("lo <> hi").drop("lo", "hi"), "tile")
-    own = F.pmod(F.xxhash64("tile", "part"), "blocks").cast("int")
-    if every:
-        tiles = tiles.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        # where a block meets itself, every pair counts; where it meets another, only pairs across the two
-        tiles = tiles.withColumn("side", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")))
-        tiles = tiles.withColumn("block", F.least("own", "other").cast("long") * F.col("blocks") + F.greatest("own", "other"))
-    else:
-        tiles = tiles.withColumn("side", F.lit(-1)).withColumn("block", own.cast("long"))
-    dealt = tiles.select("tile", "block", "part", "grams", "map", "root", "side").repartition("tile", "block").sortWithinPartitions("tile", "block")
-    return dealt.mapInArrow(_pairs(bands, every), PAIRS).distinct()
+    tiles = _with_roots(tiles, roots)
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("blocks")
+    sizes = tiles.groupBy("tile").agg(blocks, F.min("root").alias("lo"), F.max("root").alias("hi"))
+    tiles = tiles.join(sizes.where("lo <> hi").drop("lo", "hi"), "tile").withColumn("own", F.pmod(F.xxhash64("tile", "part"), "blocks").cast("int"))
+    tiles = tiles.withColumn("other", F.col("own") if roots is None else F.explode(F.expr("sequence(0, blocks - 1)")))
+    # where a block meets itself, every pair counts; where it meets another, only pairs across the two
+    side = F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side")
+    meeting = F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")
+    return tiles.select(meeting, "part", "grams", "map", "root", side).repartition("meeting").sortWithinPartitions("meeting", "part")
 
 
 def _distinct_tiles(sets: DataFrame) -> DataFrame:
@@ -194,23 +274,25 @@ def _distinct_tiles(sets: DataFrame) -> DataFrame:
     return tiles.join(chosen, "tile").join(maps, "part")
 
 
-def _settle(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked for."""
+def _settle(companies: DataFrame, members: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
+    """Links between the sets of each company."""
+    rows = _with_roots(companies, roots).join(members, "part").select("company", "part", "root", "grams", "members")
+    return rows.repartition("company").sortWithinPartitions("company", "part").mapInArrow(_links(percent), LINKS)
 
-    def intersect(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = members.select(F.col("part").alias("a"), F.col("members").alias("x"))
-    right = members.select(F.col("part").alias("b"), F.col("members").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(intersect, PAIRS)
+def _classes(tiles: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The root of each set that links with others."""
+    roots = None
+    for step in (_nearest, _nearest, _companies):
+        meetings = _meetings(tiles, roots)
+        if step is _nearest:
+            pairs = meetings.mapInArrow(_nearest(percent), NEAREST).groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a"))
+            companies = pairs.select(F.xxhash64("a", "b").alias("company"), F.explode(F.array("a", "b")).alias("part"))
+        else:
+            companies = meetings.mapInArrow(_companies(percent), COMPANIES).distinct()
+        links = _settle(companies, members, roots, percent)
+        roots = components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
+    return roots
 
 
 def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,12 +329,8 @@ def similarity_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_co
 
     answers = repeats.find_repeated(by_batch.applyInArrow(tile_keys, repeats.KEYS), spans)
     sets = save(by_batch.cogroup(answers.groupBy("batch")).applyInArrow(shared, SETS), "gram-sets")
-    members = sets.where("members is not null").select("part", "members").dropDuplicates(["part"])
-    tiles = save(_distinct_tiles(sets), "tiles")
-    links = save(_settle(_candidates(tiles, None, bands), members, percent), "links")
-    roots = components(links)
-    more = save(_settle(_candidates(tiles, roots, bands), members, percent), "links")
-    roots = components(roots.toDF("a", "b").unionByName(more))
+    members = sets.where("members is not null").select("part", "grams", "members").dropDuplicates(["part"])
+    roots = _classes(save(_distinct_tiles(sets), "tiles"), members, percent)
     named = sets.select("id", "grams", "part").join(roots.withColumnRenamed("node", "part"), "part", "left")
     named = named.withColumn("root", F.coalesce("root", "part"))
     least = named.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"))

@@ -133,29 +133,50 @@ def test_repeated_passages_against_brute_force(docs, empty, monkeypatch):
     assert suffix_dedup.find_repeated_passages(empty, 130).count() == 0
 
 
-@pytest.mark.parametrize("percent,words,block", [(90, 3, 4096), (80, 5, 4096), (60, 2, 4)])
-def test_similarity_classes_against_all_pairs(docs, empty, monkeypatch, percent, words, block):
-    monkeypatch.setattr(jaccard_join, "BATCH_BYTES", 20_000)
-    monkeypatch.setattr(jaccard_join, "BLOCK", block)
-
+def _classes_of_all_pairs(texts: list[str | None], percent: int, words: int) -> dict[int, tuple[int, int]]:
     def grams(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         return {tuple(w[i:i + words]) for i in range(max(1, len(w) - words + 1))} if w else set()
 
-    rows = [(k, grams(r[1])) for k, r in enumerate(corpus())]
-    root = {k: k for k, _ in rows}
-    for a, x in rows:
-        for b, y in rows[:a]:
+    sets = [grams(t) for t in texts]
+    root = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
             if x and y and 100 * len(x & y) >= percent * len(x | y):
-                root = {k: min(root[a], root[b]) if v in (root[a], root[b]) else v for k, v in root.items()}
-    numbered = docs.sparkSession.createDataFrame([(k, r[1]) for k, r in enumerate(corpus())], "doc_id long, text string")
-    found = {r.id: (r.grams, r.class_id) for r in jaccard_join.similarity_classes(numbered, words, percent).collect()}
-    assert found == {k: (len(x), root[k]) for k, x in rows}
+                root = [min(root[a], root[b]) if v in (root[a], root[b]) else v for v in root]
+    return {k: (len(x), root[k]) for k, x in enumerate(sets)}
+
+
+def _found_classes(spark, texts, percent, words):
+    numbered = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    return {r.id: (r.grams, r.class_id) for r in jaccard_join.similarity_classes(numbered, words, percent).collect()}
+
+
+@pytest.mark.parametrize("percent,words,block", [(90, 3, 4096), (80, 5, 4096), (60, 2, 4)])
+def test_similarity_classes_against_all_pairs(docs, empty, monkeypatch, percent, words, block):
+    monkeypatch.setattr(jaccard_join, "BATCH_BYTES", 20_000)
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    texts = [r[1] for r in corpus()]
+    assert _found_classes(docs.sparkSession, texts, percent, words) == _classes_of_all_pairs(texts, percent, words)
     if block == 4:
         assert jaccard_join.similarity_classes(docs).count() == docs.count()  # null and repeated ids
         assert jaccard_join.similarity_classes(empty).count() == 0
 
 
+def test_similar_long_texts_around_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)  # blocks of one tile meet
+    rng, texts = random.Random(5), []
+    base = [f"w{rng.randrange(9999)}" for _ in range(900)]
+    for k in range(70):
+        words = base[:rng.choice([600, 900])]
+        for _ in range(rng.choice([2, 10, 18, 22, 26, 40])):
+            words[rng.randrange(len(words))] = f"edit{k}-{rng.randrange(99)}"
+        texts.append(" ".join(words))
+    want = _classes_of_all_pairs(texts, 80, 5)
+    assert len({c for _, c in want.values()}) > 5
+    assert _found_classes(spark, texts, 80, 5) == want
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 400), (None, 3), (7, 7)]
     found = dict(tuple(r) for r in components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect())
