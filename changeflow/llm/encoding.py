@@ -16,9 +16,11 @@ import re
 import numpy as np
 
 #: Characters of distinct pieces kept per task before the table starts afresh.
-CACHE_CHARS = 16_000_000
+CACHE_CHARS = 8_000_000
 #: Characters of text whose new pieces are encoded together.
 TOGETHER_CHARS = 4_000_000
+#: New pieces in one call of the library, which needs about a thousand bytes for each.
+CALL_PIECES = 8192
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _SPACE = re.compile(r"\s")
 _CUT = re.compile(r"(?= \S)")
@@ -95,6 +97,10 @@ class Encoder:
             self.known.clear()
             new, self.size = list(pieces), 0
         self.size += sum(map(len, new))
+        for lo in range(0, len(new), CALL_PIECES):
+            self._call(new[lo:lo + CALL_PIECES])
+
+    def _call(self, new: list[str]) -> None:
         whole = [p[1:] if p[:1] == "\0" else " " + p for p in new]
         plain = [k for k, p in enumerate(new) if not _SPACE.search(p)]
         if self.line_feed is not None and len(plain) > 1:
