@@ -290,7 +290,8 @@ def _classes(tiles: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             companies = pairs.select(F.xxhash64("a", "b").alias("company"), F.explode(F.array("a", "b")).alias("part"))
         else:
             companies = meetings.mapInArrow(_companies(percent), COMPANIES).distinct()
-        links = _settle(companies, members, roots, percent)
+        # written first: followed by more Python in one stage, each task would hold two worker processes
+        links = save(_settle(companies, members, roots, percent), "links")
         roots = components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
     return roots
 
