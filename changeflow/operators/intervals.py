@@ -1,11 +1,13 @@
 """Interval joins: pairs of same-key records whose times lie within a distance.
 
 An equi-join on the key alone would compare every pair of a hot key's
-records. Here time is cut into buckets as wide as the distance ``d``; a
-left record is listed in the (at most three) buckets its ``[t - d, t + d]``
-band touches and a right record in its own bucket, so the join key is
-(key, bucket) and every pair is produced exactly once, from the right
-record's bucket. Adaptive execution can still split a hot (key, bucket).
+records. Here time is cut into buckets ten times as wide as the distance.
+A left record lies in its own bucket; a right record is listed in each
+bucket that may hold a partner, which is one bucket for most. So the join key is
+(key, bucket), every pair is produced exactly once, from the left record's
+bucket, and few rows are copied. As each left record meets all of its
+partners in one bucket, outer and anti joins need no second pass. Adaptive
+execution can still split a hot (key, bucket).
 """
 
 from __future__ import annotations
@@ -16,35 +18,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _P = "_ivl_"
+#: Width of a bucket in distances. Wider buckets copy fewer rows and compare more of them.
+_DISTANCES = 10
 
 
 def _micros(col: str):
     return F.unix_micros(F.col(col))
 
 
+def near_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
+              before: int, after: int, how: str = "inner") -> DataFrame:
+    """Join rows with equal ``keys`` and ``left_ts - before <= right_ts <= left_ts + after``, in microseconds.
+
+    ``how`` is ``inner``, ``left`` or ``left_anti``. Output has the key columns
+    once, then the other columns of both sides (``left_anti``: of the left side).
+    """
+    keys = list(keys)
+    width = max(_DISTANCES * max(before, after), 1)
+    lb = left.withColumn(_P + "b", F.floor(_micros(left_ts) / width))
+    rk = {k: _P + "r_" + k for k in keys}
+    r_b = F.explode(F.sequence(F.floor((_micros(right_ts) - after) / width), F.floor((_micros(right_ts) + before) / width)))
+    rb = right.select(*[F.col(c).alias(rk.get(c, c)) for c in right.columns], r_b.alias(_P + "rb"))
+    on = F.col(_P + "b") == F.col(_P + "rb")
+    for k in keys:
+        on = on & (F.col(k) == F.col(rk[k]))
+    on = on & (_micros(right_ts) >= _micros(left_ts) - before) & (_micros(right_ts) <= _micros(left_ts) + after)
+    others_r = [c for c in right.columns if c not in keys and how != "left_anti"]
+    return lb.join(rb, on=on, how=how).select(*left.columns, *others_r)
+
+
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
                   within_seconds: float, how: str = "inner") -> DataFrame:
     """Pairs with equal ``keys`` and ``|right_ts - left_ts| <= within`` (both ends inclusive).
 
     Output has the key columns once, then the other columns of both sides.
     """
-    keys = list(keys)
     d = int(within_seconds * 1_000_000)
-    width = max(d, 1)
-    l_b = F.explode(F.sequence(F.floor((_micros(left_ts) - d) / width), F.floor((_micros(left_ts) + d) / width)))
-    lb = left.withColumn(_P + "b", l_b)
-    rk = {k: _P + "r_" + k for k in keys}
-    rb = right.select(*[F.col(c).alias(rk.get(c, c)) for c in right.columns]).withColumn(
-        _P + "rb", F.floor(_micros(right_ts) / width))
-    cond = [F.col(k) == F.col(rk[k]) for k in keys]
-    cond += [F.col(_P + "b") == F.col(_P + "rb"),
-             _micros(right_ts) >= _micros(left_ts) - d, _micros(right_ts) <= _micros(left_ts) + d]
-    on = cond[0]
-    for c in cond[1:]:
-        on = on & c
-    joined = lb.join(rb, on=on, how=how)
-    others_r = [c for c in right.columns if c not in keys]
-    return joined.select(*[F.col(c) for c in left.columns], *[F.col(c) for c in others_r])
+    return near_join(left, right, keys, left_ts, right_ts, d, d, how)
 
 
 def interval_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,

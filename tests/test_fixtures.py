@@ -235,6 +235,17 @@ def test_outer_interval_join_keeps_lonely_rows(spark, tables):
     assert got == [(None, 11), (1, 10), (1, 10), (2, 10), (2, 10), (3, None)]
 
 
+def _steps(df, name):
+    return str(df._jdf.queryExecution().optimizedPlan()).count(name)
+
+
+def test_interval_join_lists_only_clicks_in_several_buckets(spark, tables):
+    folder = tables(page_views=[(1, at(0), "v1", "ann", "/car", "eng", None)], user_clicks=[(10, at(3), "ann", 1)])
+    plan = str(pageviews.views_clicks_interval_join(spark, folder)._jdf.queryExecution().optimizedPlan())
+    copied = [part.split("Relation", 1)[1].split("]")[0] for part in plan.split("Generate ")[1:]]
+    assert len(copied) == 1 and "clicks#" in copied[0]
+
+
 def test_favourite_colour_keeps_last_valid_vote(spark, tables):
     votes = [b"alice,red", b"bob,green", b"alice,pink", b"carol,", b"dave", b"Bob,BLUE", b"eve,blue,extra", b",red", b"\xff,red"]
     raw = [(i, at(i), "colour-votes", None, v) for i, v in enumerate(votes)]
