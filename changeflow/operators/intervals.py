@@ -58,16 +58,14 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
 
 
 def interval_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
-                        within_seconds: float, left_id: str, right_id: str) -> DataFrame:
+                        within_seconds: float, left_id: str | None = None, right_id: str | None = None) -> DataFrame:
     """Final form of a full outer interval join.
 
     All pairs, plus each left record that has no partner (right columns
-    null) and each right record that has none (left columns null). A record
-    is identified by ``left_id`` / ``right_id``; copies of a right record
-    share its id and are all kept.
+    null) and each right record that has none (left columns null). Copies of
+    a record are all kept. ``left_id`` and ``right_id`` are accepted for
+    existing callers; records need no ids.
     """
-    pairs = interval_join(left, right, keys, left_ts, right_ts, within_seconds)
-    lone_left = left.join(pairs.select(left_id).distinct(), on=left_id, how="left_anti")
-    lone_right = right.join(pairs.select(right_id).distinct(), on=right_id, how="left_anti")
-    return (pairs.unionByName(lone_left, allowMissingColumns=True)
-            .unionByName(lone_right, allowMissingColumns=True))
+    pairs_and_lone_left = interval_join(left, right, keys, left_ts, right_ts, within_seconds, "left")
+    lone_right = interval_join(right, left.select(*keys, left_ts), keys, right_ts, left_ts, within_seconds, "left_anti")
+    return pairs_and_lone_left.unionByName(lone_right, allowMissingColumns=True)

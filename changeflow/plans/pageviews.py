@@ -130,8 +130,7 @@ FROM page_views v JOIN user_clicks c ON v.user_name = c.user_name
 def views_clicks_outer_join(spark: SparkSession, base_dir: str, within_seconds: int = 5) -> DataFrame:
     """Full outer five-second join of views and clicks per user (final form)."""
     views, clicks = _views_and_clicks(spark, base_dir)
-    out = interval_outer_join(views, clicks, ["user_name"], "view_ts", "click_ts", within_seconds,
-                              left_id="view_offset", right_id="click_offset")
+    out = interval_outer_join(views, clicks, ["user_name"], "view_ts", "click_ts", within_seconds)
     return out.select("user_name", "view_offset", "click_offset", "view_ts", "click_ts")
 
 
