@@ -13,29 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .asof import asof_join
-from .intervals import interval_join
+from .intervals import near_join
 from .running import previous_value
 
 
 def interval_outer_join_changes(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str,
-                                right_ts: str, within_seconds: float, left_id: str, right_id: str) -> DataFrame:
+                                right_ts: str, within_seconds: float, left_id: str | None = None,
+                                right_id: str | None = None) -> DataFrame:
     """Changes form of a full outer interval join.
 
     Every pair is emitted once, when its later record arrives. A record
     that finds no partner among the records that arrived before it is
     emitted at once as unmatched, even if a partner arrives later; ``kind``
-    tells ``pair``, ``left_only`` and ``right_only`` apart.
+    tells ``pair``, ``left_only`` and ``right_only`` apart. ``left_id`` and
+    ``right_id`` are accepted for existing callers; records need no ids.
     """
-    pairs = interval_join(left, right, keys, left_ts, right_ts, within_seconds)
-    # A right record arrived before a left one when its time is earlier
-    # (at equal times the left side is first).
-    right_first = pairs.where(F.col(right_ts) < F.col(left_ts)).select(left_id).distinct()
-    left_first = pairs.where(F.col(left_ts) <= F.col(right_ts)).select(right_id).distinct()
-    lone_left = left.join(right_first, on=left_id, how="left_anti").withColumn("kind", F.lit("left_only"))
-    lone_right = right.join(left_first, on=right_id, how="left_anti").withColumn("kind", F.lit("right_only"))
-    return (pairs.withColumn("kind", F.lit("pair"))
-            .unionByName(lone_left, allowMissingColumns=True)
-            .unionByName(lone_right, allowMissingColumns=True))
+    d = int(within_seconds * 1_000_000)
+    # Each record looks back. A right record arrived before a left one when its
+    # time is earlier (at equal times the left side is first).
+    on_left = near_join(left, right, keys, left_ts, right_ts, before=d, after=-1, how="left")
+    on_right = near_join(right, left, keys, right_ts, left_ts, before=d, after=0, how="left")
+    on_left = on_left.withColumn("kind", F.when(F.col(right_ts).isNull(), "left_only").otherwise("pair"))
+    on_right = on_right.withColumn("kind", F.when(F.col(left_ts).isNull(), "right_only").otherwise("pair"))
+    return on_left.unionByName(on_right)
 
 
 def table_join_changes(left: DataFrame, right: DataFrame, keys: Sequence[str], left_values: Sequence[str],

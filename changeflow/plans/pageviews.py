@@ -157,8 +157,7 @@ def views_clicks_outer_join_changes(spark: SparkSession, base_dir: str, within_s
     each pair is emitted when its later record arrives.
     """
     views, clicks = _views_and_clicks(spark, base_dir)
-    out = interval_outer_join_changes(views, clicks, ["user_name"], "view_ts", "click_ts", within_seconds,
-                                      left_id="view_offset", right_id="click_offset")
+    out = interval_outer_join_changes(views, clicks, ["user_name"], "view_ts", "click_ts", within_seconds)
     return out.select("user_name", "view_offset", "click_offset", "view_ts", "click_ts", "kind")
 
 

@@ -252,6 +252,12 @@ def test_outer_interval_join_meets_each_side_once(spark, tables):
     assert (_steps(final, "Join "), _steps(final, "Aggregate ")) == (2, 0)
 
 
+def test_outer_interval_join_changes_meet_each_side_once(spark, tables):
+    folder = tables(page_views=[(1, at(0), "v1", "ann", "/car", "eng", None)], user_clicks=[(10, at(3), "ann", 1)])
+    changes = pageviews.views_clicks_outer_join_changes(spark, folder)
+    assert (_steps(changes, "Join "), _steps(changes, "Aggregate ")) == (2, 0)
+
+
 def test_favourite_colour_keeps_last_valid_vote(spark, tables):
     votes = [b"alice,red", b"bob,green", b"alice,pink", b"carol,", b"dave", b"Bob,BLUE", b"eve,blue,extra", b",red", b"\xff,red"]
     raw = [(i, at(i), "colour-votes", None, v) for i, v in enumerate(votes)]
