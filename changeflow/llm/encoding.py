@@ -10,6 +10,7 @@ takes a fraction of the time.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
@@ -21,8 +22,13 @@ CACHE_CHARS = 8_000_000
 TOGETHER_CHARS = 4_000_000
 #: New pieces in one call of the library, which needs about a thousand bytes for each.
 CALL_PIECES = 8192
+#: Words in one string that goes to the model without a search for word boundaries.
+STRING_WORDS = 512
+#: Letters that every version of Unicode since 5 knows as such.
+_WORD = re.compile("\0?[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁぁ-ゖァ-ヺ一-龥가-힣]+")
 _LOOSE_SPACE = re.compile(r" (?!\S)")
 _SPACE = re.compile(r"\s")
+_SIGNS = frozenset(".,;:!?")
 _CUT = re.compile(r"(?= \S)")
 _open: dict[str, "Encoder"] = {}
 
@@ -43,6 +49,7 @@ class Encoder:
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if max(self.vocabulary.values()) < 1 << 16 else "<u4")
         self.line_feed = self.vocabulary.get("Ċ")  # U+010A stands for it in byte-level vocabularies
+        self.words, self.apart = _word_tokenizer(path, self.tokenizer, self.vocabulary)
         self.known: dict[str, bytes] = {}
         self.size = 0
 
@@ -85,44 +92,81 @@ class Encoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Add what is new of some texts' pieces: plain words first, then what consists of them."""
-        made = {p: parts for p in pieces if p not in self.known and (parts := _parts(p))}
-        self._encode({q for parts in made.values() for q in parts} | (pieces - made.keys()))
-        for piece, parts in made.items():
-            self.known[piece] = b"".join([self.known[q] for q in parts])
-            self.size += len(piece)
-
-    def _encode(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self.known]
         if self.size + sum(map(len, new)) > CACHE_CHARS:
             self.known.clear()
             new, self.size = list(pieces), 0
-        self.size += sum(map(len, new))
-        for lo in range(0, len(new), CALL_PIECES):
-            self._call(new[lo:lo + CALL_PIECES])
+        made = {p: parts for p in new if (parts := _parts(p))}
+        plain = {p for p in new if p not in made}.union(*made.values())
+        plain = [p for p in plain if p not in self.known]
+        self.size += sum(map(len, plain)) + sum(map(len, made))
+        for lo in range(0, len(plain), CALL_PIECES):
+            self._call(plain[lo:lo + CALL_PIECES])
+        for piece, parts in made.items():
+            self.known[piece] = b"".join([self.known[q] for q in parts])
 
     def _call(self, new: list[str]) -> None:
-        whole = [p[1:] if p[:1] == "\0" else " " + p for p in new]
-        plain = [k for k, p in enumerate(new) if not _SPACE.search(p)]
-        if self.line_feed is not None and len(plain) > 1:
-            # words on lines of their own, in one call; a line feed before a word is always one id
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join([whole[k] for k in plain])], add_special_tokens=False)[0].ids, self.dtype)
-            ends = np.flatnonzero(ids == self.line_feed)
-            if len(ends) == len(plain) - 1:
-                packed, w = ids.tobytes(), self.dtype.itemsize
-                starts, ends = [0, *((ends + 1) * w).tolist()], [*(ends * w).tolist(), len(packed)]
-                self.known.update(zip([new[k] for k in plain], [packed[i:j] for i, j in zip(starts, ends, strict=True)], strict=True))
-                rest = [k for k, p in enumerate(new) if p not in self.known]
-                new, whole = [new[k] for k in rest], [whole[k] for k in rest]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+        if self.words:
+            words = [p for p in new if _WORD.fullmatch(p)]
+            for lo in range(0, len(words), STRING_WORDS):
+                self._joined(self.words, words[lo:lo + STRING_WORDS], chr(self.apart), self.vocabulary[chr(256 + self.apart)])
+            new = [p for p in new if p not in self.known]
+        if self.line_feed is not None:
+            # words on lines of their own; a line feed before a word is always one id
+            self._joined(self.tokenizer, [p for p in new if not _SPACE.search(p)], "\n", self.line_feed)
+            new = [p for p in new if p not in self.known]
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast([_spelt(p) for p in new], add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, self.dtype).tobytes()
 
+    def _joined(self, tokenizer, pieces: list[str], between: str, mark: int) -> None:
+        """Encode pieces in one string and part its ids at ``mark``, the id of what stands between them."""
+        if len(pieces) < 2:
+            return
+        ids = np.array(tokenizer.encode_batch_fast([between.join(map(_spelt, pieces))], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(ids == mark)
+        if len(ends) == len(pieces) - 1:
+            packed, w = ids.tobytes(), self.dtype.itemsize
+            starts, ends = [0, *((ends + 1) * w).tolist()], [*(ends * w).tolist(), len(packed)]
+            self.known.update(zip(pieces, [packed[i:j] for i, j in zip(starts, ends, strict=True)], strict=True))
+
+
+def _spelt(piece: str) -> str:
+    """A piece as it stands in its text."""
+    return piece[1:] if piece[:1] == "\0" else " " + piece
+
+
+def _word_tokenizer(path: str, tokenizer, vocabulary: dict[str, int]):
+    """The same model without the search for word boundaries, and a byte that it never joins to another.
+
+    That search leaves a word of letters whole, with the space before it, and
+    takes half of the time. (None, 0) if the file asks for more than that.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, search = spec["model"], spec["pre_tokenizer"] or {}
+    usual = search.get("type") == "ByteLevel" and search.get("use_regex", True) and not search.get("add_prefix_space")
+    special = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if not usual or spec["normalizer"] or spec["post_processor"] or model["type"] != "BPE" or any(model.get(k) for k in special):
+        return None, 0
+    for byte in range(1, 9):  # in byte-level vocabularies U+0100 and what follows stand for the first bytes
+        if [t for t in vocabulary if chr(256 + byte) in t] == [chr(256 + byte)]:
+            words = Tokenizer(tokenizer.model)
+            words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            return words, byte
+    return None, 0
+
 
 def _parts(piece: str) -> tuple[str, ...] | None:
     """Cut a piece where no id can reach across: around a single line feed, and between letters and a last sign."""
-    left, feed, right = piece.partition("\n")
-    if feed and left.strip("\0") and right and not _SPACE.search(left + right):
-        return left, "\0\n", "\0" + right
-    if piece[-1:] in {*".,;:!?"} and piece[:-1].strip("\0").isalpha():
+    if piece.isalpha():
+        return None
+    if "\n" in piece:
+        left, _, right = piece.partition("\n")
+        if left.strip("\0") and right and not _SPACE.search(left + right):
+            return left, "\0\n", "\0" + right
+    if piece[-1:] in _SIGNS and piece[:-1].strip("\0").isalpha():
         return piece[:-1], "\0" + piece[-1]
     return None
 

@@ -350,3 +350,10 @@ def test_quality_on_held_out_labels(spark, data_root, docs, empty):
     nothing = quality.fit(empty, labels.limit(0))
     assert quality.score_documents(docs, nothing, "batch", "id").where("verdict.keep").count() == docs.count()
     assert quality.score_documents(empty, nothing, "batch", "id").count() == 0
+
+
+def test_words_of_letters_skip_the_search_for_word_boundaries():
+    enc = encoder(default_tokenizer())
+    text = "plain words naïve Größe слово 漢字 a1 don't end. tail"
+    assert enc.words is not None
+    assert np.frombuffer(enc.ids(text), enc.dtype).tolist() == enc.tokenizer.encode(text, add_special_tokens=False).ids
