@@ -1,11 +1,11 @@
 """Token ids of whole texts, by the ``tokenizers`` library.
 
 Natural text repeats its words, and a byte-level tokenizer never joins bytes
-across the start of a " word". So a text is cut before each single space that
-precedes a visible character, every distinct piece is encoded once per task,
-together with all others that are new in a few megabytes of text, and the ids
-are looked up after that. The result equals encoding the text in one call; it
-takes a fraction of the time.
+across the start of a " word". So texts are cut before each single space that
+precedes a visible character, and Arrow numbers the distinct pieces of a few
+megabytes of text. Each word among them that is new to the process is encoded,
+many in one call, and the texts' ids are put together by number. The result
+equals encoding each text in one call; it takes a fraction of the time.
 """
 
 from __future__ import annotations
@@ -15,21 +15,21 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Characters of distinct pieces kept per task before the table starts afresh.
+#: Characters of distinct words kept per process before those not in use are dropped.
 CACHE_CHARS = 8_000_000
-#: Characters of text whose new pieces are encoded together.
-TOGETHER_CHARS = 4_000_000
-#: New pieces in one call of the library, which needs about a thousand bytes for each.
-CALL_PIECES = 8192
-#: Words in one string that goes to the model without a search for word boundaries.
-STRING_WORDS = 512
-#: Letters that every version of Unicode since 5 knows as such.
-_WORD = re.compile("\0?[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁぁ-ゖァ-ヺ一-龥가-힣]+")
+#: Characters of text that are cut and put together at once.
+TOGETHER_CHARS = 8_000_000
+#: Words in one string that goes to the library.
+STRING_WORDS = 256
+#: What stands in cut texts for: the start of a piece without a space before it, a cut inside a piece, a space that belongs to the piece before it.
+_START, _INNER, _SPACE = "\0", "\1", "\2"
 _LOOSE_SPACE = re.compile(r" (?!\S)")
-_SPACE = re.compile(r"\s")
-_SIGNS = frozenset(".,;:!?")
-_CUT = re.compile(r"(?= \S)")
+#: Letters that every version of Unicode since 5 knows as such.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁぁ-ゖァ-ヺ一-龥가-힣]+"
+_VISIBLE = r"[^\x00-\x02\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 _open: dict[str, "Encoder"] = {}
 
 
@@ -50,7 +50,8 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(self.vocabulary.values()) < 1 << 16 else "<u4")
         self.line_feed = self.vocabulary.get("Ċ")  # U+010A stands for it in byte-level vocabularies
         self.words, self.apart = _word_tokenizer(path, self.tokenizer, self.vocabulary)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, int] = {}  # words by their place in ``packed``, which holds their ids
+        self.packed = pa.array([], pa.large_binary())
         self.size = 0
 
     def ids(self, text: str) -> bytes:
@@ -67,72 +68,98 @@ class Encoder:
                 lo, size = hi, 0
 
     def _together(self, texts: list[str]):
-        cut = [self._pieces(t) for t in texts]
-        every = set().union(*(pieces for pieces in cut if pieces))
-        if not self.known.keys() >= every:
-            self._learn(every)
-        for text, pieces in zip(texts, cut, strict=True):
-            if pieces is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-            else:
-                yield b"".join(map(self.known.__getitem__, pieces))
-
-    def _pieces(self, text: str) -> list[str] | None:
-        """A text's pieces without the space before them, or None if it must be encoded whole."""
-        if not text:
-            return []
-        if "\0" in text or any(t in text for t in self.added):  # a zero marks a first piece below
-            return None
-        if _LOOSE_SPACE.search(text):
-            pieces = [p for p in _CUT.split(text) if p]
-            return [p[1:] if p[0] == " " and k else "\0" + p for k, p in enumerate(pieces)]
-        pieces = text.split(" ")
-        pieces[0] = "\0" + pieces[0]  # no space stands before the first piece
-        return pieces
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Add what is new of some texts' pieces: plain words first, then what consists of them."""
-        new = [p for p in pieces if p not in self.known]
-        if self.size + sum(map(len, new)) > CACHE_CHARS:
-            self.known.clear()
-            new, self.size = list(pieces), 0
-        made = {p: parts for p in new if (parts := _parts(p))}
-        plain = {p for p in new if p not in made}.union(*made.values())
-        plain = [p for p in plain if p not in self.known]
-        self.size += sum(map(len, plain)) + sum(map(len, made))
-        for lo in range(0, len(plain), CALL_PIECES):
-            self._call(plain[lo:lo + CALL_PIECES])
-        for piece, parts in made.items():
-            self.known[piece] = b"".join([self.known[q] for q in parts])
-
-    def _call(self, new: list[str]) -> None:
+        marks = (_START, _INNER, _SPACE, *self.added)
+        whole = [any(m in text for m in marks) for text in texts]  # these go to the library as they are
+        cut = pc.split_pattern(pa.array([_START + ("" if w else _LOOSE_SPACE.sub(_SPACE, t)) for t, w in zip(texts, whole, strict=True)]), " ")
+        pieces = cut.values.dictionary_encode()
+        found = _join(cut, self._pieces(pieces.dictionary).take(pieces.indices))
+        for text, w, ids in zip(texts, whole, found, strict=True):
+            yield self._packed(self.tokenizer.encode(text, add_special_tokens=False)).tobytes() if w else ids.as_py()
+
+    def _packed(self, encoding) -> np.ndarray:
+        return np.array(encoding.ids, self.dtype)
+
+    def _pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, put together from those of their words."""
+        cut = pc.split_pattern(_cut_inside(pieces), _INNER)
+        words = cut.values.dictionary_encode()
+        at = self._places(words.dictionary)
+        return _join(cut, self.packed.take(pa.array(at).take(words.indices)))
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of distinct words stand in ``packed``, once those of new words are added."""
+        spelt = _strings(words)
+        at = np.array([self.known.get(w, -1) for w in spelt], np.int64)
+        new = np.flatnonzero(at < 0)
+        if not len(new):
+            return at
+        added = sum(len(spelt[k]) for k in new.tolist())
+        if self.size + added > CACHE_CHARS:
+            used = np.flatnonzero(at >= 0)
+            self.packed = self.packed.take(pa.array(at[used]))
+            at[used] = np.arange(len(used))
+            self.known = {spelt[k]: n for n, k in enumerate(used.tolist())}
+            self.size = sum(map(len, self.known))
+        self.size += added
+        for some, ids in self._encode(words, new):
+            first = len(self.packed)
+            at[some] = np.arange(first, first + len(some))
+            self.known.update(zip([spelt[k] for k in some.tolist()], range(first, first + len(some)), strict=True))
+            self.packed = pa.concat_arrays([self.packed, ids])
+        return at
+
+    def _encode(self, words: pa.Array, new: np.ndarray):
+        """The ids of the words at ``new``: first those of letters, then other visible ones, then the rest."""
+        some = lambda at: words.take(pa.array(at))
+        consists = lambda at, of: pc.match_substring_regex(some(at), f"^\\x00?{of}$").to_numpy(zero_copy_only=False)
         if self.words:
-            words = [p for p in new if _WORD.fullmatch(p)]
-            for lo in range(0, len(words), STRING_WORDS):
-                self._joined(self.words, words[lo:lo + STRING_WORDS], chr(self.apart), self.vocabulary[chr(256 + self.apart)])
-            new = [p for p in new if p not in self.known]
-        if self.line_feed is not None:
-            # words on lines of their own; a line feed before a word is always one id
-            self._joined(self.tokenizer, [p for p in new if not _SPACE.search(p)], "\n", self.line_feed)
-            new = [p for p in new if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([_spelt(p) for p in new], add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
-
-    def _joined(self, tokenizer, pieces: list[str], between: str, mark: int) -> None:
-        """Encode pieces in one string and part its ids at ``mark``, the id of what stands between them."""
-        if len(pieces) < 2:
-            return
-        ids = np.array(tokenizer.encode_batch_fast([between.join(map(_spelt, pieces))], add_special_tokens=False)[0].ids, self.dtype)
-        ends = np.flatnonzero(ids == mark)
-        if len(ends) == len(pieces) - 1:
-            packed, w = ids.tobytes(), self.dtype.itemsize
-            starts, ends = [0, *((ends + 1) * w).tolist()], [*(ends * w).tolist(), len(packed)]
-            self.known.update(zip(pieces, [packed[i:j] for i, j in zip(starts, ends, strict=True)], strict=True))
-
-
-def _spelt(piece: str) -> str:
-    """A piece as it stands in its text."""
-    return piece[1:] if piece[:1] == "\0" else " " + piece
+            letters = consists(new, _LETTERS)
+            yield new[letters], self._joined(some(new[letters]), self.words, chr(self.apart), self.vocabulary[chr(256 + self.apart)])
+            new = new[~letters]
+        visible = consists(new, _VISIBLE)
+        # a line feed before a visible word is always one id
+        yield new[visible], self._joined(some(new[visible]), self.tokenizer, "\n", self.line_feed)
+        yield new[~visible], self._joined(some(new[~visible]), self.tokenizer, "", None)
+
+    def _joined(self, words: pa.Array, tokenizer, between: str, mark: int | None) -> pa.Array:
+        """Encode many words in one string and part its ids at ``mark``, the id of what stands between them; without a mark, one by one."""
+        spelt, ids, sizes = _spelt(words), [], []
+        for lo in range(0, len(spelt), STRING_WORDS):
+            some = spelt[lo:lo + STRING_WORDS]
+            if mark is not None:
+                found = self._packed(tokenizer.encode_batch_fast([between.join(some)], add_special_tokens=False)[0])
+                ends = np.flatnonzero(found == mark)
+                if len(ends) == len(some) - 1:
+                    ids.append(np.delete(found, ends))
+                    sizes.append(np.diff(ends, prepend=-1, append=len(found)) - 1)
+                    continue
+            apart = [self._packed(e) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids += apart
+            sizes.append([len(a) for a in apart])
+        ends = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64) * self.dtype.itemsize
+        flat = np.concatenate([np.zeros(0, self.dtype), *ids])
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
+
+
+def _join(lists: pa.ListArray, values: pa.Array) -> pa.Array:
+    """Join the values that take the place of each list's own."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(lists.offsets.cast(pa.int64()), values), pa.scalar(b"", values.type))
+
+
+def _cut_inside(pieces: pa.Array) -> pa.Array:
+    """Mark in pieces where no id can reach across: around a single line feed, and between letters and a last sign."""
+    pieces = pc.replace_substring_regex(pieces, f"^(\\x00?{_VISIBLE})\n({_VISIBLE})$", "\\1\1\0\n\1\0\\2")
+    return pc.replace_substring_regex(pieces, f"(^\\x00?|\\x01\\x00)({_LETTERS})([.,;:!?])(\\x01|$)", "\\1\\2\1\0\\3\\4")
+
+
+def _spelt(words: pa.Array) -> list[str]:
+    """Words as they stand in their texts."""
+    spaced = pc.binary_join_element_wise("", words, " ")
+    return _strings(pc.replace_substring(pc.replace_substring(spaced, " " + _START, ""), _SPACE, " "))
+
+
+def _strings(array: pa.Array) -> list[str]:
+    return array.to_numpy(zero_copy_only=False).tolist()  # many times as fast as to_pylist
 
 
 def _word_tokenizer(path: str, tokenizer, vocabulary: dict[str, int]):
@@ -158,19 +185,6 @@ def _word_tokenizer(path: str, tokenizer, vocabulary: dict[str, int]):
     return None, 0
 
 
-def _parts(piece: str) -> tuple[str, ...] | None:
-    """Cut a piece where no id can reach across: around a single line feed, and between letters and a last sign."""
-    if piece.isalpha():
-        return None
-    if "\n" in piece:
-        left, _, right = piece.partition("\n")
-        if left.strip("\0") and right and not _SPACE.search(left + right):
-            return left, "\0\n", "\0" + right
-    if piece[-1:] in _SIGNS and piece[:-1].strip("\0").isalpha():
-        return piece[:-1], "\0" + piece[-1]
-    return None
-
-
 def encoder(path: str) -> Encoder:
     """This process's encoder for a tokenizer file."""
     if path not in _open:

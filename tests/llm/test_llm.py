@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from changeflow.llm import chat, fingerprints, jaccard_join, kdtree, packing, quality, secrets, sentencepieces, suffix_dedup, token_files
+from changeflow.llm import chat, encoding, fingerprints, jaccard_join, kdtree, packing, quality, secrets, sentencepieces, suffix_dedup, token_files
 from changeflow.llm.components import components
 from changeflow.llm.encoding import default_tokenizer, encoder
 
@@ -357,3 +357,19 @@ def test_words_of_letters_skip_the_search_for_word_boundaries():
     text = "plain words naïve Größe слово 漢字 a1 don't end. tail"
     assert enc.words is not None
     assert np.frombuffer(enc.ids(text), enc.dtype).tolist() == enc.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_encoded_once_wherever_they_stand():
+    enc = encoding.Encoder(default_tokenizer())
+    enc.ids("river stone, river.\nStone river")
+    assert set(enc.known) == {"\0river", "river", "stone", "\0Stone", "\0,", "\0.", "\0\n"}
+
+
+def test_encoding_with_a_full_cache(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHE_CHARS", 40)
+    monkeypatch.setattr(encoding, "TOGETHER_CHARS", 30)
+    enc = encoding.Encoder(default_tokenizer())
+    texts = [r[1] or "" for r in corpus()[:40]]
+    found = [np.frombuffer(ids, enc.dtype).tolist() for ids in enc.each(texts)]
+    assert found == [enc.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(enc.known) < len(set(" ".join(texts).split()))
