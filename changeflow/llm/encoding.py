@@ -50,6 +50,10 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(self.vocabulary.values()) < 1 << 16 else "<u4")
         self.line_feed = self.vocabulary.get("Ċ")  # U+010A stands for it in byte-level vocabularies
         self.words, self.apart = _word_tokenizer(path, self.tokenizer, self.vocabulary)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words."""
         self.known: dict[str, int] = {}  # words by their place in ``packed``, which holds their ids
         self.packed = pa.array([], pa.large_binary())
         self.size = 0
@@ -66,6 +70,8 @@ class Encoder:
             if size >= TOGETHER_CHARS or hi == len(texts):
                 yield from self._together(texts[lo:hi])
                 lo, size = hi, 0
+        # Arrow keeps the memory of cut texts, which later tasks of this process would have to do without
+        pa.default_memory_pool().release_unused()
 
     def _together(self, texts: list[str]):
         marks = (_START, _INNER, _SPACE, *self.added)
@@ -190,3 +196,11 @@ def encoder(path: str) -> Encoder:
     if path not in _open:
         _open[path] = Encoder(path)
     return _open[path]
+
+
+def forget_words() -> None:
+    """Drop the words that earlier tasks have left in this process, before other work that needs the memory."""
+    for enc in _open.values():
+        if enc.size:
+            enc.forget()
+            pa.default_memory_pool().release_unused()

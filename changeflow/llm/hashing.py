@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(6364136223846793005)
+#: Values that are worked on at once, so that what lies between input and result stays small.
+STEP = 1 << 15
 #: One random 64-bit weight for each byte value.
 BYTE_WEIGHTS = np.random.Generator(np.random.PCG64(20240607)).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[str, np.ndarray] = {}
@@ -68,8 +70,11 @@ class RollingHash:
 
     def windows(self, width: int) -> np.ndarray:
         """Hash of the ``width`` bytes from every start that has as many."""
-        n = max(0, len(self.sums) - width)
-        return mix((self.sums[width:width + n] - self.sums[:n]) * self.down[:n])
+        out = np.empty(max(0, len(self.sums) - width), np.uint64)
+        for lo in range(0, len(out), STEP):
+            hi = min(len(out), lo + STEP)
+            out[lo:hi] = mix((self.sums[lo + width:hi + width] - self.sums[lo:hi]) * self.down[lo:hi])
+        return out
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])
@@ -77,13 +82,15 @@ class RollingHash:
 
 def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
     """The least (or greatest) of every ``width`` neighbouring values."""
-    if len(values) < width:
-        return values[:0]
-    have = 1
-    while have * 2 <= width:
-        values = pick(values[:-have], values[have:])
-        have *= 2
-    return pick(values[:len(values) - (width - have)], values[width - have:]) if have < width else values
+    out = np.empty(max(0, len(values) - width + 1), values.dtype)
+    for lo in range(0, len(out), STEP):
+        part, have = values[lo:lo + STEP + width - 1], 1
+        while have * 2 <= width:
+            part = pick(part[:-have], part[have:])
+            have *= 2
+        rest = width - have
+        out[lo:lo + STEP] = pick(part[:-rest], part[rest:]) if rest else part
+    return out
 
 
 _SEPARATOR = np.zeros(256, bool)

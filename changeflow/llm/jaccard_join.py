@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from changeflow import shipping
 from changeflow.llm import repeats
 from changeflow.llm.components import components, save
+from changeflow.llm.encoding import forget_words
 from changeflow.llm.hashing import mix, shingle_hashes, text_buffer
 
 #: 64-bit words of the smallest bitmap, text hashed at once.
@@ -102,6 +103,7 @@ class _Sets:
     """The distinct n-gram sets of one batch."""
 
     def __init__(self, texts: pa.ChunkedArray, words: int, bands: Bands):
+        forget_words()
         grams, bounds = shingle_hashes(*text_buffer(texts), words)
         self.name, self.size, self.members, self.tiles, seen = [], [], {}, {}, set()
         for k, (lo, hi) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import shipping
+from changeflow.llm.encoding import forget_words
 from changeflow.llm.hashing import bounded, shingle_hashes, text_buffer
 
 #: Labelled documents to learn from, at most.
@@ -31,6 +32,7 @@ _IS = {name: np.array([b < 128 and f(chr(b)) for b in range(256)]) for name, f i
 
 def features(texts: pa.ChunkedArray | pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct hashed words of each text, and its form: levels of a few ratios and of its length."""
+    forget_words()
     data, offsets = text_buffer(texts)
     size = np.maximum(np.diff(offsets), 1)
     shares = [np.diff(np.concatenate(([0], np.cumsum(table[data])))[offsets]) / size for table in _IS.values()]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from changeflow import shipping
 from changeflow.llm import repeats
+from changeflow.llm.encoding import forget_words
 from changeflow.llm.hashing import RollingHash, sliding, text_buffer
 
 #: Bytes of a sparse prefix, and neighbouring starts of which the least key is selected.
@@ -37,6 +38,7 @@ class _Suffixes:
     """The suffixes of one batch's texts that can start a repeat of ``length`` bytes."""
 
     def __init__(self, texts: pa.ChunkedArray, length: int):
+        forget_words()
         self.data, self.offsets = text_buffer(texts)
         self.length, self.hash = length, RollingHash(self.data)
         keys = self.hash.windows(PREFIX)
@@ -50,7 +52,8 @@ class _Suffixes:
         """Sorted distinct keys of the selected starts, and which of them this batch repeats."""
         if not len(self.least):
             return np.zeros(0, np.uint64), np.zeros(0, bool)
-        reach = np.concatenate([np.zeros(PREFIX - 1, np.uint64), np.where(self.inside, self.least, np.uint64(0)), np.zeros(PREFIX - 1, np.uint64)])
+        reach = np.zeros(len(self.least) + 2 * (PREFIX - 1), np.uint64)
+        np.copyto(reach[PREFIX - 1:1 - PREFIX], self.least, where=self.inside)
         chosen = self.keys[sliding(reach, PREFIX, np.maximum) == self.keys]
         return _distinct(chosen)
 

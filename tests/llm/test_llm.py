@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -373,3 +374,23 @@ def test_encoding_with_a_full_cache(monkeypatch):
     found = [np.frombuffer(ids, enc.dtype).tolist() for ids in enc.each(texts)]
     assert found == [enc.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert len(enc.known) < len(set(" ".join(texts).split()))
+
+
+def test_removing_repeats_takes_bounded_memory():
+    texts = pa.array(["".join(random.Random(7).choices(string.ascii_lowercase + " ", k=1 << 20))])
+    suffix_dedup._Suffixes(texts, 200).sparse()  # tables that stay are made once
+    tracemalloc.start()
+    suffix_dedup._Suffixes(texts, 200).sparse()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 46 << 20  # bytes for each of the text
+
+
+@pytest.mark.parametrize("work", [lambda t: suffix_dedup._Suffixes(t, 200), lambda t: jaccard_join._Sets(t, 5, jaccard_join.Bands(80)), quality.features])
+def test_words_make_room_for_other_work(work):
+    enc = encoder(default_tokenizer())
+    ids = enc.ids("river stone")
+    assert enc.known
+    work(pa.array(["some other text"]))
+    assert not enc.known
+    assert enc.ids("river stone") == ids
